@@ -33,11 +33,12 @@ def versions_at_cuts(rows: DataFrame, coord: Column, cuts: list) -> DataFrame:
     ``rows`` carries ``_key``, ``_order`` (orderable; later wins), ``_present``
     (False for a removal) and ``_row`` (the row content).  Output:
     ``_key, _from, _to, _present, _row``; the version holds at cut ``j`` when
-    ``_from <= j`` and (``_to`` is NULL or ``j < _to``).
+    ``_from <= j`` and (``_to`` is NULL or ``j < _to``).  A change without a
+    key addresses no row and is ignored.
     """
     labelled = rows.select("_key", cut_index(coord, cuts).alias("_from"),
                            F.struct("_order", "_present", "_row").alias("_v"))
-    per_cut = (labelled.where(F.col("_from").isNotNull())
+    per_cut = (labelled.where(F.col("_from").isNotNull() & F.col("_key").isNotNull())
                .groupBy("_key", "_from").agg(F.max("_v").alias("_v")))
     w = Window.partitionBy("_key").orderBy("_from")
     return per_cut.select("_key", "_from", F.lead("_from").over(w).alias("_to"),
@@ -71,9 +72,10 @@ def left_join_changes_at_cuts(left: DataFrame, right: DataFrame, left_on: str, n
     candidates = changed.unionByName(fanout).distinct()
 
     at = candidates.select("_key", "k", F.explode(F.array(F.col("k") - 1, F.col("k"))).alias("j"))
-    lv = left.select("_key", F.col("_from").alias("_lf"), F.col("_to").alias("_lt"),
-                     F.col("_present").alias("_lp"), F.col("_row").alias("_lrow"))
-    at = at.join(lv, "_key").where((F.col("_lf") <= F.col("j"))
+    lv = left.select(F.col("_key").alias("_lkey"), F.col("_from").alias("_lf"),
+                     F.col("_to").alias("_lt"), F.col("_present").alias("_lp"),
+                     F.col("_row").alias("_lrow"))
+    at = at.join(lv, at["_key"].eqNullSafe(lv["_lkey"])).drop("_lkey").where((F.col("_lf") <= F.col("j"))
                                    & (F.col("_lt").isNull() | (F.col("j") < F.col("_lt"))))
     at = at.where("_lp").withColumn("_code", F.col("_lrow")[left_on])
     rv = right.where("_present").select(F.col("_key").alias("_code"), F.col("_from").alias("_rf"),

@@ -345,11 +345,11 @@ def _active_view_at_sql(name: str, cut: str) -> str:
     """CTEs naming ``<name>``: the active-areas view over changes committed before ``cut``."""
     return f"""
 {name}_hk AS (SELECT CASE WHEN op = 'd' THEN "before".HOUSE_ID ELSE "after".HOUSE_ID END AS k, seq, op, "after" AS a
-  FROM house_changes WHERE commit_time < {cut}),
+  FROM house_changes WHERE commit_time < {cut} AND k IS NOT NULL),
 {name}_h AS (SELECT unnest(a) FROM (SELECT * FROM {name}_hk
   QUALIFY row_number() OVER (PARTITION BY k ORDER BY seq DESC) = 1) WHERE op <> 'd'),
 {name}_sk AS (SELECT CASE WHEN op = 'd' THEN "before".SITE_CODE ELSE "after".SITE_CODE END AS k, seq, op, "after" AS a
-  FROM site_changes WHERE commit_time < {cut}),
+  FROM site_changes WHERE commit_time < {cut} AND k IS NOT NULL),
 {name}_s AS (SELECT a.WAREHOUSE_CODE, a.SITE_COS_NAME, a.SITE_CODE AS S_CODE FROM (SELECT * FROM {name}_sk
   QUALIFY row_number() OVER (PARTITION BY k ORDER BY seq DESC) = 1) WHERE op <> 'd'),
 {name} AS (SELECT HOUSE_ID AS id, SITE_CODE AS wh_code, WAREHOUSE_CODE AS wms_wh_code, SITE_COS_NAME AS wh_name,
@@ -380,11 +380,11 @@ DAILY_AREA_CHANGE_BATCHES_SQL = """
 WITH cuts AS (SELECT unnest(generate_series(TIMESTAMPTZ '2026-03-02 00:00:00+00',
     TIMESTAMPTZ '2026-04-01 00:00:00+00', INTERVAL 1 DAY)) AS cut),
 hk AS (SELECT cut, CASE WHEN op = 'd' THEN "before".HOUSE_ID ELSE "after".HOUSE_ID END AS k, seq, op, "after" AS a
-  FROM house_changes, cuts WHERE commit_time < cut),
+  FROM house_changes, cuts WHERE commit_time < cut AND k IS NOT NULL),
 h AS (SELECT cut, a.* FROM (SELECT * FROM hk QUALIFY row_number() OVER (PARTITION BY cut, k ORDER BY seq DESC) = 1)
   WHERE op <> 'd'),
 sk AS (SELECT cut, CASE WHEN op = 'd' THEN "before".SITE_CODE ELSE "after".SITE_CODE END AS k, seq, op, "after" AS a
-  FROM site_changes, cuts WHERE commit_time < cut),
+  FROM site_changes, cuts WHERE commit_time < cut AND k IS NOT NULL),
 s AS (SELECT cut AS scut, a.WAREHOUSE_CODE, a.SITE_COS_NAME, a.SITE_CODE AS S_CODE FROM (SELECT * FROM sk
   QUALIFY row_number() OVER (PARTITION BY cut, k ORDER BY seq DESC) = 1) WHERE op <> 'd'),
 v AS (SELECT cut, HOUSE_ID AS id, SITE_CODE AS wh_code, WAREHOUSE_CODE AS wms_wh_code, SITE_COS_NAME AS wh_name,

@@ -2,7 +2,7 @@
 
 import pytest
 
-from changeflow.plans import areas, houses
+from changeflow.plans import areas, contacts, houses
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -43,6 +43,12 @@ CASES = {
     "daily_area_change_batches": (areas.daily_area_change_batches,
                                   areas.DAILY_AREA_CHANGE_BATCHES_SQL),
     "site_change_fanout": (areas.site_change_fanout, areas.SITE_CHANGE_FANOUT_SQL),
+    "cdc_change_scan_phones": (contacts.cdc_change_scan_phones, contacts.CDC_CHANGE_SCAN_PHONES_SQL),
+    "current_phones": (contacts.current_phones, contacts.CURRENT_PHONES_SQL),
+    "sync_user_contacts_view": (contacts.sync_user_contacts_view, contacts.SYNC_USER_CONTACTS_SQL),
+    "running_count_changes": (contacts.running_count_changes, contacts.RUNNING_COUNT_CHANGES_SQL),
+    "contact_changes_between": (contacts.contact_changes_between,
+                                contacts.CONTACT_CHANGES_BETWEEN_SQL),
 }
 
 
