@@ -96,3 +96,84 @@ def sync_user_contacts(spark: SparkSession, source_dir: str, state_dir: str | No
                                     checkpoint_dir, True, max_files_per_trigger)
     run_until_drained(query)
     return contacts_rows(sync)
+
+
+# -- feeds and aggregates ------------------------------------------------------
+
+MEMBER_PHONE_TOPIC = "wms_src.dbo.member_phone"
+
+
+def stream_changes_as_json(spark: SparkSession, source_dir: str, topic: str = MEMBER_PHONE_TOPIC,
+                           output_dir: str | None = None, checkpoint_dir: str | None = None) -> DataFrame:
+    """Stream one table's changes from the landed feed as flat JSON events
+    through a single ordered writer; returns the delivered events."""
+    from changeflow.streaming.feeds import read_json_feed, start_json_feed
+    work, checkpoint_dir = _folders(spark, "json-feed", None, checkpoint_dir)
+    output_dir = output_dir or f"{work}/events"
+    query = start_json_feed(spark, table_path(source_dir, "raw_feed"), output_dir, checkpoint_dir,
+                            topic, rejects_dir=f"{work}/rejects", available_now=True)
+    run_until_drained(query)
+    return read_json_feed(spark, output_dir)
+
+
+def resume_json_feed_after_stop(spark: SparkSession, source_dir: str,
+                                topic: str = MEMBER_PHONE_TOPIC, restarts: int = 2,
+                                output_dir: str | None = None,
+                                checkpoint_dir: str | None = None) -> DataFrame:
+    """Run the JSON feed into a folder with the exactly-once file sink, stop
+    it, and restart it from its checkpoint ``restarts`` times; returns the
+    folder's content, which holds every message once."""
+    from changeflow.streaming.feeds import start_json_feed_to_folder
+    work, checkpoint_dir = _folders(spark, "json-feed-folder", None, checkpoint_dir)
+    output_dir = output_dir or f"{work}/events"
+    for _ in range(1 + restarts):
+        query = start_json_feed_to_folder(spark, table_path(source_dir, "raw_feed"), output_dir,
+                                          checkpoint_dir, topic, available_now=True,
+                                          max_files_per_trigger=1)
+        run_until_drained(query)
+    return spark.read.parquet(output_dir)
+
+
+def windowed_change_rate(spark: SparkSession, source_dir: str, state_dir: str | None = None,
+                         checkpoint_dir: str | None = None) -> DataFrame:
+    """House changes per UTC hour of commit and operation, kept by a streaming
+    aggregate; returns the counts after the landed log is applied."""
+    from changeflow.streaming.feeds import read_change_rate, start_change_rate
+    state_dir, checkpoint_dir = _folders(spark, "change-rate", state_dir, checkpoint_dir)
+    query = start_change_rate(spark, table_path(source_dir, "house_changes"), f"{state_dir}/counts",
+                              checkpoint_dir, available_now=True)
+    run_until_drained(query)
+    return read_change_rate(spark, f"{state_dir}/counts")
+
+
+def _drain_continuous(query, timeout_s: float | None = None) -> None:
+    """Wait until a processing-time query has applied everything landed, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_sync_active_areas(spark: SparkSession, source_dir: str, state_dir: str | None = None,
+                             checkpoint_dir: str | None = None) -> DataFrame:
+    """The active-areas sync run continuously (a trigger every 5 seconds),
+    stopped once it has applied both landed logs; returns the table."""
+    state_dir, checkpoint_dir = _folders(spark, "active-areas-stream", state_dir, checkpoint_dir)
+    query, sync = run_active_areas(spark, table_path(source_dir, "house_changes"),
+                                   table_path(source_dir, "site_changes"), state_dir,
+                                   checkpoint_dir, available_now=False)
+    _drain_continuous(query)
+    return active_areas_rows(sync)
+
+
+def stream_sync_user_contacts(spark: SparkSession, source_dir: str, state_dir: str | None = None,
+                              checkpoint_dir: str | None = None) -> DataFrame:
+    """The member-contacts sync run continuously, stopped once drained; returns the table."""
+    state_dir, checkpoint_dir = _folders(spark, "user-contacts-stream", state_dir, checkpoint_dir)
+    query, sync = run_user_contacts(spark, table_path(source_dir, "member_changes"),
+                                    table_path(source_dir, "phone_ct"), state_dir,
+                                    checkpoint_dir, available_now=False)
+    _drain_continuous(query)
+    return contacts_rows(sync)
