@@ -125,13 +125,14 @@ def contact_view(member: Column, phone: Column):
                                  member["SEX"].alias("sex"), phone["phone"].alias("phone"))
 
 
-def active_areas_sync(spark: SparkSession, state_dir: str) -> LeftJoinSync:
+def active_areas_sync(spark: SparkSession, state_dir: str, snapshot_every: int = 20) -> LeftJoinSync:
     return LeftJoinSync(spark, state_dir, HOUSE_SIDE, SITE_SIDE, "SITE_CODE",
-                        active_area_view, ACTIVE_AREA_ROW)
+                        active_area_view, ACTIVE_AREA_ROW, snapshot_every)
 
 
-def user_contacts_sync(spark: SparkSession, state_dir: str) -> LeftJoinSync:
-    return LeftJoinSync(spark, state_dir, MEMBER_SIDE, PHONE_SIDE, "ID", contact_view, CONTACT_ROW)
+def user_contacts_sync(spark: SparkSession, state_dir: str, snapshot_every: int = 20) -> LeftJoinSync:
+    return LeftJoinSync(spark, state_dir, MEMBER_SIDE, PHONE_SIDE, "ID", contact_view, CONTACT_ROW,
+                        snapshot_every)
 
 
 class AreaTableSync:
@@ -143,11 +144,12 @@ class AreaTableSync:
     recomputed from the houses still holding it.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, value_fields: list[str]):
+    def __init__(self, spark: SparkSession, state_dir: str, value_fields: list[str],
+                 snapshot_every: int = 20):
         self.joined = LeftJoinSync(spark, state_dir, HOUSE_SIDE, SITE_SIDE, "SITE_CODE",
-                                   self._view_with_seq, JOINED_AREA_ROW)
+                                   self._view_with_seq, JOINED_AREA_ROW, snapshot_every)
         self.rollup = KeyedRollup(spark, state_dir, self.joined.target, AREA_KEY, "_hseq",
-                                  value_fields, JOINED_AREA_ROW)
+                                  value_fields, JOINED_AREA_ROW, snapshot_every)
 
     @staticmethod
     def _view_with_seq(house: Column, site: Column):

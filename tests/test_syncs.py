@@ -80,16 +80,16 @@ def test_active_areas_over_many_batches_with_restart(spark):
     state, ckpt = os.path.join(work, "state"), os.path.join(work, "ckpt")
     land(house_all[:3], house_dir)
     land(site_all[:2], site_dir)
-    sync = active_areas_sync(spark, state)
+    sync = active_areas_sync(spark, state, snapshot_every=2)
     run_until_drained(start_sync(area_feed(spark, house_dir, site_dir, 1), sync, ckpt,
                                  available_now=True))
     land(house_all[3:], house_dir)
     land(site_all[2:], site_dir)
-    sync = active_areas_sync(spark, state)
+    sync = active_areas_sync(spark, state, snapshot_every=2)
     run_until_drained(start_sync(area_feed(spark, house_dir, site_dir, 1), sync, ckpt,
                                  available_now=True))
     assert_same(active_areas_rows(sync), duck(source), areas.SYNC_ACTIVE_AREAS_SQL)
-    batches = sorted(int(d.split("=")[1]) for d in os.listdir(os.path.join(state, "target"))
+    batches = sorted(int(d.split("=")[1]) for d in os.listdir(os.path.join(state, "target", "delta"))
                      if d.startswith("batch_id="))
     assert batches[-1] >= 5
 
