@@ -11,10 +11,11 @@ replaying writes one at a time.  Delivery to a real store is in
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.templates import as_text, check_template, null_reference, render
+from changeflow.operators.sequences import hour_bucket, with_sessions
 
 UPSERT_KINDS = ["+I", "+U"]
 
@@ -134,13 +135,12 @@ def kv_expiring_set(writes: DataFrame, key_template: str, value_col: str, expire
     check_template(key_template, writes.columns)
     rows = (_guard_nulls(writes.where(F.col(time_col) <= as_of), [key_template], [value_col], on_null)
             .select("seq", render(key_template).alias("key"),
-                    as_text(F.col(value_col)).alias("member"), F.unix_micros(F.col(time_col)).alias("_t")))
-    w = Window.partitionBy("key").orderBy("seq")
+                    as_text(F.col(value_col)).alias("member"), F.col(time_col).alias("_time")))
     expiry = _expiry_micros(expire_seconds)
-    prev = F.lag("_t").over(w)
-    rows = rows.withColumn("_new", F.when(prev.isNull() | (F.col("_t") >= prev + expiry), 1).otherwise(0))
-    rows = rows.withColumn("_life", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    lives = rows.groupBy("key").agg(F.max(F.struct("seq", "_life", "_t")).alias("_last"))
+    rows = with_sessions(rows, ["key"], ["seq"], F.unix_micros("_time"), hour_bucket(F.col("_time")),
+                         lambda gap: gap >= expiry, name="_life")
+    lives = rows.groupBy("key").agg(F.max(F.struct("seq", "_life", F.unix_micros("_time").alias("_t")))
+                                    .alias("_last"))
     alive = lives.where(F.unix_micros(as_of) < F.col("_last._t") + expiry).select(
         "key", F.col("_last._life").alias("_life"))
     return rows.join(alive, ["key", "_life"]).select("key", "member").distinct()

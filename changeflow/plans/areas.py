@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.columns import change_key, instant, utc_date
 from changeflow.operators.changes import current_rows, latest_changes
 from changeflow.operators.cuts import left_join_changes_at_cuts, versions_at_cuts
+from changeflow.operators.sequences import hour_bucket, with_neighbour
 from changeflow.plans.houses import AS_OF, _rank_top
 from changeflow.sources.tables import read_table
 
@@ -328,11 +329,11 @@ def site_change_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
                           F.col("commit_time").alias("_at")).distinct())
     versions = (house.select("seq", "op", "commit_time", change_key("HOUSE_ID").alias("_key"),
                              F.col("after.SITE_CODE").alias("_site")).distinct())
-    from pyspark.sql import Window
-    w = Window.partitionBy("_key").orderBy("seq")
-    intervals = (versions.withColumn("_until", F.lead("commit_time").over(w))
-                 .where(F.col("op") != "d")
-                 .select("_key", "_site", F.col("commit_time").alias("_since"), "_until"))
+    versions = with_neighbour(versions, ["_key"], ["seq"], hour_bucket(F.col("commit_time")),
+                              ["commit_time"], "next")
+    intervals = (versions.where(F.col("op") != "d")
+                 .select("_key", "_site", F.col("commit_time").alias("_since"),
+                         F.col("next_commit_time").alias("_until")))
     hit = site_moves.join(intervals, (site_moves["site_code"] == intervals["_site"])
                           & (intervals["_since"] < site_moves["_at"])
                           & (intervals["_until"].isNull() | (intervals["_until"] >= site_moves["_at"])),

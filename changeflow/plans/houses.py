@@ -16,6 +16,7 @@ from changeflow.operators.changes import (
     compact_changes, current_rows, distinct_changes, filter_changes, latest_changes,
     to_row_kinds,
 )
+from changeflow.operators.sequences import hour_bucket, with_neighbour, with_sessions
 from changeflow.sources.tables import HOUSE_FIELDS, read_table
 
 HOUSE_COLUMNS = [name for name, _ in HOUSE_FIELDS]
@@ -312,11 +313,9 @@ def _keyed_history(changes: DataFrame, key_field: str) -> DataFrame:
 
 def log_gap_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Updates and deletes whose old image does not continue the house's previous new image."""
-    hist = _keyed_history(_houses(spark, source_dir), "HOUSE_ID")
-    w = Window.partitionBy("_key").orderBy("seq")
-    hist = hist.select("seq", "op", "before", "_key",
-                       F.lag("seq").over(w).alias("prev_seq"),
-                       F.lag("after").over(w).alias("prev_after"))
+    hist = _keyed_history(_houses(spark, source_dir), "HOUSE_ID").select(
+        "seq", "op", "before", "after", "_key", "commit_time")
+    hist = with_neighbour(hist, ["_key"], ["seq"], hour_bucket(F.col("commit_time")), ["after"])
     same = nulls_equal_all([(F.col("prev_after")[c], F.col("before")[c]) for c in HOUSE_COLUMNS])
     gap = F.col("prev_seq").isNull() | F.col("prev_after").isNull() | ~same
     return (hist.where(F.col("op").isin("u", "d") & gap)
@@ -374,14 +373,14 @@ FROM house_changes WHERE op = 'u' AND "before".SITE_CODE IS DISTINCT FROM "after
 
 def house_history_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every version of every house with the interval during which it was current."""
-    hist = _keyed_history(_houses(spark, source_dir), "HOUSE_ID")
-    w = Window.partitionBy("_key").orderBy("seq")
-    hist = hist.select("seq", "op", "after", "commit_time", "_key",
-                       F.lead("seq").over(w).alias("next_seq"),
-                       F.lead("commit_time").over(w).alias("valid_to"))
+    hist = _keyed_history(_houses(spark, source_dir), "HOUSE_ID").select(
+        "seq", "op", "after", "commit_time", "_key")
+    hist = with_neighbour(hist, ["_key"], ["seq"], hour_bucket(F.col("commit_time")),
+                          ["commit_time"], "next")
     return hist.where(F.col("op").isin("r", "c", "u")).select(
         "seq", F.col("_key").alias("house_id"), F.col("commit_time").alias("valid_from"),
-        "valid_to", "next_seq", F.col("next_seq").isNull().alias("is_current"),
+        F.col("next_commit_time").alias("valid_to"), "next_seq",
+        F.col("next_seq").isNull().alias("is_current"),
         F.col("after.SITE_CODE").alias("site_code"), F.col("after.TEMPERATURE").alias("temperature"),
         F.col("after.REC_STATUS").alias("rec_status"))
 
@@ -428,12 +427,9 @@ def change_bursts_per_key(spark: SparkSession, source_dir: str, gap_minutes: int
     """Sessions of rapid changes to one house: gaps under ``gap_minutes``, at least ``min_changes``."""
     hist = (_houses(spark, source_dir).where(F.col("op").isin("c", "u", "d"))
             .select("seq", "commit_time", change_key("HOUSE_ID").alias("house_id")).distinct())
-    w = Window.partitionBy("house_id").orderBy("seq")
-    prev = F.lag("commit_time").over(w)
-    gap = F.lit(gap_minutes * 60_000_000)
-    new_session = (prev.isNull() | ((F.unix_micros("commit_time") - F.unix_micros(prev)) >= gap)).cast("int")
-    sessions = (hist.withColumn("_new", new_session)
-                .withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    gap = gap_minutes * 60_000_000
+    sessions = with_sessions(hist, ["house_id"], ["seq"], F.unix_micros("commit_time"),
+                             hour_bucket(F.col("commit_time")), lambda g: g >= F.lit(gap))
     return (sessions.groupBy("house_id", "_session")
             .agg(F.min("commit_time").alias("session_start"), F.max("commit_time").alias("session_end"),
                  F.count(F.lit(1)).alias("changes"))
