@@ -39,8 +39,9 @@ def _guard_nulls(df: DataFrame, templates: list[str], value_cols: list[str], on_
     if on_null == "drop":
         return df.where(~bad)
     if on_null == "error":
-        return df.withColumn("_null_guard", F.when(bad, F.raise_error(
-            F.lit("key-value write with a NULL key, field or value")))).drop("_null_guard")
+        # A filter, so the check cannot be pruned away with an unused column.
+        return df.where(F.when(bad, F.raise_error(
+            F.lit("key-value write with a NULL key, field or value"))).otherwise(F.lit(True)))
     raise ValueError(f"unknown null policy {on_null!r}")
 
 
