@@ -135,3 +135,46 @@ def filter_changes(changes: DataFrame, passes, key_field: str) -> DataFrame:
 def daily_batches(changes: DataFrame, time_col: str = "commit_time") -> Column:
     """Batch label of a change when a sink flushes once per UTC day."""
     return utc_date(F.col(time_col))
+
+
+def project_changes(changes: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """Select, reorder and rename image columns of a change log.
+
+    ``columns`` is a list of ``(source field, target name)``; each present
+    image is rebuilt with only those fields, a missing image stays NULL.
+    """
+    def rebuild(image: str) -> Column:
+        col = F.col(image)
+        return F.when(col.isNotNull(), F.struct(*[col[src].alias(dst) for src, dst in columns])).alias(image)
+    others = [c for c in changes.columns if c not in ("before", "after")]
+    return changes.select(*others, rebuild("before"), rebuild("after"))
+
+
+def align_to_target(df: DataFrame, schema) -> DataFrame:
+    """Bind columns to a target by position, as ``INSERT INTO t SELECT ...``
+    without a column list does: the i-th column takes the i-th target name
+    and type.  The column counts must agree."""
+    names = [f.name for f in schema.fields]
+    if len(names) != len(df.columns):
+        raise ValueError(f"{len(df.columns)} columns cannot bind to {len(names)} target columns")
+    renamed = df.toDF(*names)
+    return renamed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def apply_changes(target: DataFrame, changes: DataFrame, key: list[str],
+                  order: str = "seq") -> DataFrame:
+    """Upsert a batch of keyed rows into a table and remove deleted keys.
+
+    ``changes`` holds the target columns plus ``order`` and a boolean
+    ``_deleted``; per key the change with the greatest ``order`` wins.  Rows
+    of untouched keys are kept as they are (an anti-join), so only the
+    touched keys are shuffled against the batch.
+    """
+    cols = target.columns
+    last = (changes.groupBy(*key)
+            .agg(F.max(F.struct(F.col(order).alias("_o"), F.col("_deleted").alias("_d"),
+                                *[F.col(c) for c in cols if c not in key])).alias("_v")))
+    upserts = last.where(~F.col("_v._d")).select(
+        *[F.col(c) if c in key else F.col("_v")[c].alias(c) for c in cols])
+    kept = target.join(last.select(*key), key, "left_anti")
+    return kept.unionByName(upserts)

@@ -155,3 +155,12 @@ FROM (SELECT DISTINCT seq, op, commit_time FROM house_changes) GROUP BY ALL
 def read_change_rate(spark: SparkSession, state_dir: str) -> DataFrame:
     return change_rate_store(spark, state_dir).current().select(
         "window_start", "window_end", "op", "changes")
+
+
+def start_print_sink(events: DataFrame, checkpoint_dir: str, rows_per_batch: int = 20,
+                     available_now: bool = False) -> StreamingQuery:
+    """Print a stream's rows on the console, as a debugging sink does."""
+    writer = (events.writeStream.format("console").option("truncate", "false")
+              .option("numRows", str(rows_per_batch)).option("checkpointLocation", checkpoint_dir))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=PROGRESS_INTERVAL)
+    return writer.start()
