@@ -22,6 +22,7 @@ MODES = ("set", "hash", "sadd", "zadd")
 
 
 class KeyValueClient(Protocol):
+    def delete(self, key: str) -> None: ...
     def set(self, key: str, value: str) -> None: ...
     def hset(self, key: str, mapping: dict[str, str]) -> None: ...
     def sadd(self, key: str, member: str) -> None: ...
@@ -87,6 +88,35 @@ def kv_operations(changelog: DataFrame, mode: str, key: str, field: str | None =
                        expire.alias("expire_seconds"))
 
 
+def kv_mirror_operations(changelog: DataFrame, row_key: list[str], key: str, value: str) -> DataFrame:
+    """Store calls that make a string-mode mirror of the changelog's current rows:
+    ``set`` for every key with a current row, ``del`` for keys whose rows are
+    all deleted or retracted, so stale entries leave the store."""
+    check_template(key, changelog.columns)
+    cols = [c for c in changelog.columns if c not in row_key + ["seq", "row_kind"]]
+    last = (changelog.groupBy(*row_key)
+            .agg(F.max(F.struct("seq", "row_kind", *[F.col(c) for c in cols])).alias("_l"))
+            .select(*row_key, "_l.*"))
+    rows = last.select(render(key).alias("key"),
+                       F.struct(F.col("row_kind").isin("+I", "+U").alias("_live"), F.col("seq"),
+                                as_text(F.col(value)).alias("value")).alias("_w"))
+    per_key = rows.groupBy("key").agg(F.max(F.struct(F.col("_w._live"), F.col("_w.seq"),
+                                                     F.col("_w.value"))).alias("_b"))
+    return per_key.select(
+        "key", F.when(F.col("_b._live"), F.lit("set")).otherwise(F.lit("del")).alias("command"),
+        F.lit(None).cast("string").alias("field"),
+        F.when(F.col("_b._live"), F.col("_b.value")).alias("value"),
+        F.col("_b.seq").alias("seq"), F.lit(None).cast("int").alias("expire_seconds"))
+
+
+def kv_mirror_sink(changelog: DataFrame, row_key: list[str], key: str, value: str,
+                   client_factory: Callable[[], KeyValueClient]) -> None:
+    """Write a string-mode mirror: current rows set, deleted rows' keys removed."""
+    ops = kv_mirror_operations(changelog, row_key, key, value)
+    ops.repartition("key").sortWithinPartitions("key", "seq").foreachPartition(
+        _write_partition(client_factory))
+
+
 def _write_partition(client_factory: Callable[[], KeyValueClient]):
     def write(rows):
         client = None
@@ -107,6 +137,8 @@ def _write_partition(client_factory: Callable[[], KeyValueClient]):
                     current_key, pending_hash, expire = row["key"], {}, row["expire_seconds"]
                 if row["command"] == "set":
                     client.set(row["key"], row["value"])
+                elif row["command"] == "del":
+                    client.delete(row["key"])
                 elif row["command"] == "hset":
                     pending_hash[row["field"]] = row["value"]
                 else:

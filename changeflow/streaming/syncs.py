@@ -146,6 +146,7 @@ class AreaTableSync:
 
     def __init__(self, spark: SparkSession, state_dir: str, value_fields: list[str],
                  snapshot_every: int = 20):
+        self.state_dir = state_dir.rstrip("/")
         self.joined = LeftJoinSync(spark, state_dir, HOUSE_SIDE, SITE_SIDE, "SITE_CODE",
                                    self._view_with_seq, JOINED_AREA_ROW, snapshot_every)
         self.rollup = KeyedRollup(spark, state_dir, self.joined.target, AREA_KEY, "_hseq",
@@ -165,6 +166,16 @@ class AreaTableSync:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.joined.process_batch(batch, batch_id)
         self.rollup.process_batch(batch_id)
+        self._set_aside(batch_id)
+
+    def _set_aside(self, batch_id: int) -> None:
+        """Record this batch's joined rows that no keyed row can hold."""
+        miss = F.lit(False)
+        for k in AREA_KEY:
+            miss = miss | F.col("_row")[k].isNull()
+        rows = self.joined.target.batch(batch_id).where(~F.col("_deleted") & miss)
+        rows.select(F.col("_key").alias("house_id"), "_row.*").write.mode("overwrite").parquet(
+            f"{self.state_dir}/rejects/batch_id={int(batch_id)}")
 
     def current(self) -> DataFrame:
         return self.rollup.current()

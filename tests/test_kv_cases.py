@@ -15,7 +15,7 @@ from changeflow.operators.kv import (
     kv_expiring_set, kv_expiring_string, kv_hash, kv_set, kv_sorted_set, kv_string, kv_writes,
     rendered_keys,
 )
-from changeflow.sinks.kv import kv_operations, kv_sink
+from changeflow.sinks.kv import kv_mirror_sink, kv_operations, kv_sink
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 SCHEMA = "seq bigint, row_kind string, emitted_at timestamp, n bigint, item bigint, shop int"
@@ -97,6 +97,9 @@ class FileClient:
     def hset(self, key, mapping):
         self._log("hset", key, mapping)
 
+    def delete(self, key):
+        self._log("del", key)
+
     def sadd(self, key, member):
         self._log("sadd", key, member)
 
@@ -115,6 +118,8 @@ def _replay(folder):
                 call = json.loads(line)
                 if call[0] == "set":
                     store[call[1]] = call[2]
+                elif call[0] == "del":
+                    store.pop(call[1], None)
                 elif call[0] == "hset":
                     store.setdefault(call[1], {}).update(call[2])
                 elif call[0] == "sadd":
@@ -137,3 +142,9 @@ def test_sink_delivers_through_client(changelog):
     folder2 = tempfile.mkdtemp(prefix="kv-sink-")
     kv_sink(changelog, "sadd", "s:${shop}", lambda: FileClient(folder2), values="n")
     assert _replay(folder2)[0] == {"s:11": {"1", "2", "5"}}
+
+
+def test_mirror_removes_deleted_rows(changelog):
+    folder = tempfile.mkdtemp(prefix="kv-mirror-")
+    kv_mirror_sink(changelog, ["item", "shop"], "i:${item}", "n", lambda: FileClient(folder))
+    assert _replay(folder)[0] == {"i:7": "2"}
