@@ -334,12 +334,15 @@ def site_change_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     intervals = (versions.where(F.col("op") != "d")
                  .select("_key", "_site", F.col("commit_time").alias("_since"),
                          F.col("next_commit_time").alias("_until")))
+    # Inner join first: a site holding a large share of houses is then a skewed
+    # partition adaptive execution can split on either side; sites with no
+    # house get their zero from a small left join on the change's seq.
     hit = site_moves.join(intervals, (site_moves["site_code"] == intervals["_site"])
                           & (intervals["_since"] < site_moves["_at"])
-                          & (intervals["_until"].isNull() | (intervals["_until"] >= site_moves["_at"])),
-                          "left")
-    return (hit.groupBy("seq", "site_code", "op")
-            .agg(F.count("_key").alias("houses")))
+                          & (intervals["_until"].isNull() | (intervals["_until"] >= site_moves["_at"])))
+    counts = hit.groupBy(F.col("seq").alias("_seq")).agg(F.count(F.lit(1)).alias("_houses"))
+    return (site_moves.join(counts, site_moves["seq"] == counts["_seq"], "left")
+            .select("seq", "site_code", "op", F.coalesce("_houses", F.lit(0)).cast("long").alias("houses")))
 
 
 def _active_view_at_sql(name: str, cut: str) -> str:
