@@ -40,6 +40,19 @@ def unpaired_phone_halves(spark: SparkSession, source_dir: str) -> DataFrame:
     return pair_changes(_phones(spark, source_dir), PHONE_IMAGE)[1]
 
 
+UNPAIRED_PHONE_HALVES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM phone_ct),
+g AS (SELECT start_lsn, seqval, max(command_id) AS command_id,
+  bool_or(operation = 1) OR bool_or(operation = 2) AS whole,
+  bool_or(operation = 3) AS o, bool_or(operation = 4) AS n,
+  max({'id': id, 'phone': phone}) FILTER (WHERE operation = 3) AS oi,
+  max({'id': id, 'phone': phone}) FILTER (WHERE operation = 4) AS ni
+  FROM d GROUP BY start_lsn, seqval)
+SELECT start_lsn, seqval, command_id, CASE WHEN o THEN 3 ELSE 4 END AS operation,
+  CASE WHEN o THEN oi ELSE ni END AS image
+FROM g WHERE NOT whole AND (o <> n)
+"""
+
 CDC_CHANGE_SCAN_PHONES_SQL = """
 WITH d AS (SELECT DISTINCT * FROM phone_ct),
 g AS (SELECT start_lsn, seqval, max(command_id) AS command_id,

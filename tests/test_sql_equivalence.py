@@ -45,6 +45,7 @@ CASES = {
     "site_change_fanout": (areas.site_change_fanout, areas.SITE_CHANGE_FANOUT_SQL),
     "cdc_change_scan_phones": (contacts.cdc_change_scan_phones, contacts.CDC_CHANGE_SCAN_PHONES_SQL),
     "current_phones": (contacts.current_phones, contacts.CURRENT_PHONES_SQL),
+    "unpaired_phone_halves": (contacts.unpaired_phone_halves, contacts.UNPAIRED_PHONE_HALVES_SQL),
     "sync_user_contacts_view": (contacts.sync_user_contacts_view, contacts.SYNC_USER_CONTACTS_SQL),
     "running_count_changes": (contacts.running_count_changes, contacts.RUNNING_COUNT_CHANGES_SQL),
     "contact_changes_between": (contacts.contact_changes_between,
