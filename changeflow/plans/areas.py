@@ -192,7 +192,7 @@ def initial_load_active_areas(spark: SparkSession, source_dir: str,
     house, site = _logs(spark, source_dir)
     view = active_areas(initial_snapshot(house), initial_snapshot(site))
     if target:
-        view.write.mode("overwrite").parquet(target)
+        view.write.parquet(target)
     return view
 
 

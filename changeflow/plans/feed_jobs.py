@@ -56,7 +56,7 @@ def quarantine_bad_envelopes(spark: SparkSession, source_dir: str,
     """Messages that cannot be decoded, with the reason; written to ``rejects`` when given."""
     _, bad = split_feed(_feed(spark, source_dir))
     if rejects:
-        bad.write.mode("overwrite").parquet(rejects)
+        bad.write.parquet(rejects)
     return bad
 
 
@@ -193,7 +193,7 @@ def cdc_select_tables(spark: SparkSession, source_dir: str, tables: list[str] |
     one folder per table name."""
     kept = select_tables(_feed(spark, source_dir), tables or SELECTED_TABLES)
     if output:
-        kept.write.mode("overwrite").partitionBy("table_name").parquet(output)
+        kept.write.partitionBy("table_name").parquet(output)
     return kept
 
 
@@ -255,7 +255,7 @@ def feed_current_rows(spark: SparkSession, source_dir: str, output: str | None =
     with ``output``, write one current-state table per source table."""
     rows = current_feed_rows(_feed(spark, source_dir))
     if output:
-        rows.write.mode("overwrite").partitionBy("table_name").parquet(output)
+        rows.write.partitionBy("table_name").parquet(output)
     return rows
 
 

@@ -185,7 +185,7 @@ def drop_replayed_changes(spark: SparkSession, source_dir: str,
     """
     changes = _houses(spark, source_dir)
     if output:
-        distinct_changes(changes).write.mode("overwrite").parquet(output)
+        distinct_changes(changes).write.parquet(output)
     return (changes.select("seq", "op", change_key("HOUSE_ID").alias("house_id"))
             .groupBy("seq", "op", "house_id").agg(F.count(F.lit(1)).alias("copies")))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from changeflow.sinks.batches import BatchFolders
 from changeflow.sinks.versioned import VersionedTable
 from changeflow.sources.feed import MESSAGE_ID, decoded_messages, flat_event, split_feed
 from changeflow.sources.tables import HOUSE_LOG_SCHEMA, RAW_FEED_SCHEMA, stream_table
@@ -44,6 +45,7 @@ def json_events(messages: DataFrame) -> DataFrame:
 
 def _deliver_batch(output_dir: str, rejects_dir: str | None, single_writer: bool):
     def deliver(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         batch = batch.persist()
         try:
             events = json_events(batch)
@@ -52,9 +54,9 @@ def _deliver_batch(output_dir: str, rejects_dir: str | None, single_writer: bool
                 events = events.coalesce(1).sortWithinPartitions("kafka_partition", "kafka_offset")
             else:
                 events = events.orderBy("kafka_partition", "kafka_offset")
-            events.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
+            BatchFolders(spark, output_dir).write(events, batch_id)
             if rejects_dir:
-                split_feed(batch)[1].write.mode("overwrite").parquet(f"{rejects_dir}/batch_id={batch_id}")
+                BatchFolders(spark, rejects_dir).write(split_feed(batch)[1], batch_id)
         finally:
             batch.unpersist()
     return deliver
@@ -69,7 +71,8 @@ def start_json_feed(spark: SparkSession, feed_path: str, output_dir: str, checkp
     Each micro-batch's events go to their own folder through one ordered
     writer (or, with ``single_writer=False``, range-partitioned writers that
     keep the global order); messages that cannot be decoded go to
-    ``rejects_dir``.  A replayed batch overwrites its own folder.
+    ``rejects_dir``.  A replayed batch writes a new attempt of its folder and
+    readers take the last committed attempt.
     """
     stream = feed_stream(spark, feed_path, topic, max_files_per_trigger, dedupe_delay)
     writer = (stream.writeStream.foreachBatch(_deliver_batch(output_dir, rejects_dir, single_writer))
@@ -81,9 +84,8 @@ def start_json_feed(spark: SparkSession, feed_path: str, output_dir: str, checkp
 def read_json_feed(spark: SparkSession, output_dir: str) -> DataFrame:
     schema = T.StructType([T.StructField("kafka_partition", T.IntegerType()),
                            T.StructField("kafka_offset", T.LongType()),
-                           T.StructField("value", T.StringType()),
-                           T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(schema).parquet(output_dir).drop("batch_id")
+                           T.StructField("value", T.StringType())])
+    return BatchFolders(spark, output_dir).read(schema).drop("batch_id")
 
 
 def start_json_feed_to_folder(spark: SparkSession, feed_path: str, output_dir: str,

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.functions.columns import change_key
+from changeflow.sinks.batches import BatchFolders
 from changeflow.sources.change_tables import DELETE
 from changeflow.sources.tables import (
     HOUSE_LOG_SCHEMA, MEMBER_LOG_SCHEMA, PHONE_CT_SCHEMA, SITE_LOG_SCHEMA, stream_table, table_path,
@@ -174,8 +175,8 @@ class AreaTableSync:
         for k in AREA_KEY:
             miss = miss | F.col("_row")[k].isNull()
         rows = self.joined.target.batch(batch_id).where(~F.col("_deleted") & miss)
-        rows.select(F.col("_key").alias("house_id"), "_row.*").write.mode("overwrite").parquet(
-            f"{self.state_dir}/rejects/batch_id={int(batch_id)}")
+        BatchFolders(rows.sparkSession, f"{self.state_dir}/rejects").write(
+            rows.select(F.col("_key").alias("house_id"), "_row.*"), batch_id)
 
     def current(self) -> DataFrame:
         return self.rollup.current()
