@@ -297,6 +297,18 @@ def transform_feed(feed: DataFrame, fn) -> DataFrame:
     return decoded_messages(feed).transform(fn)
 
 
+def transform_feed_batches(feed: DataFrame, fn, schema) -> DataFrame:
+    """Apply arbitrary Python to the decoded feed, one Arrow record batch at a
+    time.  ``fn`` maps a ``pyarrow.RecordBatch`` of decoded messages to an
+    iterable of record batches matching ``schema`` -- any number of rows per
+    message.  Spark still partitions and schedules the work; only the per-row
+    logic runs in Python."""
+    def run(batches):
+        for batch in batches:
+            yield from fn(batch)
+    return decoded_messages(feed).mapInArrow(run, schema)
+
+
 def image_fields(decoded: DataFrame) -> DataFrame:
     """One row per top-level field of each change's image: a transform that
     emits a variable number of rows per change."""

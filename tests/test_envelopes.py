@@ -59,3 +59,25 @@ def test_rejects_with_reasons(feed, spark):
     reasons = {(r["topic"], r["kafka_offset"]): r["reason"] for r in bad.collect()}
     assert reasons == {("srv.phone", 8): "short_topic", (TOPIC, 9): "unknown_op",
                        (TOPIC, 11): "bad_json"}
+
+
+def test_python_transform_emits_any_number_of_rows(feed):
+    import pyarrow as pa
+
+    from changeflow.plans.feed_jobs import transform_feed_batches
+
+    def phone_digits(batch):
+        # One row per digit of each phone number: a made-up fan-out.
+        offsets, digits = [], []
+        for offset, data in zip(batch.column("kafka_offset").to_pylist(), batch.column("data").to_pylist()):
+            phone = json.loads(data).get("PHONE") if data else None
+            for ch in (phone or ""):
+                if ch.isdigit():
+                    offsets.append(offset)
+                    digits.append(ch)
+        yield pa.RecordBatch.from_arrays([pa.array(offsets, pa.int64()), pa.array(digits, pa.string())],
+                                         names=["kafka_offset", "digit"])
+
+    out = transform_feed_batches(feed, phone_digits, "kafka_offset bigint, digit string")
+    got = sorted((r["kafka_offset"], r["digit"]) for r in out.collect())
+    assert got == [(1, "1"), (2, "2"), (3, "3"), (5, "1")]
