@@ -18,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.functions.columns import change_key, instant, utc_date
-from changeflow.operators.changes import current_rows, latest_changes
+from changeflow.functions.columns import change_key, instant
+from changeflow.operators.changes import current_rows
 from changeflow.operators.cuts import left_join_changes_at_cuts, versions_at_cuts
 from changeflow.operators.sequences import hour_bucket, with_neighbour
 from changeflow.plans.houses import AS_OF, _rank_top

@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from changeflow.functions.columns import change_key
 from changeflow.sinks.batches import BatchFolders
 from changeflow.sources.change_tables import DELETE
 from changeflow.sources.tables import (
-    HOUSE_LOG_SCHEMA, MEMBER_LOG_SCHEMA, PHONE_CT_SCHEMA, SITE_LOG_SCHEMA, stream_table, table_path,
+    HOUSE_LOG_SCHEMA, MEMBER_LOG_SCHEMA, PHONE_CT_SCHEMA, SITE_LOG_SCHEMA, stream_table,
 )
 from changeflow.streaming.maintained import ChangeSide, KeyedRollup, LeftJoinSync
 
@@ -223,7 +222,3 @@ def contacts_rows(sync: LeftJoinSync) -> DataFrame:
 def keyed_area_rows(sync: AreaTableSync, columns: list[str]) -> DataFrame:
     cur = sync.current()
     return cur.select(*[F.col(c) if c in AREA_KEY else F.col("_row")[c].alias(c) for c in columns])
-
-
-def sources_of(source_dir: str, *names: str) -> list[str]:
-    return [table_path(source_dir, n) for n in names]
