@@ -69,3 +69,37 @@ def test_topk_limits_before_ranking(spark, name):
     plan = _plan(TOPK[name](spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")))
     assert "TakeOrderedAndProject" in plan
     assert _unpartitioned_windows(plan)  # the ranking of the k rows only
+
+
+SKEW_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "32",
+}
+
+
+def test_hot_site_partition_is_split(spark):
+    """With broadcasting off, the site holding a large share of houses is a
+    skewed partition of the house-to-site join, and adaptive execution splits it."""
+    saved = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    try:
+        for k, v in SKEW_CONF.items():
+            spark.conf.set(k, v)
+        df = areas.sync_active_areas_view(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+        df.collect()
+        out = io.StringIO()
+        with redirect_stdout(out):
+            df.explain()
+        plan = out.getvalue()
+        assert "isFinalPlan=true" in plan
+        assert "SortMergeJoin(skew=true)" in plan
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
