@@ -146,7 +146,7 @@ def windowed_change_rate(spark: SparkSession, source_dir: str, state_dir: str |
     return read_change_rate(spark, f"{state_dir}/counts")
 
 
-def _drain_continuous(query, timeout_s: float | None = None) -> None:
+def _drain_continuous(query) -> None:
     """Wait until a processing-time query has applied everything landed, then stop it."""
     try:
         query.processAllAvailable()
