@@ -1,6 +1,8 @@
 """Command line: run a sync over landed change logs.
 
     python -m changeflow active-areas --sources DIR --state DIR --checkpoint DIR [--continuous]
+    python -m changeflow audited-areas --sources DIR --state DIR --checkpoint DIR [--continuous]
+    python -m changeflow areas --sources DIR --state DIR --checkpoint DIR [--continuous]
     python -m changeflow user-contacts --sources DIR --state DIR --checkpoint DIR [--continuous]
     python -m changeflow json-feed --sources DIR --output DIR --checkpoint DIR [--continuous]
 
@@ -32,7 +34,8 @@ def _session() -> SparkSession:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="changeflow")
-    parser.add_argument("job", choices=["active-areas", "user-contacts", "json-feed"])
+    parser.add_argument("job", choices=["active-areas", "audited-areas", "areas", "user-contacts",
+                                        "json-feed"])
     parser.add_argument("--sources", required=True, help="folder of landed tables")
     parser.add_argument("--state", help="folder for the maintained state and target")
     parser.add_argument("--output", help="folder for JSON events")
@@ -47,6 +50,12 @@ def main(argv: list[str] | None = None) -> int:
         query, _ = run_active_areas(spark, table_path(args.sources, "house_changes"),
                                     table_path(args.sources, "site_changes"), args.state,
                                     args.checkpoint, available_now=drain)
+    elif args.job in ("audited-areas", "areas"):
+        from changeflow.streaming.jobs import run_area_table
+        query, _ = run_area_table(spark, table_path(args.sources, "house_changes"),
+                                  table_path(args.sources, "site_changes"), args.state,
+                                  args.checkpoint, audited=args.job == "audited-areas",
+                                  available_now=drain)
     elif args.job == "user-contacts":
         from changeflow.streaming.jobs import run_user_contacts
         query, _ = run_user_contacts(spark, table_path(args.sources, "member_changes"),

@@ -50,13 +50,23 @@ def sync_active_areas(spark: SparkSession, source_dir: str, state_dir: str | Non
     return active_areas_rows(sync)
 
 
-def _sync_area_table(spark, source_dir, values, columns, name, state_dir, checkpoint_dir,
+def run_area_table(spark: SparkSession, house_path: str, site_path: str, state_dir: str,
+                   checkpoint_dir: str, audited: bool = True, available_now: bool = True,
+                   max_files_per_trigger: int | None = None):
+    """Start the three-part-key area sync (audited or basic columns); returns ``(query, sync)``."""
+    values = AREA_VALUES + AUDIT_VALUES if audited else AREA_VALUES
+    sync = AreaTableSync(spark, state_dir, values)
+    feed = area_feed(spark, house_path, site_path, max_files_per_trigger)
+    return start_sync(feed, sync, checkpoint_dir, available_now=available_now), sync
+
+
+def _sync_area_table(spark, source_dir, audited, columns, name, state_dir, checkpoint_dir,
                      max_files_per_trigger):
     state_dir, checkpoint_dir = _folders(spark, name, state_dir, checkpoint_dir)
-    sync = AreaTableSync(spark, state_dir, values)
-    feed = area_feed(spark, table_path(source_dir, "house_changes"),
-                     table_path(source_dir, "site_changes"), max_files_per_trigger)
-    run_until_drained(start_sync(feed, sync, checkpoint_dir, available_now=True))
+    query, sync = run_area_table(spark, table_path(source_dir, "house_changes"),
+                                 table_path(source_dir, "site_changes"), state_dir, checkpoint_dir,
+                                 audited, True, max_files_per_trigger)
+    run_until_drained(query)
     return keyed_area_rows(sync, columns)
 
 
@@ -64,7 +74,7 @@ def sync_audited_areas(spark: SparkSession, source_dir: str, state_dir: str | No
                        checkpoint_dir: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the audited area table, keyed by (wh_code, wms_wh_code, wh_area_code)."""
-    return _sync_area_table(spark, source_dir, AREA_VALUES + AUDIT_VALUES, AUDITED_COLUMNS,
+    return _sync_area_table(spark, source_dir, True, AUDITED_COLUMNS,
                             "audited-areas", state_dir, checkpoint_dir, max_files_per_trigger)
 
 
@@ -72,7 +82,7 @@ def sync_areas(spark: SparkSession, source_dir: str, state_dir: str | None = Non
                checkpoint_dir: str | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the basic seven-column area table, keyed by (wh_code, wms_wh_code, wh_area_code)."""
-    return _sync_area_table(spark, source_dir, AREA_VALUES, AREA_COLUMNS, "areas",
+    return _sync_area_table(spark, source_dir, False, AREA_COLUMNS, "areas",
                             state_dir, checkpoint_dir, max_files_per_trigger)
 
 
