@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changeflow.session import ensure_checkpoint_dir
+
 
 def cut_index(coord: Column, cuts: list) -> Column:
     """1-based index of the first cut strictly after ``coord``; NULL past the last cut."""
@@ -59,7 +61,15 @@ def left_join_changes_at_cuts(left: DataFrame, right: DataFrame, left_on: str, n
     left row appears in the view, and the view's row struct (``right_row`` is
     NULL when unmatched).  Output per changed left key and cut ``k`` (2..n):
     ``_key, k, change ('insert'|'delete'|'update'), old, new``.
+
+    Each interval frame feeds several branches of the plan (left three,
+    right two), so both are materialized once with a reliable checkpoint in
+    the session's shared checkpoint folder instead of being recomputed from
+    their logs per branch.  The intervals hold at most one row per key and
+    cut, far fewer than the logs they come from.
     """
+    ensure_checkpoint_dir(left.sparkSession)
+    left, right = left.checkpoint(), right.checkpoint()
     changed = left.where(F.col("_from") >= 2).select("_key", F.col("_from").alias("k"))
     right_moves = right.where(F.col("_from") >= 2).select(F.col("_key").alias("_code"),
                                                           F.col("_from").alias("k"))

@@ -26,9 +26,11 @@ RECOMMENDED_CONF = {
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
-                  app_name: str = "changeflow") -> SparkSession:
-    """Build (or reuse) a local session with the settings the jobs expect."""
-    builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
+                  app_name: str = "changeflow", driver_memory: str = "8g") -> SparkSession:
+    """Build (or reuse) a local session with the settings the jobs expect.
+    In local mode the driver's heap is the only executor memory."""
+    builder = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
+               .config("spark.driver.memory", driver_memory))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
