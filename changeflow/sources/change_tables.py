@@ -78,3 +78,50 @@ def current_from_change_table(change_table: DataFrame, key: str, value_cols: lis
                                 *[F.col(c) for c in value_cols])).alias("_last")))
     return (last.where(F.col("_last.operation") != DELETE)
             .select(key, *[F.col("_last")[c].alias(c) for c in value_cols]))
+
+
+def split_positions(low: bytes, high: bytes, parts: int) -> list[tuple[bytes | None, bytes | None]]:
+    """Cut the position range ``[low, high]`` into ``parts`` ranges of equal
+    width, as ``(start, end)`` pairs with open ends at both extremes."""
+    width = len(high)
+    a, b = int.from_bytes(low, "big"), int.from_bytes(high, "big") + 1
+    step = max(1, (b - a) // max(1, parts))
+    cuts = [a + i * step for i in range(1, parts) if a + i * step < b]
+    bounds = [None] + [c.to_bytes(width, "big") for c in cuts] + [None]
+    return list(zip(bounds[:-1], bounds[1:]))
+
+
+def _binary_literal(value: bytes, dialect: str) -> str:
+    return f"0x{value.hex()}" if dialect == "sqlserver" else f"X'{value.hex()}'"
+
+
+def position_predicates(ranges, column: str = "start_lsn", dialect: str = "derby") -> list[str]:
+    """One WHERE clause per range; every row of a commit position falls in
+    exactly one, so both halves of an update are read by the same task."""
+    out = []
+    for start, end in ranges:
+        terms = []
+        if start is not None:
+            terms.append(f"{column} >= {_binary_literal(start, dialect)}")
+        if end is not None:
+            terms.append(f"{column} < {_binary_literal(end, dialect)}")
+        out.append(" AND ".join(terms) or "1 = 1")
+    return out
+
+
+def read_change_table_jdbc(spark, url: str, table: str, properties: dict | None = None,
+                           partitions: int = 8, dialect: str = "derby",
+                           column: str = "start_lsn") -> DataFrame:
+    """Read a change table over JDBC in parallel, one commit-position range per task.
+
+    The position bounds come from one small ``MIN``/``MAX`` query; the range
+    between them is cut into ``partitions`` predicates.
+    """
+    props = {k: str(v) for k, v in (properties or {}).items()}
+    bounds = spark.read.jdbc(url, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) b",
+                             properties=props).first()
+    if bounds is None or bounds[0] is None:
+        return spark.read.jdbc(url, table, properties=props)
+    ranges = split_positions(bytes(bounds[0]), bytes(bounds[1]), partitions)
+    return spark.read.jdbc(url, table, predicates=position_predicates(ranges, column, dialect),
+                           properties=props)
