@@ -41,7 +41,8 @@ def test_plan_shape(spark, name):
                    "ArrowEvalPython", "FlatMapGroupsInPandas"):
         assert banned not in plan, banned
     assert not _unpartitioned_windows(plan)
-    assert "ReadSchema" in plan
+    # Either a pruned Parquet scan, or intervals materialized by an earlier checkpoint job.
+    assert "ReadSchema" in plan or "ExistingRDD" in plan
 
 
 def _unpartitioned_windows(plan):
