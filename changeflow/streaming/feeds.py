@@ -50,9 +50,10 @@ def _deliver_batch(output_dir: str, rejects_dir: str | None, single_writer: bool
         try:
             events = json_events(batch)
             if single_writer:
-                # One writer, events in (partition, offset) order.
+                # One writer, events in (partition, offset) order: for small feeds only.
                 events = events.coalesce(1).sortWithinPartitions("kafka_partition", "kafka_offset")
             else:
+                # Range-partitioned writers: file i holds events before file i+1's.
                 events = events.orderBy("kafka_partition", "kafka_offset")
             BatchFolders(spark, output_dir).write(events, batch_id)
             if rejects_dir:
@@ -63,14 +64,15 @@ def _deliver_batch(output_dir: str, rejects_dir: str | None, single_writer: bool
 
 
 def start_json_feed(spark: SparkSession, feed_path: str, output_dir: str, checkpoint_dir: str,
-                    topic: str, rejects_dir: str | None = None, single_writer: bool = True,
+                    topic: str, rejects_dir: str | None = None, single_writer: bool = False,
                     available_now: bool = False, max_files_per_trigger: int | None = None,
                     dedupe_delay: str | None = None) -> StreamingQuery:
     """Deliver one table's changes as flat JSON events, batch by batch.
 
-    Each micro-batch's events go to their own folder through one ordered
-    writer (or, with ``single_writer=False``, range-partitioned writers that
-    keep the global order); messages that cannot be decoded go to
+    Each micro-batch's events go to their own folder in (partition, offset)
+    order: range-partitioned writers keep that order across files, so no
+    single task carries a whole batch (``single_writer=True`` uses one
+    writer, for small feeds); messages that cannot be decoded go to
     ``rejects_dir``.  A replayed batch writes a new attempt of its folder and
     readers take the last committed attempt.
     """

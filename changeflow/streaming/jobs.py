@@ -115,8 +115,8 @@ MEMBER_PHONE_TOPIC = "wms_src.dbo.member_phone"
 
 def stream_changes_as_json(spark: SparkSession, source_dir: str, topic: str = MEMBER_PHONE_TOPIC,
                            output_dir: str | None = None, checkpoint_dir: str | None = None) -> DataFrame:
-    """Stream one table's changes from the landed feed as flat JSON events
-    through a single ordered writer; returns the delivered events."""
+    """Stream one table's changes from the landed feed as flat JSON events,
+    written in (partition, offset) order; returns the delivered events."""
     from changeflow.streaming.feeds import read_json_feed, start_json_feed
     work, checkpoint_dir = _folders(spark, "json-feed", None, checkpoint_dir)
     output_dir = output_dir or f"{work}/events"
