@@ -1,0 +1 @@
+"""Column expressions: change keys, UTC calendars, key templates."""

@@ -1,0 +1 @@
+"""Readers: landed tables (batch and stream), change tables, message feeds of change envelopes."""

@@ -1,0 +1 @@
+"""Continuous jobs: maintained joins in ``foreachBatch``, JSON change feeds, windowed counts."""
