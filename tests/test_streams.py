@@ -112,3 +112,19 @@ def test_jdbc_replayed_batch_leaves_table_unchanged(spark):
     assert sorted(map(tuple, target.read(spark).collect()), key=repr) == first
     assert_same(target.read(spark).select(*[f.name for f in ACTIVE_AREA_TARGET.fields]),
                 duck(source), areas.SYNC_ACTIVE_AREAS_SQL)
+
+
+def test_merge_statements_per_dialect():
+    from changeflow.sinks.relational import ACTIVE_AREA_TARGET, JdbcTarget
+
+    mysql = JdbcTarget("jdbc:mysql://example.invalid/db", "areas", ["id"], ACTIVE_AREA_TARGET, "mysql")
+    delete, upsert = mysql.apply_statements()
+    assert delete.startswith("DELETE t FROM areas t JOIN areas_STAGE s ON t.`id` = s.`id`")
+    assert "ON DUPLICATE KEY UPDATE `wh_code` = VALUES(`wh_code`)" in upsert
+    assert "`id` BIGINT NOT NULL" in mysql.create_table_ddl()
+    sqlserver = JdbcTarget("jdbc:sqlserver://example.invalid", "areas", ["id"], ACTIVE_AREA_TARGET,
+                           "sqlserver")
+    (merge,) = sqlserver.apply_statements()
+    assert merge.startswith('MERGE INTO areas AS t USING areas_STAGE AS s ON t."id" = s."id"')
+    assert "WHEN MATCHED AND s.\"_deleted\" = 1 THEN DELETE" in merge
+    assert "DATETIME2" in sqlserver.create_table_ddl()
