@@ -118,3 +118,24 @@ def flat_event(decoded: DataFrame) -> Column:
 def epoch_millis_to_wall_clock(ms: Column) -> Column:
     """Epoch milliseconds as a zone-less timestamp equal to that instant's UTC wall clock."""
     return F.timestamp_add("MILLISECOND", ms, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+def from_queue_records(records: DataFrame) -> DataFrame:
+    """Shape records as a queue source delivers them (``topic, partition,
+    offset, timestamp, key, value`` with binary key and value) into the landed
+    feed's columns, so every feed job runs unchanged on a live queue stream."""
+    return records.select(
+        F.col("topic"), F.col("partition").cast("int").alias("kafka_partition"),
+        F.col("offset").cast("long").alias("kafka_offset"), F.col("timestamp").alias("ingest_time"),
+        F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("msg_value"))
+
+
+def read_queue(spark, bootstrap_servers: str, topics: str, starting_offsets: str = "earliest") -> DataFrame:
+    """Read change envelopes from a Kafka-compatible queue as a stream with the
+    landed feed's columns.  Needs Spark's Kafka connector on the classpath."""
+    records = (spark.readStream.format("kafka")
+               .option("kafka.bootstrap.servers", bootstrap_servers)
+               .option("subscribePattern", topics)
+               .option("startingOffsets", starting_offsets)
+               .load())
+    return from_queue_records(records)

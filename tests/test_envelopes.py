@@ -81,3 +81,33 @@ def test_python_transform_emits_any_number_of_rows(feed):
     out = transform_feed_batches(feed, phone_digits, "kafka_offset bigint, digit string")
     got = sorted((r["kafka_offset"], r["digit"]) for r in out.collect())
     assert got == [(1, "1"), (2, "2"), (3, "3"), (5, "1")]
+
+
+def test_queue_records_take_the_feed_shape(spark):
+    import datetime as dt
+
+    from changeflow.sources.feed import from_queue_records
+    from changeflow.sources.tables import RAW_FEED_SCHEMA
+
+    # One record shaped as a queue source delivers it, made up for the test.
+    records = spark.createDataFrame(
+        [(b'{"ID": 1}', b'{"op": "c"}', TOPIC, 3, 42, dt.datetime(2026, 3, 2), 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+        "timestampType int")
+    shaped = from_queue_records(records)
+    assert [f.name for f in shaped.schema.fields] == [f.name for f in RAW_FEED_SCHEMA.fields]
+    row = shaped.first()
+    assert (row["kafka_partition"], row["kafka_offset"], row["msg_key"]) == (3, 42, '{"ID": 1}')
+
+
+def test_print_sink_runs(spark, tmp_path):
+    import os
+
+    from changeflow.sources.tables import table_path
+    from changeflow.streaming.feeds import feed_stream, json_events, start_print_sink
+
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    events = json_events(feed_stream(spark, table_path(source, "raw_feed"), "wms_src.dbo.member_phone"))
+    query = start_print_sink(events, str(tmp_path / "ckpt"), rows_per_batch=3, available_now=True)
+    query.awaitTermination()
+    assert query.exception() is None
