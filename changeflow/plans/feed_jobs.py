@@ -320,3 +320,36 @@ def image_fields(decoded: DataFrame) -> DataFrame:
 def transform_feed_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     """The feed transformed into one row per image field of each change."""
     return transform_feed(_feed(spark, source_dir), image_fields)
+
+
+# The active-areas table recomputed from the feed's house and site envelopes.
+FEED_ACTIVE_AREAS_SQL = "WITH " + DECODED_CTE + """,
+hs AS (SELECT *, CASE WHEN op = 'd' THEN before_j ELSE after_j END AS img FROM dec
+  WHERE topic = 'wms_src.dbo.house_info' AND op IN ('r', 'c', 'u', 'd')),
+hk AS (SELECT *, CASE WHEN json_type(img, '$.HOUSE_ID') IN ('BIGINT', 'UBIGINT')
+  THEN CAST(json_extract(img, '$.HOUSE_ID') AS BIGINT) END AS k FROM hs),
+hl AS (SELECT * FROM hk WHERE k IS NOT NULL QUALIFY row_number() OVER (PARTITION BY k
+  ORDER BY commit_lsn DESC NULLS LAST, change_lsn DESC NULLS LAST, ingest_time DESC, kafka_partition DESC,
+  kafka_offset DESC) = 1),
+h AS (SELECT k AS id, json_extract_string(after_j, '$.SITE_CODE') AS site, json_extract_string(after_j, '$.HOUSE_CODE') AS code,
+  json_extract_string(after_j, '$.HOUSE_NAME') AS name, json_extract_string(after_j, '$.TEMPERATE_ZONE') AS zone,
+  json_extract_string(after_j, '$.TEMPERATURE') AS temp,
+  CASE WHEN json_type(after_j, '$.CREATE_TIME') IN ('BIGINT', 'UBIGINT')
+    THEN CAST(make_timestamp(CAST(json_extract(after_j, '$.CREATE_TIME') AS BIGINT) * 1000) AS TIMESTAMP) END AS ctime,
+  json_extract_string(after_j, '$.CREATED_BY') AS cby,
+  CASE WHEN json_type(after_j, '$.UPDATE_TIME') IN ('BIGINT', 'UBIGINT')
+    THEN CAST(make_timestamp(CAST(json_extract(after_j, '$.UPDATE_TIME') AS BIGINT) * 1000) AS TIMESTAMP) END AS utime,
+  json_extract_string(after_j, '$.UPDATED_BY') AS uby, json_extract_string(after_j, '$.REC_STATUS') AS status
+  FROM hl WHERE op <> 'd'),
+ss AS (SELECT *, json_extract_string(CASE WHEN op = 'd' THEN before_j ELSE after_j END, '$.SITE_CODE') AS k FROM dec
+  WHERE topic = 'wms_src.dbo.site_mapping' AND op IN ('r', 'c', 'u', 'd')),
+sl AS (SELECT * FROM ss WHERE k IS NOT NULL QUALIFY row_number() OVER (PARTITION BY k
+  ORDER BY commit_lsn DESC NULLS LAST, change_lsn DESC NULLS LAST, ingest_time DESC, kafka_partition DESC,
+  kafka_offset DESC) = 1),
+s AS (SELECT k, json_extract_string(after_j, '$.WAREHOUSE_CODE') AS wh, json_extract_string(after_j, '$.SITE_COS_NAME') AS sname
+  FROM sl WHERE op <> 'd')
+SELECT id, site AS wh_code, wh AS wms_wh_code, sname AS wh_name, code AS wh_area_code, name AS wh_area_name,
+  zone AS temperature_zone, temp AS area_temperature_info, ctime AS create_time, cby AS created_by,
+  utime AS update_time, uby AS updated_by
+FROM h LEFT JOIN s ON h.site = s.k WHERE status = '1'
+"""

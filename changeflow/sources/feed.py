@@ -139,3 +139,39 @@ def read_queue(spark, bootstrap_servers: str, topics: str, starting_offsets: str
                .option("startingOffsets", starting_offsets)
                .load())
     return from_queue_records(records)
+
+
+def position(decoded: DataFrame) -> Column:
+    """Log position of a decoded message: commit position, then change
+    position (a missing one lowest), then landing time, partition and offset."""
+    return F.struct(F.col("commit_lsn").alias("commit_lsn"),
+                    F.col("change_lsn").isNotNull().alias("has_change_lsn"),
+                    F.col("change_lsn").alias("change_lsn"), F.col("ingest_time").alias("ingest_time"),
+                    F.col("kafka_partition").alias("kafka_partition"),
+                    F.col("kafka_offset").alias("kafka_offset"))
+
+
+def bind_images(decoded: DataFrame, image: T.StructType, epoch_ms_fields: list[str]) -> DataFrame:
+    """Typed ``before``/``after`` images of decoded messages, matched by field
+    name to a declared schema; ``epoch_ms_fields`` arrive as epoch milliseconds
+    and become zone-less wall-clock timestamps (UTC)."""
+    wire = T.StructType([T.StructField(f.name, T.LongType() if f.name in epoch_ms_fields else f.dataType)
+                         for f in image.fields])
+
+    def typed(col: str) -> Column:
+        parsed = F.from_json(F.col(col), wire)
+        fields = [epoch_millis_to_wall_clock(parsed[f.name]).alias(f.name) if f.name in epoch_ms_fields
+                  else parsed[f.name].alias(f.name) for f in image.fields]
+        return F.when(F.col(col).isNotNull(), F.struct(*fields))
+
+    return decoded.withColumn("before", typed("before")).withColumn("after", typed("after"))
+
+
+def feed_change_log(decoded: DataFrame, topic: str, image: T.StructType,
+                    epoch_ms_fields: list[str]) -> DataFrame:
+    """One captured table's row changes from the decoded feed, as a change
+    frame ordered by ``_pos`` instead of ``seq``: ``_pos, op, before, after``.
+    Truncate and message events carry no rows and are left out."""
+    rows = decoded.where((F.col("topic") == topic) & F.col("op").isin("r", "c", "u", "d"))
+    rows = bind_images(rows, image, epoch_ms_fields)
+    return rows.select(position(rows).alias("_pos"), "op", "before", "after")

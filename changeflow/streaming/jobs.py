@@ -187,3 +187,17 @@ def stream_sync_user_contacts(spark: SparkSession, source_dir: str, state_dir: s
                                     checkpoint_dir, available_now=False)
     _drain_continuous(query)
     return contacts_rows(sync)
+
+
+def sync_active_areas_from_feed(spark: SparkSession, source_dir: str, state_dir: str | None = None,
+                                checkpoint_dir: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the active-areas table straight from the message feed's house and
+    site change envelopes (no landed change logs needed); returns the table.
+    Image fields the envelopes do not carry are NULL."""
+    from changeflow.streaming.syncs import active_areas_feed_sync, envelope_feed
+    state_dir, checkpoint_dir = _folders(spark, "active-areas-feed", state_dir, checkpoint_dir)
+    sync = active_areas_feed_sync(spark, state_dir)
+    feed = envelope_feed(spark, table_path(source_dir, "raw_feed"), max_files_per_trigger)
+    run_until_drained(start_sync(feed, sync, checkpoint_dir, available_now=True))
+    return active_areas_rows(sync)

@@ -222,3 +222,44 @@ def contacts_rows(sync: LeftJoinSync) -> DataFrame:
 def keyed_area_rows(sync: AreaTableSync, columns: list[str]) -> DataFrame:
     cur = sync.current()
     return cur.select(*[F.col(c) if c in AREA_KEY else F.col("_row")[c].alias(c) for c in columns])
+
+
+
+# -- the same sync driven by the message feed ---------------------------------
+
+HOUSE_TOPIC = "wms_src.dbo.house_info"
+SITE_TOPIC = "wms_src.dbo.site_mapping"
+HOUSE_EPOCH_FIELDS = ["CREATE_TIME", "UPDATE_TIME"]
+FEED_POSITION = T.StructType([
+    T.StructField("commit_lsn", T.StringType()), T.StructField("has_change_lsn", T.BooleanType()),
+    T.StructField("change_lsn", T.StringType()), T.StructField("ingest_time", T.TimestampType()),
+    T.StructField("kafka_partition", T.IntegerType()), T.StructField("kafka_offset", T.LongType())])
+
+
+def _feed_side(name: str, topic: str, row_type: T.StructType, key_field: str,
+               epoch_fields: list[str]) -> ChangeSide:
+    def select(batch: DataFrame) -> DataFrame:
+        from changeflow.sources.feed import decoded_messages, feed_change_log
+        changes = feed_change_log(decoded_messages(batch), topic, row_type, epoch_fields)
+        key = F.when(F.col("op") == "d", F.col("before")[key_field]).otherwise(F.col("after")[key_field])
+        return changes.select(key.alias("_key"), F.col("_pos").alias("_order"),
+                              (F.col("op") != "d").alias("_present"), F.col("after").alias("_row"))
+    key_type = {f.name: f.dataType for f in row_type.fields}[key_field]
+    return ChangeSide(name, select, row_type, key_type, FEED_POSITION)
+
+
+HOUSE_FEED_SIDE = _feed_side("house", HOUSE_TOPIC, HOUSE_ROW, "HOUSE_ID", HOUSE_EPOCH_FIELDS)
+SITE_FEED_SIDE = _feed_side("site", SITE_TOPIC, SITE_ROW, "SITE_CODE", [])
+
+
+def active_areas_feed_sync(spark: SparkSession, state_dir: str, snapshot_every: int = 20) -> LeftJoinSync:
+    """The active-areas sync fed by change envelopes of the house and site topics."""
+    return LeftJoinSync(spark, state_dir, HOUSE_FEED_SIDE, SITE_FEED_SIDE, "SITE_CODE",
+                        active_area_view, ACTIVE_AREA_ROW, snapshot_every)
+
+
+def envelope_feed(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landed feed as a stream of the two area topics' messages."""
+    from changeflow.sources.tables import RAW_FEED_SCHEMA
+    stream = stream_table(spark, feed_path, RAW_FEED_SCHEMA, max_files_per_trigger)
+    return stream.where(F.col("topic").isin(HOUSE_TOPIC, SITE_TOPIC))

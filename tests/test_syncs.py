@@ -116,3 +116,17 @@ def test_replayed_batch_leaves_target_unchanged(spark):
     assert before == after
     assert_same(active_areas_rows(sync), duck(source), areas.SYNC_ACTIVE_AREAS_SQL)
     assert batch.isStreaming
+
+
+def test_feed_driven_sync_over_many_batches(spark):
+    from changeflow.plans.feed_jobs import FEED_ACTIVE_AREAS_SQL
+    from changeflow.streaming.syncs import active_areas_feed_sync, envelope_feed
+
+    source = _scale("sf0.01")
+    work = tempfile.mkdtemp(prefix="feed-sync-")
+    landing = os.path.join(work, "feed")
+    _split(source, "raw_feed", landing, 4, seed=11)
+    sync = active_areas_feed_sync(spark, os.path.join(work, "state"), snapshot_every=2)
+    run_until_drained(start_sync(envelope_feed(spark, landing, 1), sync, os.path.join(work, "ckpt"),
+                                 available_now=True))
+    assert_same(active_areas_rows(sync), duck(source), FEED_ACTIVE_AREAS_SQL)
