@@ -5,6 +5,8 @@
     python -m changeflow areas --sources DIR --state DIR --checkpoint DIR [--continuous]
     python -m changeflow user-contacts --sources DIR --state DIR --checkpoint DIR [--continuous]
     python -m changeflow json-feed --sources DIR --output DIR --checkpoint DIR [--continuous]
+    python -m changeflow active-areas-from-feed --sources DIR --state DIR --checkpoint DIR [--continuous]
+    python -m changeflow user-contacts-from-feed --sources DIR --state DIR --checkpoint DIR [--continuous]
 
 Without ``--continuous`` the sync applies everything landed and stops; with
 it, a trigger fires every 5 seconds until interrupted, and a later start
@@ -35,7 +37,8 @@ def _session() -> SparkSession:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="changeflow")
     parser.add_argument("job", choices=["active-areas", "audited-areas", "areas", "user-contacts",
-                                        "json-feed"])
+                                        "json-feed", "active-areas-from-feed",
+                                        "user-contacts-from-feed"])
     parser.add_argument("--sources", required=True, help="folder of landed tables")
     parser.add_argument("--state", help="folder for the maintained state and target")
     parser.add_argument("--output", help="folder for JSON events")
@@ -61,6 +64,15 @@ def main(argv: list[str] | None = None) -> int:
         query, _ = run_user_contacts(spark, table_path(args.sources, "member_changes"),
                                      table_path(args.sources, "phone_ct"), args.state,
                                      args.checkpoint, available_now=drain)
+    elif args.job in ("active-areas-from-feed", "user-contacts-from-feed"):
+        from changeflow.streaming import syncs
+        areas_job = args.job == "active-areas-from-feed"
+        sync = (syncs.active_areas_feed_sync if areas_job else syncs.user_contacts_feed_sync)(
+            spark, args.state)
+        topics = ((syncs.HOUSE_TOPIC, syncs.SITE_TOPIC) if areas_job
+                  else (syncs.MEMBER_TOPIC, syncs.PHONE_TOPIC))
+        feed = syncs.envelope_feed(spark, table_path(args.sources, "raw_feed"), topics=topics)
+        query = syncs.start_sync(feed, sync, args.checkpoint, available_now=drain)
     else:
         from changeflow.streaming.feeds import start_json_feed
         query = start_json_feed(spark, table_path(args.sources, "raw_feed"), args.output,

@@ -353,3 +353,26 @@ SELECT id, site AS wh_code, wh AS wms_wh_code, sname AS wh_name, code AS wh_area
   utime AS update_time, uby AS updated_by
 FROM h LEFT JOIN s ON h.site = s.k WHERE status = '1'
 """
+
+
+# The member-contacts table recomputed from the feed's member and phone envelopes.
+FEED_USER_CONTACTS_SQL = "WITH " + DECODED_CTE + """,
+ms AS (SELECT *, CASE WHEN op = 'd' THEN before_j ELSE after_j END AS img FROM dec
+  WHERE topic = 'wms_src.dbo.member' AND op IN ('r', 'c', 'u', 'd')),
+mk AS (SELECT *, CASE WHEN json_type(img, '$.ID') IN ('BIGINT', 'UBIGINT')
+  THEN CAST(json_extract(img, '$.ID') AS BIGINT) END AS k FROM ms),
+ml AS (SELECT * FROM mk WHERE k IS NOT NULL QUALIFY row_number() OVER (PARTITION BY k
+  ORDER BY commit_lsn DESC NULLS LAST, change_lsn DESC NULLS LAST, ingest_time DESC, kafka_partition DESC,
+  kafka_offset DESC) = 1),
+mem AS (SELECT k AS id, json_extract_string(after_j, '$.USER_NAME') AS user_name,
+  json_extract_string(after_j, '$.SEX') AS sex FROM ml WHERE op <> 'd'),
+ps AS (SELECT *, CASE WHEN op = 'd' THEN before_j ELSE after_j END AS img FROM dec
+  WHERE topic = 'wms_src.dbo.member_phone' AND op IN ('r', 'c', 'u', 'd')),
+pk AS (SELECT *, CASE WHEN json_type(img, '$.ID') IN ('BIGINT', 'UBIGINT')
+  THEN CAST(json_extract(img, '$.ID') AS BIGINT) END AS k FROM ps),
+pl AS (SELECT * FROM pk WHERE k IS NOT NULL QUALIFY row_number() OVER (PARTITION BY k
+  ORDER BY commit_lsn DESC NULLS LAST, change_lsn DESC NULLS LAST, ingest_time DESC, kafka_partition DESC,
+  kafka_offset DESC) = 1),
+ph AS (SELECT k, json_extract_string(after_j, '$.PHONE') AS phone FROM pl WHERE op <> 'd')
+SELECT mem.id, mem.user_name, mem.sex, ph.phone FROM mem LEFT JOIN ph ON mem.id = ph.k
+"""

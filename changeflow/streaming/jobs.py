@@ -201,3 +201,19 @@ def sync_active_areas_from_feed(spark: SparkSession, source_dir: str, state_dir:
     feed = envelope_feed(spark, table_path(source_dir, "raw_feed"), max_files_per_trigger)
     run_until_drained(start_sync(feed, sync, checkpoint_dir, available_now=True))
     return active_areas_rows(sync)
+
+
+def sync_user_contacts_from_feed(spark: SparkSession, source_dir: str, state_dir: str | None = None,
+                                 checkpoint_dir: str | None = None,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the member-contacts table straight from the message feed's member
+    and member-phone change envelopes; returns the table."""
+    from changeflow.streaming.syncs import (
+        MEMBER_TOPIC, PHONE_TOPIC, envelope_feed, user_contacts_feed_sync,
+    )
+    state_dir, checkpoint_dir = _folders(spark, "user-contacts-feed", state_dir, checkpoint_dir)
+    sync = user_contacts_feed_sync(spark, state_dir)
+    feed = envelope_feed(spark, table_path(source_dir, "raw_feed"), max_files_per_trigger,
+                         (MEMBER_TOPIC, PHONE_TOPIC))
+    run_until_drained(start_sync(feed, sync, checkpoint_dir, available_now=True))
+    return contacts_rows(sync)

@@ -258,8 +258,27 @@ def active_areas_feed_sync(spark: SparkSession, state_dir: str, snapshot_every:
                         active_area_view, ACTIVE_AREA_ROW, snapshot_every)
 
 
-def envelope_feed(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed feed as a stream of the two area topics' messages."""
+MEMBER_TOPIC = "wms_src.dbo.member"
+PHONE_TOPIC = "wms_src.dbo.member_phone"
+PHONE_ROW = T.StructType([T.StructField("ID", T.LongType()), T.StructField("PHONE", T.StringType())])
+MEMBER_FEED_SIDE = _feed_side("member", MEMBER_TOPIC, MEMBER_ROW, "ID", [])
+PHONE_FEED_SIDE = _feed_side("phone", PHONE_TOPIC, PHONE_ROW, "ID", [])
+
+
+def feed_contact_view(member: Column, phone: Column):
+    return F.lit(True), F.struct(member["USER_NAME"].alias("user_name"),
+                                 member["SEX"].alias("sex"), phone["PHONE"].alias("phone"))
+
+
+def user_contacts_feed_sync(spark: SparkSession, state_dir: str, snapshot_every: int = 20) -> LeftJoinSync:
+    """The member-contacts sync fed by change envelopes of the member and phone topics."""
+    return LeftJoinSync(spark, state_dir, MEMBER_FEED_SIDE, PHONE_FEED_SIDE, "ID",
+                        feed_contact_view, CONTACT_ROW, snapshot_every)
+
+
+def envelope_feed(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None = None,
+                  topics: tuple[str, ...] = (HOUSE_TOPIC, SITE_TOPIC)) -> DataFrame:
+    """The landed feed as a stream of the given topics' messages (the area topics by default)."""
     from changeflow.sources.tables import RAW_FEED_SCHEMA
     stream = stream_table(spark, feed_path, RAW_FEED_SCHEMA, max_files_per_trigger)
-    return stream.where(F.col("topic").isin(HOUSE_TOPIC, SITE_TOPIC))
+    return stream.where(F.col("topic").isin(*topics))
