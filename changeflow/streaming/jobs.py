@@ -217,3 +217,49 @@ def sync_user_contacts_from_feed(spark: SparkSession, source_dir: str, state_dir
                          (MEMBER_TOPIC, PHONE_TOPIC))
     run_until_drained(start_sync(feed, sync, checkpoint_dir, available_now=True))
     return contacts_rows(sync)
+
+
+def replay_daily_area_batches(spark: SparkSession, source_dir: str, first_day: str = "2026-03-02",
+                              days: int = 30, state_dir: str | None = None) -> DataFrame:
+    """Replay the area change logs in daily batches through the incremental
+    join: everything before ``first_day`` as batch 0, then one batch per UTC
+    day, each applied to the target before the next.  Returns every day's net
+    changes to the active-areas view: ``day, id, change, wms_wh_code``.
+
+    This is the batch-by-batch form of
+    :func:`changeflow.plans.areas.daily_area_change_batches`, which computes the
+    same changes in one plan.
+    """
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from changeflow.functions.columns import instant
+    from changeflow.sources.tables import read_table
+
+    state_dir = state_dir or work_folder(spark, "daily-replay")
+    start = dt.date.fromisoformat(first_day)
+    cuts = [instant(f"{start + dt.timedelta(days=i)} 00:00:00") for i in range(days + 1)]
+    house = read_table(spark, source_dir, "house_changes").select(
+        F.lit("house").alias("_src"), "seq", "op", F.col("before").alias("hb"), F.col("after").alias("ha"),
+        "commit_time")
+    site = read_table(spark, source_dir, "site_changes").select(
+        F.lit("site").alias("_src"), "seq", "op", F.col("before").alias("sb"), F.col("after").alias("sa"),
+        "commit_time")
+    tagged = house.unionByName(site, allowMissingColumns=True)
+    sync = active_areas_sync(spark, state_dir).initialize()
+    sync.process_batch(tagged.where(F.col("commit_time") < cuts[0]).drop("commit_time"), 0)
+    for i in range(days):
+        window = (F.col("commit_time") >= cuts[i]) & (F.col("commit_time") < cuts[i + 1])
+        sync.process_batch(tagged.where(window).drop("commit_time"), i + 1)
+    from pyspark.sql import Window
+    versions = sync.target.versions().where(F.col("batch_id") <= days)
+    # A key's target versions are at most one per batch, so this window is small per key.
+    before = F.lag("_deleted").over(Window.partitionBy("_key").orderBy("batch_id"))
+    changes = versions.withColumn("_existed", F.coalesce(~before, F.lit(False))).where(F.col("batch_id") >= 1)
+    change = (F.when(F.col("_deleted"), F.lit("delete"))
+              .when(F.col("_existed"), F.lit("update")).otherwise(F.lit("insert")))
+    return changes.select(
+        F.date_add(F.lit(start), (F.col("batch_id") - 1).cast("int")).alias("day"),
+        F.col("_key").alias("id"), change.alias("change"),
+        F.when(~F.col("_deleted"), F.col("_row.wms_wh_code")).alias("wms_wh_code"))

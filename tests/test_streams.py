@@ -36,22 +36,12 @@ def _tagged(spark, source):
 
 
 def test_daily_replay_matches_daily_view_changes(spark):
+    from changeflow.streaming.jobs import replay_daily_area_batches
+
     source = _scale("sf0.001")
     days = 6
-    start = dt.date(2026, 3, 2)
-    cuts = [instant(f"{start + dt.timedelta(days=i)} 00:00:00") for i in range(days + 1)]
-    tagged = _tagged(spark, source)
-    sync = active_areas_sync(spark, tempfile.mkdtemp(prefix="daily-")).initialize()
-    sync.process_batch(tagged.where(F.col("commit_time") < cuts[0]).drop("commit_time"), 0)
-    replayed = []
-    for i in range(days):
-        window = (F.col("commit_time") >= cuts[i]) & (F.col("commit_time") < cuts[i + 1])
-        sync.process_batch(tagged.where(window).drop("commit_time"), i + 1)
-        for r in sync.changes_of_batch(i + 1).collect():
-            replayed.append((start + dt.timedelta(days=i), r["_key"],
-                             None if r["_deleted"] else r["_row"]["wms_wh_code"]))
-    analytic = areas.daily_area_change_batches(spark, source, days=days).collect()
-    want = [(r["day"], r["id"], r["wms_wh_code"]) for r in analytic]
+    replayed = [tuple(r) for r in replay_daily_area_batches(spark, source, days=days).collect()]
+    want = [tuple(r) for r in areas.daily_area_change_batches(spark, source, days=days).collect()]
     assert sorted(replayed, key=repr) == sorted(want, key=repr)
 
 
