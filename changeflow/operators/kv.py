@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.templates import as_text, check_template, null_reference, render
-from changeflow.operators.sequences import hour_bucket, with_sessions
+from changeflow.operators.sequences import hour_bucket, with_neighbour
 
 UPSERT_KINDS = ["+I", "+U"]
 
@@ -131,20 +131,25 @@ def kv_expiring_set(writes: DataFrame, key_template: str, value_col: str, expire
 
     A key's writes in ``seq`` order form lives; a write starts a new life when
     it comes at or after the previous write's time plus the expiry.  A key
-    alive at ``as_of`` holds the members written during its last life.
+    alive at ``as_of`` holds the members written during its last life, that
+    is, at or after its last life-starting write.  The previous write of each
+    write comes from a bucketed scan, so a key with a large share of writes
+    is spread over many tasks.
     """
     check_template(key_template, writes.columns)
     rows = (_guard_nulls(writes.where(F.col(time_col) <= as_of), [key_template], [value_col], on_null)
             .select("seq", render(key_template).alias("key"),
-                    as_text(F.col(value_col)).alias("member"), F.col(time_col).alias("_time")))
+                    as_text(F.col(value_col)).alias("member"), F.unix_micros(F.col(time_col)).alias("_t"),
+                    hour_bucket(F.col(time_col)).alias("_hour")))
     expiry = _expiry_micros(expire_seconds)
-    rows = with_sessions(rows, ["key"], ["seq"], F.unix_micros("_time"), hour_bucket(F.col("_time")),
-                         lambda gap: gap >= expiry, name="_life")
-    lives = rows.groupBy("key").agg(F.max(F.struct("seq", "_life", F.unix_micros("_time").alias("_t")))
-                                    .alias("_last"))
-    alive = lives.where(F.unix_micros(as_of) < F.col("_last._t") + expiry).select(
-        "key", F.col("_last._life").alias("_life"))
-    return rows.join(alive, ["key", "_life"]).select("key", "member").distinct()
+    rows = with_neighbour(rows, ["key"], ["seq"], F.col("_hour"), ["_t"], "previous", prefix="_p")
+    rows = rows.withColumn("_starts", F.col("_pseq").isNull() | (F.col("_t") >= F.col("_p_t") + expiry))
+    lives = (rows.groupBy("key")
+             .agg(F.max(F.when(F.col("_starts"), F.col("seq"))).alias("_life_start"),
+                  F.max("_t").alias("_last_t")))
+    alive = lives.where(F.unix_micros(as_of) < F.col("_last_t") + expiry).select("key", "_life_start")
+    return (rows.join(alive, "key").where(F.col("seq") >= F.col("_life_start"))
+            .select("key", "member").distinct())
 
 
 def kv_mirror(changelog: DataFrame, row_key: list[str], key_template: str, value_col: str) -> DataFrame:
