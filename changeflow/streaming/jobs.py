@@ -220,7 +220,8 @@ def sync_user_contacts_from_feed(spark: SparkSession, source_dir: str, state_dir
 
 
 def replay_daily_area_batches(spark: SparkSession, source_dir: str, first_day: str = "2026-03-02",
-                              days: int = 30, state_dir: str | None = None) -> DataFrame:
+                              days: int = 30, state_dir: str | None = None,
+                              snapshot_every: int = 20) -> DataFrame:
     """Replay the area change logs in daily batches through the incremental
     join: everything before ``first_day`` as batch 0, then one batch per UTC
     day, each applied to the target before the next.  Returns every day's net
@@ -247,13 +248,13 @@ def replay_daily_area_batches(spark: SparkSession, source_dir: str, first_day: s
         F.lit("site").alias("_src"), "seq", "op", F.col("before").alias("sb"), F.col("after").alias("sa"),
         "commit_time")
     tagged = house.unionByName(site, allowMissingColumns=True)
-    sync = active_areas_sync(spark, state_dir).initialize()
+    sync = active_areas_sync(spark, state_dir, snapshot_every).initialize()
     sync.process_batch(tagged.where(F.col("commit_time") < cuts[0]).drop("commit_time"), 0)
     for i in range(days):
         window = (F.col("commit_time") >= cuts[i]) & (F.col("commit_time") < cuts[i + 1])
         sync.process_batch(tagged.where(window).drop("commit_time"), i + 1)
     from pyspark.sql import Window
-    versions = sync.target.versions().where(F.col("batch_id") <= days)
+    versions = sync.target.all_batches().where(F.col("batch_id") <= days)
     # A key's target versions are at most one per batch, so this window is small per key.
     before = F.lag("_deleted").over(Window.partitionBy("_key").orderBy("batch_id"))
     changes = versions.withColumn("_existed", F.coalesce(~before, F.lit(False))).where(F.col("batch_id") >= 1)

@@ -40,7 +40,8 @@ def test_daily_replay_matches_daily_view_changes(spark):
 
     source = _scale("sf0.001")
     days = 6
-    replayed = [tuple(r) for r in replay_daily_area_batches(spark, source, days=days).collect()]
+    replayed = [tuple(r) for r in replay_daily_area_batches(spark, source, days=days,
+                                                             snapshot_every=3).collect()]
     want = [tuple(r) for r in areas.daily_area_change_batches(spark, source, days=days).collect()]
     assert sorted(replayed, key=repr) == sorted(want, key=repr)
 
