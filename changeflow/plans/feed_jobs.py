@@ -376,3 +376,14 @@ pl AS (SELECT * FROM pk WHERE k IS NOT NULL QUALIFY row_number() OVER (PARTITION
 ph AS (SELECT k, json_extract_string(after_j, '$.PHONE') AS phone FROM pl WHERE op <> 'd')
 SELECT mem.id, mem.user_name, mem.sex, ph.phone FROM mem LEFT JOIN ph ON mem.id = ph.k
 """
+
+
+# One row per top-level image field of each decodable message (a row with NULL
+# field and value when the image is absent or empty).
+TRANSFORM_FEED_FIELDS_SQL = "WITH " + DECODED_CTE + """,
+x AS (SELECT topic, kafka_partition, kafka_offset, table_name, type, data,
+  CASE WHEN data IS NULL OR len(json_keys(data)) = 0 THEN [NULL] ELSE json_keys(data) END AS ks FROM dec)
+SELECT topic, kafka_partition, kafka_offset, table_name, type, k AS field,
+  CASE WHEN k IS NOT NULL THEN json_extract_string(data, '$."' || k || '"') END AS value
+FROM x, unnest(ks) AS t(k)
+"""

@@ -113,3 +113,6 @@ k AS (SELECT 'i:' || item AS key, CAST(n AS VARCHAR) AS value, seq FROM l WHERE
 SELECT key, arg_max(value, seq) AS value FROM k GROUP BY key"""
 KV_RENDER_KEYS_SQL = f"""WITH {_WRITES}
 SELECT seq, shop || ':' || item AS key FROM w"""
+KV_SINK_DISPATCH_SQL = f"""WITH {_WRITES}
+SELECT 's:' || shop AS key, 'hset' AS command, item || '_n' AS field, CAST(arg_max(n, seq) AS VARCHAR) AS value,
+  max(seq) AS seq, 86400 AS expire_seconds FROM w GROUP BY shop, item"""

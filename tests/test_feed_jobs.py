@@ -19,6 +19,7 @@ CASES = {
     "feed_current_rows": (fj.feed_current_rows, fj.FEED_CURRENT_ROWS_SQL, ("data",)),
     "stream_changes_as_json": (fj.stream_changes_as_json_batch, fj.STREAM_CHANGES_AS_JSON_SQL,
                                ("value",)),
+    "transform_feed_fields": (fj.transform_feed_fields, fj.TRANSFORM_FEED_FIELDS_SQL),
 }
 
 
