@@ -116,6 +116,7 @@ def test_merge_statements_per_dialect():
     sqlserver = JdbcTarget("jdbc:sqlserver://example.invalid", "areas", ["id"], ACTIVE_AREA_TARGET,
                            "sqlserver")
     (merge,) = sqlserver.apply_statements()
-    assert merge.startswith('MERGE INTO areas AS t USING areas_STAGE AS s ON t."id" = s."id"')
+    assert merge.startswith('MERGE INTO areas AS t USING (SELECT DISTINCT * FROM areas_STAGE) AS s '
+                            'ON t."id" = s."id"')
     assert "WHEN MATCHED AND s.\"_deleted\" = 1 THEN DELETE" in merge
     assert "DATETIME2" in sqlserver.create_table_ddl()
