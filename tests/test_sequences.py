@@ -10,6 +10,7 @@ from changeflow.operators.sequences import with_neighbour, with_running_count, w
 
 
 def _rows(seed=3, n=3000):
+    # Random rows made up for the test; key 0 holds most of them.
     rng = random.Random(seed)
     rows, t = [], 0
     for i in range(n):

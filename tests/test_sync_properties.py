@@ -16,7 +16,8 @@ SITES = ["A", "B", "a", "B ", None]
 
 @st.composite
 def histories(draw):
-    """Legal change histories over a few houses and sites, with their batch split."""
+    """Legal change histories over a few houses and sites, with their batch split
+    (generated, made up for the test)."""
     houses, sites, log, seq = {}, {}, [], 0
     for _ in range(draw(st.integers(4, 22))):
         seq += 1
