@@ -120,3 +120,10 @@ def test_merge_statements_per_dialect():
                             'ON t."id" = s."id"')
     assert "WHEN MATCHED AND s.\"_deleted\" = 1 THEN DELETE" in merge
     assert "DATETIME2" in sqlserver.create_table_ddl()
+
+
+def test_merge_staging_of_a_fresh_sync(spark):
+    from changeflow.sinks.relational import SQLSERVER_MERGE_STAGING_SQL, sqlserver_merge_sink
+
+    source = _scale("sf0.001")
+    assert_same(sqlserver_merge_sink(spark, source), duck(source), SQLSERVER_MERGE_STAGING_SQL)
