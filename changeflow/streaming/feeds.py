@@ -117,13 +117,19 @@ def change_rate_store(spark: SparkSession, state_dir: str) -> VersionedTable:
     return VersionedTable(spark, state_dir, ["window_start", "op"], RATE_SCHEMA)
 
 
-def hourly_change_counts(changes: DataFrame) -> DataFrame:
+def hourly_change_counts(changes: DataFrame, late_delay: str | None = None) -> DataFrame:
     """Changes per UTC hour of commit time and operation; copies count once.
 
     The hour windows are aligned to the epoch, hence to UTC hours.  Without a
-    watermark no change is ever dropped as late, and every window stays open.
+    watermark (the default) no change is ever dropped as late, and every
+    window and copy id stays in state.  ``late_delay`` bounds that state:
+    copies and late changes are then only recognised within that delay.
     """
-    distinct = changes.dropDuplicates(["seq"])
+    if late_delay:
+        distinct = (changes.withWatermark("commit_time", late_delay)
+                    .dropDuplicatesWithinWatermark(["seq"]))
+    else:
+        distinct = changes.dropDuplicates(["seq"])
     return (distinct.groupBy(F.window("commit_time", "1 hour").alias("w"), "op")
             .agg(F.count(F.lit(1)).alias("changes"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -131,12 +137,12 @@ def hourly_change_counts(changes: DataFrame) -> DataFrame:
 
 
 def start_change_rate(spark: SparkSession, house_path: str, state_dir: str, checkpoint_dir: str,
-                      available_now: bool = False,
-                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+                      available_now: bool = False, max_files_per_trigger: int | None = None,
+                      late_delay: str | None = None) -> StreamingQuery:
     """Keep per-hour change counts up to date as house changes land."""
     store = change_rate_store(spark, state_dir).initialize()
     counts = hourly_change_counts(stream_table(spark, house_path, HOUSE_LOG_SCHEMA,
-                                               max_files_per_trigger))
+                                               max_files_per_trigger), late_delay)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         store.write(batch.select("window_start", "op", F.lit(int(batch_id)).cast("long").alias("_order"),

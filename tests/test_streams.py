@@ -127,3 +127,17 @@ def test_merge_staging_of_a_fresh_sync(spark):
 
     source = _scale("sf0.001")
     assert_same(sqlserver_merge_sink(spark, source), duck(source), SQLSERVER_MERGE_STAGING_SQL)
+
+
+def test_change_rate_with_a_bounded_delay(spark):
+    from changeflow.streaming.feeds import (
+        WINDOWED_CHANGE_RATE_SQL, read_change_rate, start_change_rate,
+    )
+
+    source = _scale("sf0.01")
+    work = tempfile.mkdtemp(prefix="rate-")
+    query = start_change_rate(spark, table_path(source, "house_changes"), os.path.join(work, "counts"),
+                              os.path.join(work, "ckpt"), available_now=True, late_delay="400 days")
+    run_until_drained(query)
+    assert_same(read_change_rate(spark, os.path.join(work, "counts")), duck(source),
+                WINDOWED_CHANGE_RATE_SQL)
