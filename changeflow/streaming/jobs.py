@@ -145,13 +145,13 @@ def resume_json_feed_after_stop(spark: SparkSession, source_dir: str,
 
 
 def windowed_change_rate(spark: SparkSession, source_dir: str, state_dir: str | None = None,
-                         checkpoint_dir: str | None = None) -> DataFrame:
+                         checkpoint_dir: str | None = None, late_delay: str | None = None) -> DataFrame:
     """House changes per UTC hour of commit and operation, kept by a streaming
     aggregate; returns the counts after the landed log is applied."""
     from changeflow.streaming.feeds import read_change_rate, start_change_rate
     state_dir, checkpoint_dir = _folders(spark, "change-rate", state_dir, checkpoint_dir)
     query = start_change_rate(spark, table_path(source_dir, "house_changes"), f"{state_dir}/counts",
-                              checkpoint_dir, available_now=True)
+                              checkpoint_dir, available_now=True, late_delay=late_delay)
     run_until_drained(query)
     return read_change_rate(spark, f"{state_dir}/counts")
 
