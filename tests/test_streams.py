@@ -141,3 +141,15 @@ def test_change_rate_with_a_bounded_delay(spark):
     run_until_drained(query)
     assert_same(read_change_rate(spark, os.path.join(work, "counts")), duck(source),
                 WINDOWED_CHANGE_RATE_SQL)
+
+
+def test_initial_load_writes_target_and_positions(spark):
+    source = _scale("sf0.001")
+    target = os.path.join(tempfile.mkdtemp(prefix="initial-"), "areas")
+    areas.initial_load_active_areas(spark, source, target=target)
+    assert_same(spark.read.parquet(target), duck(source), areas.INITIAL_LOAD_ACTIVE_AREAS_SQL)
+    positions = areas.snapshot_positions(spark, source)
+    con = duck(source)
+    for table in ("house_changes", "site_changes"):
+        want = con.sql(f"SELECT max(seq) FROM {table} WHERE op = 'r'").fetchall()[0][0]
+        assert positions[table] == want
