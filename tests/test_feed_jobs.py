@@ -29,3 +29,23 @@ def test_feed_job_matches_sql(spark, scale, name):
     source = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     job, sql, *rest = CASES[name]
     assert_same(job(spark, source), duck(source), sql, json_cols=rest[0] if rest else ())
+
+
+def test_outputs_are_written_where_asked(spark, tmp_path):
+    from changeflow.plans import houses
+
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    routed = str(tmp_path / "routed")
+    kept = fj.cdc_select_tables(spark, source, output=routed)
+    folders = sorted(d for d in os.listdir(routed) if d.startswith("table_name="))
+    assert folders == ["table_name=house_info", "table_name=member_phone"]
+    assert spark.read.parquet(routed).count() == kept.count()
+    mirrors = str(tmp_path / "mirrors")
+    rows = fj.feed_current_rows(spark, source, output=mirrors)
+    assert spark.read.parquet(mirrors).count() == rows.count()
+    rejects = str(tmp_path / "rejects")
+    bad = fj.quarantine_bad_envelopes(spark, source, rejects=rejects)
+    assert spark.read.parquet(rejects).count() == bad.count()
+    deduped = str(tmp_path / "deduped")
+    counts = houses.drop_replayed_changes(spark, source, output=deduped)
+    assert spark.read.parquet(deduped).count() == counts.count()
