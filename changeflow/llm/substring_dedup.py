@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm.staging import staged, text_steps
-from changeflow.llm.words import Words, mix, run_fingerprints, words_of
+from changeflow.llm.words import Words, least_in_windows, mix, run_fingerprints, words_of
 
 MIN_WORDS = 50
 #: Most suffixes that one subtree may hold in a task.
@@ -50,17 +50,6 @@ def _signed(values: np.ndarray) -> np.ndarray:
     return values.astype(np.uint64).view(np.int64)
 
 
-def first_least(values: np.ndarray, width: int) -> np.ndarray:
-    """Index of the first least value in each window of ``width`` values."""
-    best, reach = np.arange(len(values)), 1
-    while reach < width:
-        step = min(reach, width - reach)
-        left, right = best[:-step], best[step:]
-        best = np.where(values[right] < values[left], right, left)
-        reach += step
-    return best
-
-
 def _runs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     """Runs of neighbouring windows with the same anchor, of every document."""
     gram = max(1, 2 * min_words // 5)
@@ -72,7 +61,7 @@ def _runs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.Reco
         marks, row = words.fingerprints(), words.row()
         places = np.arange(len(marks) - gram + 1)
         grams = run_fingerprints(marks, places, places + gram)
-        at = first_least(grams, min_words - gram + 1)
+        at = least_in_windows(grams, min_words - gram + 1)
         whole = np.flatnonzero(row[:n_windows] == row[min_words - 1:])
         if not len(whole):
             continue

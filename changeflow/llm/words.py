@@ -48,6 +48,18 @@ def run_fingerprints(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -
     return mix((sums[ends] - sums[starts]) * _inverse_powers[starts])
 
 
+def least_in_windows(values: np.ndarray, width: int, rightmost: bool = False) -> np.ndarray:
+    """Index of the least value in each window of ``width`` values, the first of equals or the last."""
+    best, reach = np.arange(len(values)), 1
+    while reach < width:
+        step = min(reach, width - reach)
+        left, right = best[:-step], best[step:]
+        take = values[right] <= values[left] if rightmost else values[right] < values[left]
+        best = np.where(take, right, left)
+        reach += step
+    return best
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts in one array, and where each text begins (one more at the end)."""
     _, places, data = texts.buffers()
