@@ -32,7 +32,7 @@ SEGMENT_BYTES = 8 << 20
 #: Segments up to which their places are broadcast (16 bytes each); beyond that they are joined by a shuffle.
 BROADCAST_SEGMENTS = 500_000
 #: Pieces of text whose ids a task remembers.
-MEMORY = 1_000_000
+MEMORY = 800_000
 
 _SEQUENCE = "struct<first: long, count: long, low_bits: int, low: binary, high: binary, samples: binary>"
 SEGMENTS = f"range int, segment int, n_ids long, id_bytes int, ids binary, ends {_SEQUENCE}, docs {_SEQUENCE}"
@@ -51,10 +51,7 @@ class PieceEncoder:
     encode alone as they do in the text.
     """
 
-    #: Before a blank or line end after a visible character.
     cut = re.compile(r"(?<=\S)(?=[ \n])")
-    #: Where cutting before every blank and line end would be wrong.
-    irregular = re.compile(r"\s[ \n]|\0|^[ \n]")
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
@@ -70,26 +67,37 @@ class PieceEncoder:
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, self.kind) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces: those that begin with a blank and end visibly in one go, the others alone."""
-        if len(self.known) > MEMORY:
-            self.known.clear()
-        pieces = [x for x in dict.fromkeys(pieces) if x not in self.known]
-        joined = [x for x in pieces if x[:1] in (" ", "\n") and not x[-1].isspace()]
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode pieces: those that begin with a blank and end visibly in one go, the others alone."""
+        marked = [x for x in pieces if x[-1:] in (",", ".") and x[-2:-1].isalpha()]  # a word's ids, then the mark's
+        plain = pieces.difference(marked).union([x[:-1] for x in marked], ",.").difference(self.known)
+        joined = [x for x in plain if x[:1] in (" ", "\n") and not x[-1].isspace()]
         if joined:
             ids = self._ids(["".join(joined)])[0]
             ends = np.cumsum([len(x.encode()) for x in joined])
-            stops = (np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1).tolist()
-            for piece, start, stop in zip(joined, [0, *stops], stops):
-                self.known[piece] = ids[start:stop].tobytes()
-        alone = [x for x in pieces if x not in self.known]
+            stops = ((np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1) * self.kind.itemsize).tolist()
+            self.known.update(zip(joined, map(ids.tobytes().__getitem__, map(slice, [0, *stops], stops))))
+        alone = list(plain.difference(joined))
         self.known.update(zip(alone, (x.tobytes() for x in self._ids(alone))))
+        self.known.update([(x, self.known[x[:-1]] + self.known[x[-1]]) for x in marked])
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        parted = [self.cut.split(x) if self.irregular.search(x)
-                  else x.replace(" ", "\0 ").replace("\n", "\0\n").split("\0") for x in texts]
-        self._learn([piece for pieces in parted for piece in pieces])
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in parted]
+        """The ids of each text, as an array of ``kind``."""
+        # Cutting before every blank is fast, and right unless a piece then is empty or ends in white space.
+        parted = [x.replace(" ", "\0 ").replace("\n", "\0\n").split("\0") if "\0" not in x else [""] for x in texts]
+        if len(self.known) > MEMORY:
+            self.known.clear()
+        new = set().union(*parted).difference(self.known)
+        odd = {x for x in new if not x or x[-1].isspace()}
+        if odd:
+            parted = [pieces if odd.isdisjoint(pieces) else self.cut.split(x) for x, pieces in zip(texts, parted)]
+            new = set().union(*parted).difference(self.known)
+        self._learn(new)
+        ids = [b"".join(map(self.known.__getitem__, pieces)) for pieces in parted]
+        for piece in new:
+            if not piece or piece[-1].isspace():  # must stay new, to show up above
+                del self.known[piece]
+        return ids
 
 
 @lru_cache(maxsize=1)
