@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.templates import as_text, check_template, null_reference, render
-from changeflow.operators.sequences import hour_bucket, with_neighbour
+from changeflow.operators.sequences import range_bucket, with_neighbour
 
 UPSERT_KINDS = ["+I", "+U"]
 
@@ -139,15 +139,14 @@ def kv_expiring_set(writes: DataFrame, key_template: str, value_col: str, expire
     check_template(key_template, writes.columns)
     rows = (_guard_nulls(writes.where(F.col(time_col) <= as_of), [key_template], [value_col], on_null)
             .select("seq", render(key_template).alias("key"),
-                    as_text(F.col(value_col)).alias("member"), F.unix_micros(F.col(time_col)).alias("_t"),
-                    hour_bucket(F.col(time_col)).alias("_hour")))
+                    as_text(F.col(value_col)).alias("member"), F.unix_micros(F.col(time_col)).alias("_t")))
     expiry = _expiry_micros(expire_seconds)
-    rows = with_neighbour(rows, ["key"], ["seq"], F.col("_hour"), ["_t"], "previous", prefix="_p")
+    rows = with_neighbour(rows, ["key"], ["seq"], range_bucket(writes, F.col("seq")), ["_t"], "previous", prefix="_p")
     rows = rows.withColumn("_starts", F.col("_pseq").isNull() | (F.col("_t") >= F.col("_p_t") + expiry))
     lives = (rows.groupBy("key")
              .agg(F.max(F.when(F.col("_starts"), F.col("seq"))).alias("_life_start"),
-                  F.max("_t").alias("_last_t")))
-    alive = lives.where(F.unix_micros(as_of) < F.col("_last_t") + expiry).select("key", "_life_start")
+                  F.max(F.struct("seq", "_t")).alias("_last")))
+    alive = lives.where(F.unix_micros(as_of) < F.col("_last._t") + expiry).select("key", "_life_start")
     return (rows.join(alive, "key").where(F.col("seq") >= F.col("_life_start"))
             .select("key", "member").distinct())
 

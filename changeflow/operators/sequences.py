@@ -1,13 +1,14 @@
 """Ordered scans within a key that stay balanced when one key is huge.
 
-Previous/next row, running counts and gap-based sessions per key are window
-functions, and a window puts all rows of a key in one task.  Here each
-key's timeline is cut into buckets by a caller-supplied bucket expression
-that never decreases along the order (an hour of commit time, a prefix of a
-log position).  Windows run per (key, bucket), which spreads a hot key over
-many tasks; the only per-key window runs over one summary row per bucket,
-which is bounded by the number of buckets, not by the data.  Bucket
-boundaries are then stitched with an equi-join on (key, bucket).
+Previous/next row, running sums and gap-based sessions per key are window
+functions, and a window puts all rows of a key in one task.  Here the order
+column is cut into a fixed number of ranges that hold about equally many rows,
+and windows run per (key, range), which spreads a hot key over as many tasks.
+The only per-key window runs over one summary row per range.  Range boundaries
+are then stitched with an equi-join on (key, range).
+
+Ranges follow the order column itself, never a clock beside it, so the result
+is right also where commit times step back along the log.
 """
 
 from __future__ import annotations
@@ -60,19 +61,44 @@ def with_neighbour(df: DataFrame, keys: list[str], order: list[str], bucket: Col
     return out.drop("_edge_row", "_nb", "_s_bucket", BUCKET, *[f"_s_{k}" for k in keys])
 
 
+def _with_total(df: DataFrame, keys: list[str], order: list[str], bucket: Column, value: Column, name: str,
+                total, join, frame: tuple[int, int], beyond: tuple[int, int]) -> DataFrame:
+    """Add ``total`` of ``value`` over the ``frame`` of rows around each row within its key.
+
+    ``beyond`` is the frame of whole buckets that complete it, and ``join``
+    puts the two parts together.
+    """
+    b = df.withColumn(BUCKET, bucket).withColumn("_value", value)
+    w = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(*frame)
+    local = b.withColumn("_near", total("_value").over(w))
+    wk = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(*beyond)
+    rest = (b.groupBy(*keys, BUCKET).agg(total("_value").alias("_part"))
+            .select(*[F.col(k).alias(f"_s_{k}") for k in keys], F.col(BUCKET).alias("_s_bucket"),
+                    total("_part").over(wk).alias("_far")))
+    joined = local.join(rest, _key_match(local, rest, keys) & (local[BUCKET] == rest["_s_bucket"]))
+    return (joined.withColumn(name, join(F.col("_near"), F.col("_far")))
+            .drop("_value", "_near", "_far", "_s_bucket", BUCKET, *[f"_s_{k}" for k in keys]))
+
+
+def with_running_sum(df: DataFrame, keys: list[str], order: list[str], bucket: Column, value: Column,
+                     name: str) -> DataFrame:
+    """Add the sum of ``value`` over the rows of its key up to each row in ``order``."""
+    return _with_total(df, keys, order, bucket, value, name, F.sum,
+                       lambda near, far: (near + F.coalesce(far, F.lit(0))).cast("long"),
+                       (Window.unboundedPreceding, 0), (Window.unboundedPreceding, -1))
+
+
 def with_running_count(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
                        name: str = "_n") -> DataFrame:
     """Add the 1-based position of each row within its key in ``order``."""
-    b = df.withColumn(BUCKET, bucket)
-    w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
-    local = b.withColumn("_local_n", F.row_number().over(w))
-    counts = b.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_c"))
-    wk = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*[F.col(k).alias(f"_s_{k}") for k in keys], F.col(BUCKET).alias("_s_bucket"),
-                            F.coalesce(F.sum("_c").over(wk), F.lit(0)).alias("_offset"))
-    joined = local.join(offsets, _key_match(local, offsets, keys) & (local[BUCKET] == offsets["_s_bucket"]))
-    return (joined.withColumn(name, (F.col("_offset") + F.col("_local_n")).cast("long"))
-            .drop("_local_n", "_offset", "_s_bucket", BUCKET, *[f"_s_{k}" for k in keys]))
+    return with_running_sum(df, keys, order, bucket, F.lit(1), name)
+
+
+def with_least_after(df: DataFrame, keys: list[str], order: list[str], bucket: Column, value: Column,
+                     name: str) -> DataFrame:
+    """Add the least ``value`` among the rows of its key after each row in ``order``; NULL for the last."""
+    return _with_total(df, keys, order, bucket, value, name, F.min, F.least,
+                       (1, Window.unboundedFollowing), (1, Window.unboundedFollowing))
 
 
 def with_sessions(df: DataFrame, keys: list[str], order: list[str], time_micros: Column,
@@ -81,24 +107,26 @@ def with_sessions(df: DataFrame, keys: list[str], order: list[str], time_micros:
     when ``starts_new(gap_micros)`` is true for the time since the previous row
     of its key (or when it is the key's first row).  ``name`` is the session's
     ordinal within the key (1-based)."""
-    t = df.withColumn("_t", time_micros)
-    t = with_neighbour(t, keys, order, bucket, ["_t"], "previous", prefix="_p")
-    t = t.withColumn("_new", F.when(F.col("_p_t").isNull() | starts_new(F.col("_t") - F.col("_p_t")), 1)
-                     .otherwise(0))
-    b = t.withColumn(BUCKET, bucket)
-    w = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = b.withColumn("_local_s", F.sum("_new").over(w))
-    sums = b.groupBy(*keys, BUCKET).agg(F.sum("_new").alias("_c"))
-    wk = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(*[F.col(k).alias(f"_s_{k}") for k in keys], F.col(BUCKET).alias("_s_bucket"),
-                          F.coalesce(F.sum("_c").over(wk), F.lit(0)).alias("_offset"))
-    joined = local.join(offsets, _key_match(local, offsets, keys) & (local[BUCKET] == offsets["_s_bucket"]))
-    drop = ["_local_s", "_offset", "_s_bucket", BUCKET, "_new", "_t", "_p_t"] + \
-        [f"_p{c}" for c in order] + [f"_s_{k}" for k in keys]
-    return (joined.withColumn(name, (F.col("_offset") + F.col("_local_s")).cast("long"))
-            .drop(*[c for c in drop if c in joined.columns]))
-
-
-def hour_bucket(ts: Column) -> Column:
-    """Bucket by hour of an instant (epoch-aligned)."""
-    return F.floor(F.unix_micros(ts) / F.lit(3_600_000_000))
+    t = with_neighbour(df.withColumn("_t", time_micros), keys, order, bucket, ["_t"], "previous", prefix="_p")
+    new = F.when(F.col("_p_t").isNull() | starts_new(F.col("_t") - F.col("_p_t")), 1).otherwise(0)
+    return (with_running_sum(t, keys, order, bucket, new, name)
+            .drop("_t", "_p_t", *[f"_p{c}" for c in order]))
+
+
+def range_bucket(rows: DataFrame, order: Column, ranges: int = 64) -> Column:
+    """Which of ``ranges`` ranges of ``order``, a whole number, a row lies in.
+
+    The ranges hold about equally many of ``rows``; their number does not grow
+    with the data.
+    """
+    ends = (rows.select(order.cast("long").alias("_order"))
+            .approxQuantile("_order", [i / ranges for i in range(1, ranges)], 0.25 / ranges))
+    ends = sorted({int(x) for x in ends})
+
+    def place(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(order < F.lit(ends[middle]), place(low, middle)).otherwise(place(middle + 1, high))
+
+    return place(0, len(ends))

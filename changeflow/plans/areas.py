@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.columns import change_key, instant
 from changeflow.operators.changes import current_rows
 from changeflow.operators.cuts import left_join_changes_at_cuts, versions_at_cuts
-from changeflow.operators.sequences import hour_bucket, with_neighbour
+from changeflow.operators.sequences import range_bucket, with_least_after, with_running_sum
 from changeflow.plans.houses import AS_OF, _rank_top
 from changeflow.sources.tables import read_table
 
@@ -322,27 +322,32 @@ def daily_area_change_batches(spark: SparkSession, source_dir: str,
 
 
 def site_change_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For each site mapping change, the number of houses at that site just before it."""
+    """For each site mapping change, the number of houses at that site just before it.
+
+    A house version is the current one from its commit until the earliest commit
+    of any later change of the house.  Its site gains a house at the first and
+    loses one at the second, and the houses at a site are the running sum.
+    """
     house, site = _logs(spark, source_dir)
-    site_moves = (site.where(F.col("op").isin("c", "u", "d"))
-                  .select("seq", change_key("SITE_CODE").alias("site_code"), "op",
-                          F.col("commit_time").alias("_at")).distinct())
-    versions = (house.select("seq", "op", "commit_time", change_key("HOUSE_ID").alias("_key"),
-                             F.col("after.SITE_CODE").alias("_site")).distinct())
-    versions = with_neighbour(versions, ["_key"], ["seq"], hour_bucket(F.col("commit_time")),
-                              ["commit_time"], "next")
-    intervals = (versions.where(F.col("op") != "d")
-                 .select("_key", "_site", F.col("commit_time").alias("_since"),
-                         F.col("next_commit_time").alias("_until")))
-    # Inner join first: a site holding a large share of houses is then a skewed
-    # partition adaptive execution can split on either side; sites with no
-    # house get their zero from a small left join on the change's seq.
-    hit = site_moves.join(intervals, (site_moves["site_code"] == intervals["_site"])
-                          & (intervals["_since"] < site_moves["_at"])
-                          & (intervals["_until"].isNull() | (intervals["_until"] >= site_moves["_at"])))
-    counts = hit.groupBy(F.col("seq").alias("_seq")).agg(F.count(F.lit(1)).alias("_houses"))
-    return (site_moves.join(counts, site_moves["seq"] == counts["_seq"], "left")
-            .select("seq", "site_code", "op", F.coalesce("_houses", F.lit(0)).cast("long").alias("houses")))
+    asked = (site.where(F.col("op").isin("c", "u", "d"))
+             .select("seq", change_key("SITE_CODE").alias("site_code"), "op",
+                     F.unix_micros("commit_time").alias("_at")).distinct())
+    versions = (house.select("seq", "op", F.unix_micros("commit_time").alias("_since"), change_key("HOUSE_ID").alias("_key"),
+                             F.col("after.SITE_CODE").alias("site_code")).distinct())
+    versions = with_least_after(versions, ["_key"], ["seq"], range_bucket(house, F.col("seq")), F.col("_since"), "_until")
+    held = versions.where((F.col("op") != "d") & F.col("site_code").isNotNull()
+                          & (F.col("_until").isNull() | (F.col("_until") > F.col("_since"))))
+    moves = held.select("site_code", F.inline(F.array(
+        F.struct(F.col("_since").alias("_at"), F.lit(1).alias("_change")),
+        F.struct(F.col("_until").alias("_at"), F.lit(-1).alias("_change"))))).where("_at is not null")
+    # At equal times a site's change comes first: only houses committed before it count.
+    events = (asked.withColumn("_change", F.lit(0)).withColumn("_turn", F.lit(0))
+              .unionByName(moves.groupBy("site_code", "_at").agg(F.sum("_change").alias("_change")).withColumn("_turn", F.lit(1)),
+                           allowMissingColumns=True))
+    counted = with_running_sum(events, ["site_code"], ["_at", "_turn"],
+                               range_bucket(house.select(F.unix_micros("commit_time").alias("_at")), F.col("_at")),
+                               F.col("_change"), "houses")
+    return counted.where(F.col("_turn") == 0).select("seq", "site_code", "op", "houses")
 
 
 def _active_view_at_sql(name: str, cut: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.columns import change_key
 from changeflow.operators.changes import current_rows
 from changeflow.operators.cuts import left_join_changes_at_cuts, versions_at_cuts
-from changeflow.operators.sequences import with_running_count
+from changeflow.operators.sequences import range_bucket, with_running_count
 from changeflow.sources.change_tables import (
     DELETE, current_from_change_table, lsn, pair_changes,
 )
@@ -108,12 +108,14 @@ def running_count_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per member id, a running count of phone changes emitted as ``+I`` / ``-U`` / ``+U`` rows.
 
     The count is a position within the id's changes in log order; it is
-    computed per (id, log-position prefix) so a member with millions of
+    computed per (id, range of log positions) so a member with millions of
     changes is spread over many tasks.
     """
-    changes = _phones(spark, source_dir).select("id", "start_lsn", "seqval").distinct()
-    counted = with_running_count(changes, ["id"], ["start_lsn", "seqval"],
-                                 F.substring("start_lsn", 1, 6))
+    phones = _phones(spark, source_dir)
+    changes = phones.select("id", "start_lsn", "seqval").distinct()
+    # The first seven of a position's ten bytes, as a number; ties stay in one range.
+    position = F.conv(F.hex(F.substring("start_lsn", 1, 7)), 16, 10).cast("long")
+    counted = with_running_count(changes, ["id"], ["start_lsn", "seqval"], range_bucket(phones, position))
     kinds = (F.when(F.col("_n") == 1, F.array(F.struct(F.lit("+I").alias("row_kind"), F.col("_n").alias("n"))))
              .otherwise(F.array(F.struct(F.lit("-U").alias("row_kind"), (F.col("_n") - 1).alias("n")),
                                 F.struct(F.lit("+U").alias("row_kind"), F.col("_n").alias("n")))))

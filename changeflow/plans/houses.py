@@ -8,7 +8,7 @@ tables; tests run them in DuckDB and compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.columns import change_key, instant, nulls_equal_all, utc_date
@@ -16,7 +16,7 @@ from changeflow.operators.changes import (
     compact_changes, current_rows, distinct_changes, filter_changes, latest_changes,
     to_row_kinds,
 )
-from changeflow.operators.sequences import hour_bucket, with_neighbour, with_sessions
+from changeflow.operators.sequences import range_bucket, with_neighbour, with_sessions
 from changeflow.sources.tables import HOUSE_FIELDS, read_table
 
 HOUSE_COLUMNS = [name for name, _ in HOUSE_FIELDS]
@@ -138,7 +138,7 @@ def bind_schema(changes: DataFrame, fields: list[str]) -> DataFrame:
     def reduce(image: str):
         col = F.col(image)
         return F.when(col.isNotNull(), F.struct(*[col[f].alias(f) for f in fields])).alias(image)
-    return distinct_changes(changes).select("seq", "op", reduce("before"), reduce("after"))
+    return distinct_changes(changes.select("seq", "op", reduce("before"), reduce("after")))
 
 
 def cdc_bind_schema(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -311,11 +311,15 @@ def _keyed_history(changes: DataFrame, key_field: str) -> DataFrame:
     return distinct_changes(changes).withColumn("_key", change_key(key_field))
 
 
+def _seq_range(spark: SparkSession, source_dir: str) -> Column:
+    return range_bucket(_houses(spark, source_dir), F.col("seq"))
+
+
 def log_gap_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Updates and deletes whose old image does not continue the house's previous new image."""
     hist = _keyed_history(_houses(spark, source_dir), "HOUSE_ID").select(
-        "seq", "op", "before", "after", "_key", "commit_time")
-    hist = with_neighbour(hist, ["_key"], ["seq"], hour_bucket(F.col("commit_time")), ["after"])
+        "seq", "op", "before", "after", "_key")
+    hist = with_neighbour(hist, ["_key"], ["seq"], _seq_range(spark, source_dir), ["after"])
     same = nulls_equal_all([(F.col("prev_after")[c], F.col("before")[c]) for c in HOUSE_COLUMNS])
     gap = F.col("prev_seq").isNull() | F.col("prev_after").isNull() | ~same
     return (hist.where(F.col("op").isin("u", "d") & gap)
@@ -354,12 +358,11 @@ WHERE x.op IN ('c', 'u', 'd') GROUP BY x.seq, x.k, x.op
 
 def house_site_moves(spark: SparkSession, source_dir: str) -> DataFrame:
     """Updates that move a house to another site (exact comparison, NULLs equal)."""
-    changes = distinct_changes(_houses(spark, source_dir))
     moved = (F.col("op") == "u") & ~F.col("before.SITE_CODE").eqNullSafe(F.col("after.SITE_CODE"))
-    return changes.where(moved).select(
+    return distinct_changes(_houses(spark, source_dir).where(moved).select(
         "seq", F.col("after.HOUSE_ID").alias("house_id"),
         F.col("before.SITE_CODE").alias("from_site"), F.col("after.SITE_CODE").alias("to_site"),
-        "commit_time")
+        "commit_time"))
 
 
 HOUSE_SITE_MOVES_SQL = """
@@ -375,7 +378,7 @@ def house_history_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every version of every house with the interval during which it was current."""
     hist = _keyed_history(_houses(spark, source_dir), "HOUSE_ID").select(
         "seq", "op", "after", "commit_time", "_key")
-    hist = with_neighbour(hist, ["_key"], ["seq"], hour_bucket(F.col("commit_time")),
+    hist = with_neighbour(hist, ["_key"], ["seq"], _seq_range(spark, source_dir),
                           ["commit_time"], "next")
     return hist.where(F.col("op").isin("r", "c", "u")).select(
         "seq", F.col("_key").alias("house_id"), F.col("commit_time").alias("valid_from"),
@@ -429,7 +432,7 @@ def change_bursts_per_key(spark: SparkSession, source_dir: str, gap_minutes: int
             .select("seq", "commit_time", change_key("HOUSE_ID").alias("house_id")).distinct())
     gap = gap_minutes * 60_000_000
     sessions = with_sessions(hist, ["house_id"], ["seq"], F.unix_micros("commit_time"),
-                             hour_bucket(F.col("commit_time")), lambda g: g >= F.lit(gap))
+                             _seq_range(spark, source_dir), lambda g: g >= F.lit(gap))
     return (sessions.groupBy("house_id", "_session")
             .agg(F.min("commit_time").alias("session_start"), F.max("commit_time").alias("session_end"),
                  F.count(F.lit(1)).alias("changes"))
@@ -463,9 +466,8 @@ def approx_distinct_changed_houses(spark: SparkSession, source_dir: str,
 
 def append_constant(spark: SparkSession, source_dir: str, value: int = 111) -> DataFrame:
     """Every member change passed through with one extra constant column."""
-    changes = distinct_changes(read_table(spark, source_dir, "member_changes"))
-    return changes.select("seq", "op", change_key("ID").alias("id"),
-                          F.lit(value).cast("int").alias("extra"))
+    keyed = read_table(spark, source_dir, "member_changes").select("seq", "op", change_key("ID").alias("id"))
+    return distinct_changes(keyed).withColumn("extra", F.lit(value).cast("int"))
 
 
 APPEND_CONSTANT_SQL = """
