@@ -32,7 +32,7 @@ SEGMENT_BYTES = 8 << 20
 #: Segments up to which their places are broadcast (16 bytes each); beyond that they are joined by a shuffle.
 BROADCAST_SEGMENTS = 500_000
 #: Pieces of text whose ids a task remembers.
-MEMORY = 800_000
+MEMORY = 1_200_000
 
 _SEQUENCE = "struct<first: long, count: long, low_bits: int, low: binary, high: binary, samples: binary>"
 SEGMENTS = f"range int, segment int, n_ids long, id_bytes int, ids binary, ends {_SEQUENCE}, docs {_SEQUENCE}"
@@ -85,9 +85,10 @@ class PieceEncoder:
         """The ids of each text, as an array of ``kind``."""
         # Cutting before every blank is fast, and right unless a piece then is empty or ends in white space.
         parted = [x.replace(" ", "\0 ").replace("\n", "\0\n").split("\0") if "\0" not in x else [""] for x in texts]
-        if len(self.known) > MEMORY:
-            self.known.clear()
-        new = set().union(*parted).difference(self.known)
+        pieces = set().union(*parted)
+        if len(self.known) > MEMORY:  # go on with those of this step, which hold the frequent ones
+            self.known = {x: self.known[x] for x in pieces if x in self.known}
+        new = pieces.difference(self.known)
         odd = {x for x in new if not x or x[-1].isspace()}
         if odd:
             parted = [pieces if odd.isdisjoint(pieces) else self.cut.split(x) for x, pieces in zip(texts, parted)]
