@@ -42,10 +42,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--sources", required=True, help="folder of landed tables")
     parser.add_argument("--state", help="folder for the maintained state and target")
     parser.add_argument("--output", help="folder for JSON events")
+    parser.add_argument("--rejects", help="folder for messages that cannot be decoded (default: <output>-rejects)")
+    parser.add_argument("--text", action="store_true", help="print JSON events as lines of text")
     parser.add_argument("--checkpoint", required=True, help="folder for streaming progress")
     parser.add_argument("--topic", default="wms_src.dbo.member_phone")
     parser.add_argument("--continuous", action="store_true")
     args = parser.parse_args(argv)
+    needed = "output" if args.job == "json-feed" else "state"
+    if not getattr(args, needed):
+        parser.error(f"{args.job} needs --{needed}")
     spark = _session()
     drain = not args.continuous
     if args.job == "active-areas":
@@ -76,7 +81,8 @@ def main(argv: list[str] | None = None) -> int:
     else:
         from changeflow.streaming.feeds import start_json_feed
         query = start_json_feed(spark, table_path(args.sources, "raw_feed"), args.output,
-                                args.checkpoint, args.topic, available_now=drain)
+                                args.checkpoint, args.topic, args.rejects or f"{args.output.rstrip('/')}-rejects",
+                                as_text=args.text, available_now=drain)
     query.awaitTermination()
     return 0 if query.exception() is None else 1
 

@@ -387,3 +387,17 @@ SELECT topic, kafka_partition, kafka_offset, table_name, type, k AS field,
   CASE WHEN k IS NOT NULL THEN json_extract_string(data, '$."' || k || '"') END AS value
 FROM x, unnest(ks) AS t(k)
 """
+
+# Every decodable house message in full, late ones included, one row per printed line.
+PRINT_CHANGES_AS_JSON_SQL = """
+WITH m AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, msg_value FROM raw_feed
+  WHERE topic = 'wms_src.dbo.house_info' AND msg_value IS NOT NULL),
+j AS (SELECT TRY_CAST(msg_value AS JSON) AS j FROM m),
+e AS (SELECT j->>'op' AS op, CASE WHEN json_type(j->'after') = 'OBJECT' THEN j->'after' ELSE j->'before' END AS d
+  FROM j WHERE json_type(j) = 'OBJECT')
+SELECT 'dbo' AS database, 'house_info' AS table_name,
+  CASE op WHEN 'r' THEN 'read' WHEN 'c' THEN 'insert' WHEN 'u' THEN 'update' WHEN 'd' THEN 'delete'
+    WHEN 't' THEN 'truncate' ELSE 'message' END AS type,
+  CAST(d->>'HOUSE_ID' AS BIGINT) AS house_id, d->>'HOUSE_NAME' AS house_name, d->>'REC_STATUS' AS rec_status
+FROM e WHERE op IN ('r', 'c', 'u', 'd', 't', 'm')
+"""

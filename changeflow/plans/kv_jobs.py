@@ -7,14 +7,18 @@ leaves in the store for each write mode.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changeflow.functions.columns import instant
 from changeflow.operators.kv import (
-    kv_expiring_set, kv_expiring_string, kv_hash, kv_mirror, kv_set, kv_sorted_set, kv_string,
+    UPSERT_KINDS,     kv_expiring_set, kv_expiring_string, kv_hash, kv_mirror, kv_set, kv_sorted_set, kv_string,
     kv_writes, rendered_keys,
 )
-from changeflow.sinks.kv import kv_operations
+from changeflow.sinks.kv import KeyValueClient, kv_operations, write_fields
 from changeflow.sources.tables import read_table
 
 EXPIRY_AS_OF = "2026-03-20 00:00:00"
@@ -68,6 +72,24 @@ def kv_string_mirror(spark: SparkSession, source_dir: str) -> DataFrame:
     return kv_mirror(changelog, ["item", "shop"], "i:${item}", "n")
 
 
+def kv_hash_mirror(spark: SparkSession, source_dir: str,
+                   client_factory: Callable[[], KeyValueClient] | None = None) -> DataFrame:
+    """A hash-mode mirror of the changelog's current rows: field ``${item}_n`` of key ``s:${shop}``.
+
+    With a client, the fields of current rows are written to the store and
+    those of deleted rows removed; their keys and fields do not depend on one
+    another, so a hot key is spread over tasks.
+    """
+    changelog = read_table(spark, source_dir, "count_changelog")
+    last = changelog.groupBy("item", "shop").agg(F.max(F.struct("seq", "row_kind", "n")).alias("last"))
+    fields = last.select(F.concat(F.lit("s:"), F.col("shop").cast("string")).alias("key"),
+                         F.concat(F.col("item").cast("string"), F.lit("_n")).alias("field"),
+                         F.when(F.col("last.row_kind").isin(*UPSERT_KINDS), F.col("last.n").cast("string")).alias("value"))
+    if client_factory is not None:
+        fields.foreachPartition(partial(write_fields, client_factory=client_factory))
+    return fields.where("value is not null")
+
+
 def kv_render_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The key ``${shop}:${item}`` of every write."""
     return rendered_keys(_writes(spark, source_dir), "${shop}:${item}")
@@ -81,6 +103,11 @@ def kv_sink_dispatch(spark: SparkSession, source_dir: str, mode: str = "HASH") -
     return kv_operations(changelog, mode, "s:${shop}", "${item}", "n", expire_seconds=ONE_DAY)
 
 
+KV_HASH_MIRROR_SQL = """
+SELECT 's:' || shop AS key, item || '_n' AS field, CAST(n AS VARCHAR) AS value
+FROM (SELECT DISTINCT * FROM count_changelog QUALIFY row_number() OVER (PARTITION BY item, shop ORDER BY seq DESC) = 1)
+WHERE row_kind IN ('+I', '+U')
+"""
 _WRITES = "w AS (SELECT DISTINCT * FROM count_changelog WHERE row_kind IN ('+I', '+U'))"
 KV_STRING_VIEW_SQL = f"""WITH {_WRITES}
 SELECT 'i:' || item AS key, CAST(arg_max(n, seq) AS VARCHAR) AS value FROM w GROUP BY item"""

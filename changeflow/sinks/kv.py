@@ -25,6 +25,7 @@ class KeyValueClient(Protocol):
     def delete(self, key: str) -> None: ...
     def set(self, key: str, value: str) -> None: ...
     def hset(self, key: str, mapping: dict[str, str]) -> None: ...
+    def hdel(self, key: str, field: str) -> None: ...
     def sadd(self, key: str, member: str) -> None: ...
     def expire(self, key: str, seconds: int) -> None: ...
     def close(self) -> None: ...
@@ -117,6 +118,25 @@ def kv_mirror_sink(changelog: DataFrame, row_key: list[str], key: str, value: st
         _write_partition(client_factory))
 
 
+def write_fields(rows, client_factory: Callable[[], KeyValueClient]) -> None:
+    """Set each row's ``field`` of the hash ``key`` to ``value``, or remove it where that is null.
+
+    One call for each row, so a task holds no more than a row of a large hash.
+    A store drops a hash with its last field.
+    """
+    client = None
+    try:
+        for row in rows:
+            client = client or client_factory()
+            if row["value"] is None:
+                client.hdel(row["key"], row["field"])
+            else:
+                client.hset(row["key"], {row["field"]: row["value"]})
+    finally:
+        if client is not None:
+            client.close()
+
+
 def _write_partition(client_factory: Callable[[], KeyValueClient]):
     def write(rows):
         client = None

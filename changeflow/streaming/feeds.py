@@ -1,11 +1,10 @@
 """Streaming jobs over the landed message feed and change logs.
 
 * The JSON change feed turns each change of one captured table into a flat
-  JSON event.  Messages landed twice under the same (topic, partition,
-  offset) are dropped with streaming de-duplication; no watermark is set by
-  default, so no late message is ever dropped (state then holds every
-  message id -- use the RocksDB state store at scale, or pass
-  ``dedupe_delay`` when copies are known to land within that delay).
+  JSON event, stored as rows or printed as lines of text.  Messages landed
+  twice under the same (topic, partition, offset) are dropped with streaming
+  de-duplication; there is no watermark, so no message is ever dropped as
+  late.  The state holds every message id: use the RocksDB state store.
 * The windowed change rate is a streaming aggregate of house changes per
   UTC hour and operation, kept in a versioned keyed table.
 """
@@ -26,14 +25,11 @@ PROGRESS_INTERVAL = "5 seconds"
 
 
 def feed_stream(spark: SparkSession, feed_path: str, topic: str | None = None,
-                max_files_per_trigger: int | None = None, dedupe_delay: str | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """The landed feed as a stream of distinct messages, optionally one topic only."""
     stream = stream_table(spark, feed_path, RAW_FEED_SCHEMA, max_files_per_trigger)
     if topic is not None:
         stream = stream.where(F.col("topic") == topic)
-    if dedupe_delay:
-        return (stream.withWatermark("ingest_time", dedupe_delay)
-                .dropDuplicatesWithinWatermark(MESSAGE_ID))
     return stream.dropDuplicates(MESSAGE_ID)
 
 
@@ -43,19 +39,17 @@ def json_events(messages: DataFrame) -> DataFrame:
     return dec.select("kafka_partition", "kafka_offset", flat_event(dec).alias("value"))
 
 
-def _deliver_batch(output_dir: str, rejects_dir: str | None, single_writer: bool):
+def _deliver_batch(output_dir: str, rejects_dir: str | None, as_text: bool):
     def deliver(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            events = json_events(batch)
-            if single_writer:
-                # One writer, events in (partition, offset) order: for small feeds only.
-                events = events.coalesce(1).sortWithinPartitions("kafka_partition", "kafka_offset")
+            # Range-partitioned writers: file i holds events before file i+1's.
+            events = json_events(batch).orderBy("kafka_partition", "kafka_offset")
+            if as_text:
+                BatchFolders(spark, output_dir).write(events.select("value"), batch_id, "text")
             else:
-                # Range-partitioned writers: file i holds events before file i+1's.
-                events = events.orderBy("kafka_partition", "kafka_offset")
-            BatchFolders(spark, output_dir).write(events, batch_id)
+                BatchFolders(spark, output_dir).write(events, batch_id)
             if rejects_dir:
                 BatchFolders(spark, rejects_dir).write(split_feed(batch)[1], batch_id)
         finally:
@@ -64,25 +58,31 @@ def _deliver_batch(output_dir: str, rejects_dir: str | None, single_writer: bool
 
 
 def start_json_feed(spark: SparkSession, feed_path: str, output_dir: str, checkpoint_dir: str,
-                    topic: str, rejects_dir: str | None = None, single_writer: bool = False,
-                    available_now: bool = False, max_files_per_trigger: int | None = None,
-                    dedupe_delay: str | None = None) -> StreamingQuery:
+                    topic: str, rejects_dir: str | None = None, as_text: bool = False,
+                    available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Deliver one table's changes as flat JSON events, batch by batch.
 
     Each micro-batch's events go to their own folder in (partition, offset)
     order: range-partitioned writers keep that order across files, so no
-    single task carries a whole batch (``single_writer=True`` uses one
-    writer, for small feeds); messages that cannot be decoded go to
-    ``rejects_dir``.  A replayed batch writes a new attempt of its folder and
-    readers take the last committed attempt.
+    single task carries a whole batch.  With ``as_text`` the output is text,
+    one event a line and nothing else; line breaks inside values stay escaped.
+    Messages that cannot be decoded go to ``rejects_dir``.  A replayed batch
+    writes a new attempt of its folder and readers take the last committed
+    attempt.
     """
-    stream = feed_stream(spark, feed_path, topic, max_files_per_trigger, dedupe_delay)
-    writer = (stream.writeStream.foreachBatch(_deliver_batch(output_dir, rejects_dir, single_writer))
+    stream = feed_stream(spark, feed_path, topic, max_files_per_trigger)
+    writer = (stream.writeStream.foreachBatch(_deliver_batch(output_dir, rejects_dir, as_text))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=PROGRESS_INTERVAL)
     return writer.start()
 
 
+def read_printed_feed(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The printed events, one JSON text per row as ``value``."""
+    schema = T.StructType([T.StructField("value", T.StringType())])
+    return BatchFolders(spark, output_dir).read(schema, fmt="text").select("value")
+
+
 def read_json_feed(spark: SparkSession, output_dir: str) -> DataFrame:
     schema = T.StructType([T.StructField("kafka_partition", T.IntegerType()),
                            T.StructField("kafka_offset", T.LongType()),
@@ -92,12 +92,11 @@ def read_json_feed(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def start_json_feed_to_folder(spark: SparkSession, feed_path: str, output_dir: str,
                               checkpoint_dir: str, topic: str, available_now: bool = False,
-                              max_files_per_trigger: int | None = None,
-                              dedupe_delay: str | None = None) -> StreamingQuery:
+                              max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Deliver the JSON events into a folder with the exactly-once file sink:
     each batch's files are committed atomically in the sink's log, and a
     restart resumes from the last committed batch."""
-    events = json_events(feed_stream(spark, feed_path, topic, max_files_per_trigger, dedupe_delay))
+    events = json_events(feed_stream(spark, feed_path, topic, max_files_per_trigger))
     writer = (events.writeStream.format("parquet").option("path", output_dir)
               .option("checkpointLocation", checkpoint_dir).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=PROGRESS_INTERVAL)
@@ -117,19 +116,13 @@ def change_rate_store(spark: SparkSession, state_dir: str) -> VersionedTable:
     return VersionedTable(spark, state_dir, ["window_start", "op"], RATE_SCHEMA)
 
 
-def hourly_change_counts(changes: DataFrame, late_delay: str | None = None) -> DataFrame:
+def hourly_change_counts(changes: DataFrame) -> DataFrame:
     """Changes per UTC hour of commit time and operation; copies count once.
 
     The hour windows are aligned to the epoch, hence to UTC hours.  Without a
-    watermark (the default) no change is ever dropped as late, and every
-    window and copy id stays in state.  ``late_delay`` bounds that state:
-    copies and late changes are then only recognised within that delay.
+    watermark no change is ever dropped as late.
     """
-    if late_delay:
-        distinct = (changes.withWatermark("commit_time", late_delay)
-                    .dropDuplicatesWithinWatermark(["seq"]))
-    else:
-        distinct = changes.dropDuplicates(["seq"])
+    distinct = changes.dropDuplicates(["seq"])
     return (distinct.groupBy(F.window("commit_time", "1 hour").alias("w"), "op")
             .agg(F.count(F.lit(1)).alias("changes"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -137,12 +130,11 @@ def hourly_change_counts(changes: DataFrame, late_delay: str | None = None) -> D
 
 
 def start_change_rate(spark: SparkSession, house_path: str, state_dir: str, checkpoint_dir: str,
-                      available_now: bool = False, max_files_per_trigger: int | None = None,
-                      late_delay: str | None = None) -> StreamingQuery:
+                      available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep per-hour change counts up to date as house changes land."""
     store = change_rate_store(spark, state_dir).initialize()
     counts = hourly_change_counts(stream_table(spark, house_path, HOUSE_LOG_SCHEMA,
-                                               max_files_per_trigger), late_delay)
+                                               max_files_per_trigger))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         store.write(batch.select("window_start", "op", F.lit(int(batch_id)).cast("long").alias("_order"),
@@ -165,12 +157,3 @@ FROM (SELECT DISTINCT seq, op, commit_time FROM house_changes) GROUP BY ALL
 def read_change_rate(spark: SparkSession, state_dir: str) -> DataFrame:
     return change_rate_store(spark, state_dir).current().select(
         "window_start", "window_end", "op", "changes")
-
-
-def start_print_sink(events: DataFrame, checkpoint_dir: str, rows_per_batch: int = 20,
-                     available_now: bool = False) -> StreamingQuery:
-    """Print a stream's rows on the console, as a debugging sink does."""
-    writer = (events.writeStream.format("console").option("truncate", "false")
-              .option("numRows", str(rows_per_batch)).option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=PROGRESS_INTERVAL)
-    return writer.start()

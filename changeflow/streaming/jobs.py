@@ -9,10 +9,12 @@ under the session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changeflow.session import work_folder
 from changeflow.sources.tables import table_path
 from changeflow.streaming.syncs import (
+    HOUSE_TOPIC,
     AUDIT_VALUES, AREA_VALUES, AreaTableSync, active_areas_rows, active_areas_sync, area_feed,
     contact_feed, contacts_rows, keyed_area_rows, run_until_drained, start_sync,
     user_contacts_sync,
@@ -126,6 +128,23 @@ def stream_changes_as_json(spark: SparkSession, source_dir: str, topic: str = ME
     return read_json_feed(spark, output_dir)
 
 
+def print_changes_as_json(spark: SparkSession, source_dir: str, topic: str = HOUSE_TOPIC,
+                          output_dir: str | None = None, checkpoint_dir: str | None = None) -> DataFrame:
+    """Print every change of one table as a line of flat JSON, as the feed
+    runs, and read the printed house lines back."""
+    from changeflow.streaming.feeds import read_printed_feed, start_json_feed
+    work, checkpoint_dir = _folders(spark, "printed-feed", None, checkpoint_dir)
+    output_dir = output_dir or f"{work}/lines"
+    query = start_json_feed(spark, table_path(source_dir, "raw_feed"), output_dir, checkpoint_dir,
+                            topic, rejects_dir=f"{work}/rejects", as_text=True, available_now=True)
+    run_until_drained(query)
+    event = F.from_json("value", "database string, table string, type string, "
+                                 "data struct<HOUSE_ID: bigint, HOUSE_NAME: string, REC_STATUS: string>")
+    return read_printed_feed(spark, output_dir).select(event.alias("e")).select(
+        "e.database", F.col("e.table").alias("table_name"), "e.type", F.col("e.data.HOUSE_ID").alias("house_id"),
+        F.col("e.data.HOUSE_NAME").alias("house_name"), F.col("e.data.REC_STATUS").alias("rec_status"))
+
+
 def resume_json_feed_after_stop(spark: SparkSession, source_dir: str,
                                 topic: str = MEMBER_PHONE_TOPIC, restarts: int = 2,
                                 output_dir: str | None = None,
@@ -145,13 +164,13 @@ def resume_json_feed_after_stop(spark: SparkSession, source_dir: str,
 
 
 def windowed_change_rate(spark: SparkSession, source_dir: str, state_dir: str | None = None,
-                         checkpoint_dir: str | None = None, late_delay: str | None = None) -> DataFrame:
+                         checkpoint_dir: str | None = None) -> DataFrame:
     """House changes per UTC hour of commit and operation, kept by a streaming
     aggregate; returns the counts after the landed log is applied."""
     from changeflow.streaming.feeds import read_change_rate, start_change_rate
     state_dir, checkpoint_dir = _folders(spark, "change-rate", state_dir, checkpoint_dir)
     query = start_change_rate(spark, table_path(source_dir, "house_changes"), f"{state_dir}/counts",
-                              checkpoint_dir, available_now=True, late_delay=late_delay)
+                              checkpoint_dir, available_now=True)
     run_until_drained(query)
     return read_change_rate(spark, f"{state_dir}/counts")
 

@@ -98,16 +98,3 @@ def test_queue_records_take_the_feed_shape(spark):
     assert [f.name for f in shaped.schema.fields] == [f.name for f in RAW_FEED_SCHEMA.fields]
     row = shaped.first()
     assert (row["kafka_partition"], row["kafka_offset"], row["msg_key"]) == (3, 42, '{"ID": 1}')
-
-
-def test_print_sink_runs(spark, tmp_path):
-    import os
-
-    from changeflow.sources.tables import table_path
-    from changeflow.streaming.feeds import feed_stream, json_events, start_print_sink
-
-    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    events = json_events(feed_stream(spark, table_path(source, "raw_feed"), "wms_src.dbo.member_phone"))
-    query = start_print_sink(events, str(tmp_path / "ckpt"), rows_per_batch=3, available_now=True)
-    query.awaitTermination()
-    assert query.exception() is None

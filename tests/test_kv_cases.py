@@ -148,3 +148,30 @@ def test_mirror_removes_deleted_rows(changelog):
     folder = tempfile.mkdtemp(prefix="kv-mirror-")
     kv_mirror_sink(changelog, ["item", "shop"], "i:${item}", "n", lambda: FileClient(folder))
     assert _replay(folder)[0] == {"i:7": "2"}
+
+
+class _FileClient:
+    """Appends its calls to a file of its own in a folder."""
+
+    def __init__(self, folder):
+        self.calls = open(os.path.join(folder, uuid.uuid4().hex), "a")
+
+    def hset(self, key, mapping):
+        self.calls.write(json.dumps(["hset", key, mapping]) + "\n")
+
+    def hdel(self, key, field):
+        self.calls.write(json.dumps(["hdel", key, field]) + "\n")
+
+    def close(self):
+        self.calls.close()
+
+
+def test_hash_mirror_sets_current_fields_and_removes_deleted_ones(spark, changelog, tmp_path):
+    from changeflow.plans.kv_jobs import kv_hash_mirror
+
+    changelog.write.parquet(f"{tmp_path}/count_changelog.parquet")
+    calls = tmp_path / "calls"
+    calls.mkdir()
+    assert _pairs(kv_hash_mirror(spark, str(tmp_path), lambda: _FileClient(str(calls)))) == [("s:11", "7_n", "2")]
+    made = sorted((json.loads(line) for f in calls.iterdir() for line in f.read_text().splitlines()), key=str)
+    assert made == [["hdel", "s:11", "8_n"], ["hset", "s:11", {"7_n": "2"}]]

@@ -16,6 +16,7 @@ CASES = {
     "kv_expiring_string_view": (kv.kv_expiring_string_view, kv.KV_EXPIRING_STRING_VIEW_SQL),
     "kv_expiring_set_view": (kv.kv_expiring_set_view, kv.KV_EXPIRING_SET_VIEW_SQL),
     "kv_string_mirror": (kv.kv_string_mirror, kv.KV_STRING_MIRROR_SQL),
+    "kv_hash_mirror": (kv.kv_hash_mirror, kv.KV_HASH_MIRROR_SQL),
     "kv_render_keys": (kv.kv_render_keys, kv.KV_RENDER_KEYS_SQL),
     "kv_sink_dispatch": (kv.kv_sink_dispatch, kv.KV_SINK_DISPATCH_SQL),
 }

@@ -129,18 +129,29 @@ def test_merge_staging_of_a_fresh_sync(spark):
     assert_same(sqlserver_merge_sink(spark, source), duck(source), SQLSERVER_MERGE_STAGING_SQL)
 
 
-def test_change_rate_with_a_bounded_delay(spark):
-    from changeflow.streaming.feeds import (
-        WINDOWED_CHANGE_RATE_SQL, read_change_rate, start_change_rate,
-    )
-
-    source = _scale("sf0.01")
-    work = tempfile.mkdtemp(prefix="rate-")
-    query = start_change_rate(spark, table_path(source, "house_changes"), os.path.join(work, "counts"),
-                              os.path.join(work, "ckpt"), available_now=True, late_delay="400 days")
-    run_until_drained(query)
-    assert_same(read_change_rate(spark, os.path.join(work, "counts")), duck(source),
-                WINDOWED_CHANGE_RATE_SQL)
+def test_a_late_message_still_comes_out_once(spark):
+    """A message that lands hours after newer ones, and a copy of an earlier one."""
+    from changeflow.streaming.feeds import read_printed_feed, start_json_feed
+
+    source, work = _scale("sf0.01"), tempfile.mkdtemp(prefix="late-")
+    feed = (spark.read.parquet(table_path(source, "raw_feed")).where("topic = 'wms_src.dbo.house_info'")
+            .where("get_json_object(msg_value, '$.op') is not null").dropDuplicates(["kafka_partition", "kafka_offset"])
+            .orderBy("ingest_time").limit(40))
+    rows = feed.orderBy("ingest_time").collect()
+    for landed in (rows[10:30], rows[30:], rows[:10] + rows[12:14]):
+        spark.createDataFrame(landed, feed.schema).coalesce(1).write.mode("append").parquet(f"{work}/feed")
+        run_until_drained(start_json_feed(spark, f"{work}/feed", f"{work}/lines", f"{work}/ckpt", "wms_src.dbo.house_info",
+                                          as_text=True, available_now=True))
+    assert read_printed_feed(spark, f"{work}/lines").count() == len(rows) == 40
+
+
+def test_printed_feed_holds_every_change_in_full(spark):
+    from changeflow.plans.feed_jobs import PRINT_CHANGES_AS_JSON_SQL
+    from changeflow.streaming.jobs import print_changes_as_json
+
+    for scale in ("sf0.01", "odd"):
+        source = _scale(scale)
+        assert_same(print_changes_as_json(spark, source), duck(source), PRINT_CHANGES_AS_JSON_SQL)
 
 
 def test_initial_load_writes_target_and_positions(spark):
