@@ -28,7 +28,7 @@ from changeflow.session import work_folder
 
 END_ID = 0
 #: Bytes of ids after which a segment ends; a longer document is a segment of its own.
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 4 << 20
 #: Segments up to which their places are broadcast (16 bytes each); beyond that they are joined by a shuffle.
 BROADCAST_SEGMENTS = 500_000
 #: Pieces of text whose ids a task remembers.
@@ -164,6 +164,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    piece_encoder.cache_clear()  # a worker that has encoded before needs its memory for the segments
     for part in batches:
         for row in part.to_pylist():
             ends, docs = EliasFano(**row["ends"]).all(), EliasFano(**row["docs"]).all().tolist()
