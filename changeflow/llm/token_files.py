@@ -31,8 +31,8 @@ END_ID = 0
 SEGMENT_BYTES = 4 << 20
 #: Segments up to which their places are broadcast (16 bytes each); beyond that they are joined by a shuffle.
 BROADCAST_SEGMENTS = 500_000
-#: Pieces of text whose ids a task remembers.
-MEMORY = 1_200_000
+#: Pieces of text whose ids a Python worker remembers, about 200 bytes each.
+MEMORY = 1_700_000
 
 _SEQUENCE = "struct<first: long, count: long, low_bits: int, low: binary, high: binary, samples: binary>"
 SEGMENTS = f"range int, segment int, n_ids long, id_bytes int, ids binary, ends {_SEQUENCE}, docs {_SEQUENCE}"
