@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -116,12 +118,32 @@ def test_merge_statements_per_dialect():
     sqlserver = JdbcTarget("jdbc:sqlserver://example.invalid", "areas", ["id"], ACTIVE_AREA_TARGET,
                            "sqlserver")
     (merge,) = sqlserver.apply_statements()
-    assert merge.startswith('MERGE INTO areas AS t USING (SELECT DISTINCT * FROM areas_STAGE) AS s '
-                            'ON t."id" = s."id"')
+    assert merge.startswith('MERGE INTO areas AS t USING (SELECT * FROM areas_STAGE s WHERE NOT EXISTS (')
+    assert ') AS s ON t."id" = s."id"' in merge
     assert "WHEN MATCHED AND s.\"_deleted\" = 1 THEN DELETE" in merge
     assert "DATETIME2" in sqlserver.create_table_ddl()
 
 
+def test_text_keeps_its_length_and_long_keys_stop_the_batch(spark):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from changeflow.sinks.relational import JdbcTarget, derby_memory_url
+
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("a", "b", "note")])
+    target = JdbcTarget(derby_memory_url(), "NOTES", ["a", "b"], schema).create(spark)
+    rows = [("x", "1", "é" * 100_000, False), ("x", "2", None, False), ("x", "2", None, False)]  # a copy, as a retried task leaves
+    batch = spark.createDataFrame(rows, "a string, b string, note string, _deleted boolean")
+    target.apply(batch)
+    target.apply(batch)
+    assert sorted(target.read(spark).select("a", "b", F.length("note")).collect()) == [("x", "1", 100_000), ("x", "2", None)]
+    target.apply(batch.where("b = '1'").withColumn("_deleted", F.lit(True)))
+    assert target.read(spark).count() == 1
+    with pytest.raises(Exception, match="truncation"):
+        target.apply(batch.withColumn("a", F.lit("y" * 141)))
+    assert target.read(spark).count() == 1
+
+
 def test_merge_staging_of_a_fresh_sync(spark):
     from changeflow.sinks.relational import SQLSERVER_MERGE_STAGING_SQL, sqlserver_merge_sink
 
