@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.sinks.batches import BatchFolders
+from changeflow.sinks.fs import glob_paths
 from changeflow.sources.change_tables import DELETE
 from changeflow.sources.tables import (
     HOUSE_LOG_SCHEMA, MEMBER_LOG_SCHEMA, PHONE_CT_SCHEMA, SITE_LOG_SCHEMA, stream_table,
@@ -146,7 +147,7 @@ class AreaTableSync:
 
     def __init__(self, spark: SparkSession, state_dir: str, value_fields: list[str],
                  snapshot_every: int = 20):
-        self.state_dir = state_dir.rstrip("/")
+        self.root = state_dir.rstrip("/")
         self.joined = LeftJoinSync(spark, state_dir, HOUSE_SIDE, SITE_SIDE, "SITE_CODE",
                                    self._view_with_seq, JOINED_AREA_ROW, snapshot_every)
         self.rollup = KeyedRollup(spark, state_dir, self.joined.target, AREA_KEY, "_hseq",
@@ -174,7 +175,7 @@ class AreaTableSync:
         for k in AREA_KEY:
             miss = miss | F.col("_row")[k].isNull()
         rows = self.joined.target.batch(batch_id).where(~F.col("_deleted") & miss)
-        BatchFolders(rows.sparkSession, f"{self.state_dir}/rejects").write(
+        BatchFolders(rows.sparkSession, f"{self.root}/rejects").write(
             rows.select(F.col("_key").alias("house_id"), "_row.*"), batch_id)
 
     def current(self) -> DataFrame:
@@ -191,11 +192,27 @@ class AreaTableSync:
 
 # -- running ---------------------------------------------------------------
 
+def claim_state(spark: SparkSession, root: str, checkpoint_dir: str) -> None:
+    """Record that the state under ``root`` follows the progress in ``checkpoint_dir``.
+
+    Another checkpoint would count its batches from 0 again on top of old
+    state, so it is refused.
+    """
+    owner, mine = f"{root}/owner", checkpoint_dir.rstrip("/")
+    if not glob_paths(spark, f"{owner}/_SUCCESS"):
+        spark.createDataFrame([(mine,)], "value string").write.text(owner)
+        return
+    held = spark.read.text(owner).first()[0]
+    if held != mine:
+        raise ValueError(f"the state in {root} belongs to the checkpoint {held}, not {mine}; use a new state folder")
+
+
 def start_sync(feed: DataFrame, sync, checkpoint_dir: str, available_now: bool = False,
                interval: str = PROGRESS_INTERVAL, name: str | None = None) -> StreamingQuery:
     """Start a sync: ``foreachBatch`` over the tagged feed, progress saved to
     ``checkpoint_dir`` at every trigger.  ``available_now`` drains what has
     landed and stops; otherwise a trigger fires every ``interval``."""
+    claim_state(feed.sparkSession, sync.root, checkpoint_dir)
     sync.initialize()
     writer = (feed.writeStream.foreachBatch(sync.process_batch)
               .option("checkpointLocation", checkpoint_dir))

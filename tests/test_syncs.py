@@ -106,8 +106,9 @@ def test_replayed_batch_leaves_target_unchanged(spark):
     site = read_table(spark, source, "site_changes").select(
         F.lit("site").alias("_src"), "seq", "op", F.col("before").alias("sb"), F.col("after").alias("sa"))
     tagged = house.unionByName(site, allowMissingColumns=True)
-    first = tagged.where(F.col("seq") % 2 == 0)
-    second = tagged.where(F.col("seq") % 2 == 1)
+    half = F.pmod(F.xxhash64("seq"), F.lit(2))
+    first, second = tagged.where(half == 0), tagged.where(half == 1)
+    assert not first.isEmpty() and not second.isEmpty()
     sync.process_batch(first, 0)
     sync.process_batch(second, 1)
     before = sorted(map(tuple, active_areas_rows(sync).collect()), key=repr)
@@ -130,3 +131,17 @@ def test_feed_driven_sync_over_many_batches(spark):
     run_until_drained(start_sync(envelope_feed(spark, landing, 1), sync, os.path.join(work, "ckpt"),
                                  available_now=True))
     assert_same(active_areas_rows(sync), duck(source), FEED_ACTIVE_AREAS_SQL)
+
+
+def test_a_second_checkpoint_cannot_use_old_state(spark):
+    source, work = _scale("sf0.001"), tempfile.mkdtemp(prefix="owner-")
+
+    def start(checkpoint):
+        feed = area_feed(spark, table_path(source, "house_changes"), table_path(source, "site_changes"))
+        sync = active_areas_sync(spark, f"{work}/state")
+        run_until_drained(start_sync(feed, sync, f"{work}/{checkpoint}", available_now=True))
+
+    start("first")
+    start("first")
+    with pytest.raises(ValueError, match="belongs to the checkpoint"):
+        start("second")
