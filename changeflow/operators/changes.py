@@ -35,11 +35,12 @@ def latest_changes(changes: DataFrame, key: Column, seq: str = "seq",
     """The last change per key, as ``_key, seq, op, after`` (plus ``keep`` columns).
 
     Copies of one change are identical, so no separate de-duplication is needed.
+    A change without a key touches no row and is left out.
     """
     keep = keep or []
     payload = F.struct(F.col(seq).alias("seq"), F.col("op").alias("op"),
                        F.col("after").alias("after"), *[F.col(c).alias(c) for c in keep])
-    return (changes.select(key.alias("_key"), payload.alias("_last"))
+    return (changes.select(key.alias("_key"), payload.alias("_last")).where("_key is not null")
             .groupBy("_key").agg(F.max("_last").alias("_last"))
             .select("_key", "_last.*"))
 

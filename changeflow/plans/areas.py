@@ -116,11 +116,11 @@ def sync_areas_view(spark: SparkSession, source_dir: str) -> DataFrame:
 _CURRENT_CTES = """
 hk AS (SELECT CASE WHEN op = 'd' THEN "before".HOUSE_ID ELSE "after".HOUSE_ID END AS k, seq, op, "after" AS a
   FROM house_changes {hw}),
-hl AS (SELECT * FROM hk QUALIFY row_number() OVER (PARTITION BY k ORDER BY seq DESC) = 1),
+hl AS (SELECT * FROM hk WHERE k IS NOT NULL QUALIFY row_number() OVER (PARTITION BY k ORDER BY seq DESC) = 1),
 h AS (SELECT seq AS hseq, unnest(a) FROM hl WHERE op <> 'd'),
 sk AS (SELECT CASE WHEN op = 'd' THEN "before".SITE_CODE ELSE "after".SITE_CODE END AS k, seq, op, "after" AS a
   FROM site_changes {sw}),
-sl AS (SELECT * FROM sk QUALIFY row_number() OVER (PARTITION BY k ORDER BY seq DESC) = 1),
+sl AS (SELECT * FROM sk WHERE k IS NOT NULL QUALIFY row_number() OVER (PARTITION BY k ORDER BY seq DESC) = 1),
 s AS (SELECT a.WAREHOUSE_CODE, a.SITE_COS_NAME, a.SITE_CODE AS S_CODE FROM sl WHERE op <> 'd'),
 j AS (SELECT h.*, s.* FROM h LEFT JOIN s ON h.SITE_CODE = s.S_CODE)
 """

@@ -97,7 +97,7 @@ def sync_user_contacts_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
 SYNC_USER_CONTACTS_SQL = """
 WITH mk AS (SELECT CASE WHEN op = 'd' THEN "before".ID ELSE "after".ID END AS k, seq, op, "after" AS a FROM member_changes),
-m AS (SELECT a.* FROM (SELECT * FROM mk QUALIFY row_number() OVER (PARTITION BY k ORDER BY seq DESC) = 1) WHERE op <> 'd'),
+m AS (SELECT a.* FROM (SELECT * FROM mk WHERE k IS NOT NULL QUALIFY row_number() OVER (PARTITION BY k ORDER BY seq DESC) = 1) WHERE op <> 'd'),
 pl AS (SELECT * FROM phone_ct QUALIFY row_number() OVER (PARTITION BY id ORDER BY start_lsn DESC, seqval DESC, operation DESC) = 1),
 p AS (SELECT id, phone FROM pl WHERE operation <> 1)
 SELECT m.ID AS id, m.USER_NAME AS user_name, m.SEX AS sex, p.phone FROM m LEFT JOIN p ON m.ID = p.id

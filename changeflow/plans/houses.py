@@ -38,7 +38,7 @@ CURRENT_HOUSES_SQL = """
 WITH k AS (
   SELECT CASE WHEN op = 'd' THEN "before".HOUSE_ID ELSE "after".HOUSE_ID END AS k, seq, op, "after" AS a
   FROM house_changes),
-l AS (SELECT * FROM k QUALIFY row_number() OVER (PARTITION BY k ORDER BY seq DESC) = 1)
+l AS (SELECT * FROM k WHERE k IS NOT NULL QUALIFY row_number() OVER (PARTITION BY k ORDER BY seq DESC) = 1)
 SELECT unnest(a) FROM l WHERE op <> 'd'
 """
 
@@ -53,7 +53,7 @@ CURRENT_SITES_SQL = """
 WITH k AS (
   SELECT CASE WHEN op = 'd' THEN "before".SITE_CODE ELSE "after".SITE_CODE END AS k, seq, op, "after" AS a
   FROM site_changes),
-l AS (SELECT * FROM k QUALIFY row_number() OVER (PARTITION BY k ORDER BY seq DESC) = 1)
+l AS (SELECT * FROM k WHERE k IS NOT NULL QUALIFY row_number() OVER (PARTITION BY k ORDER BY seq DESC) = 1)
 SELECT a.SITE_CODE, a.WAREHOUSE_CODE, a.SITE_COS_NAME FROM l WHERE op <> 'd'
 """
 
@@ -67,7 +67,7 @@ CURRENT_MEMBERS_SQL = """
 WITH k AS (
   SELECT CASE WHEN op = 'd' THEN "before".ID ELSE "after".ID END AS k, seq, op, "after" AS a
   FROM member_changes),
-l AS (SELECT * FROM k QUALIFY row_number() OVER (PARTITION BY k ORDER BY seq DESC) = 1)
+l AS (SELECT * FROM k WHERE k IS NOT NULL QUALIFY row_number() OVER (PARTITION BY k ORDER BY seq DESC) = 1)
 SELECT a.ID, a.USER_NAME, a.SEX FROM l WHERE op <> 'd'
 """
 
@@ -82,7 +82,7 @@ HOUSES_AS_OF_SQL = """
 WITH k AS (
   SELECT CASE WHEN op = 'd' THEN "before".HOUSE_ID ELSE "after".HOUSE_ID END AS k, seq, op, "after" AS a
   FROM house_changes WHERE commit_time <= TIMESTAMPTZ '2026-03-15 12:00:00+00'),
-l AS (SELECT * FROM k QUALIFY row_number() OVER (PARTITION BY k ORDER BY seq DESC) = 1)
+l AS (SELECT * FROM k WHERE k IS NOT NULL QUALIFY row_number() OVER (PARTITION BY k ORDER BY seq DESC) = 1)
 SELECT unnest(a) FROM l WHERE op <> 'd'
 """
 
@@ -94,7 +94,7 @@ def cdc_snapshot_only(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 CDC_SNAPSHOT_ONLY_SQL = """
-WITH l AS (SELECT * FROM house_changes WHERE op = 'r'
+WITH l AS (SELECT * FROM house_changes WHERE op = 'r' AND "after".HOUSE_ID IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY "after".HOUSE_ID ORDER BY seq DESC) = 1)
 SELECT unnest("after") FROM l
 """
