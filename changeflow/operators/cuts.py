@@ -47,10 +47,6 @@ def versions_at_cuts(rows: DataFrame, coord: Column, cuts: list) -> DataFrame:
                           F.col("_v._present").alias("_present"), F.col("_v._row").alias("_row"))
 
 
-def _holds_at(iv: DataFrame, j: Column) -> Column:
-    return (iv["_from"] <= j) & (iv["_to"].isNull() | (j < iv["_to"]))
-
-
 def left_join_changes_at_cuts(left: DataFrame, right: DataFrame, left_on: str, n_cuts: int,
                               view) -> DataFrame:
     """Net changes of ``left LEFT JOIN right`` between consecutive cuts.

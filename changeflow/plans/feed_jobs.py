@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.columns import MICROS_PER_DAY, utc_hour
 from changeflow.sources.feed import (
     MESSAGE_ID, decoded_messages, distinct_messages, epoch_millis_to_wall_clock, flat_event,
-    split_feed, topic_parts,
+    message_facts, split_feed, topic_parts,
 )
 from changeflow.sources.tables import read_table
 
@@ -94,10 +94,9 @@ FROM f GROUP BY ALL
 
 def change_counts_by_table_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Captured changes per source table, change type and UTC commit day."""
-    dec = decoded_messages(_feed(spark, source_dir))
     day = F.date_from_unix_date(F.floor(F.col("commit_ms") * 1000 / F.lit(MICROS_PER_DAY)).cast("int"))
-    return (dec.groupBy("table_name", "type", day.alias("day"))
-            .agg(F.count(F.lit(1)).alias("messages")))
+    return (message_facts(_feed(spark, source_dir), "table_name", "type", day.alias("day"))
+            .groupBy("table_name", "type", "day").agg(F.count(F.lit(1)).alias("messages")))
 
 
 CHANGE_COUNTS_BY_TABLE_DAY_SQL = "WITH " + DECODED_CTE + """
@@ -110,9 +109,8 @@ def replication_lag_quantiles(spark: SparkSession, source_dir: str,
                               accuracy: int = 10000) -> DataFrame:
     """Per source table and landing hour: commit-to-landing delay, exact count
     and maximum, approximate median, 95th and 99th percentiles."""
-    dec = decoded_messages(_feed(spark, source_dir))
     lag = (F.unix_millis("ingest_time") - F.col("commit_ms")).alias("lag_ms")
-    rows = dec.select("table_name", utc_hour(F.col("ingest_time")).alias("hour"), lag)
+    rows = message_facts(_feed(spark, source_dir), "table_name", utc_hour(F.col("ingest_time")).alias("hour"), lag)
     q = F.percentile_approx("lag_ms", [0.5, 0.95, 0.99], accuracy)
     return (rows.groupBy("table_name", "hour")
             .agg(F.count(F.lit(1)).alias("messages"), F.max("lag_ms").alias("max_ms"), q.alias("_q"))

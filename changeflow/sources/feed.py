@@ -64,18 +64,20 @@ def reject_reason() -> Column:
             .when(op.isNull() | ~op.isin(*KNOWN_OPS), F.lit("unknown_op")))
 
 
-def split_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_feed(feed: DataFrame, with_copies: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split the feed into decodable messages (with envelope columns) and
     rejects ``topic, kafka_partition, kafka_offset, reason``.  Tombstones are
-    neither: they carry no change."""
-    parsed = with_envelope(distinct_messages(feed).where(F.col("msg_value").isNotNull()))
+    neither: they carry no change.  ``with_copies`` leaves it to the caller to
+    count messages that landed twice once."""
+    messages = feed if with_copies else distinct_messages(feed)
+    parsed = with_envelope(messages.where(F.col("msg_value").isNotNull()))
     parsed = parsed.withColumn("_reason", reject_reason())
     good = parsed.where(F.col("_reason").isNull())
     bad = parsed.where(F.col("_reason").isNotNull()).select(*MESSAGE_ID, F.col("_reason").alias("reason"))
     return good, bad
 
 
-def decoded_messages(feed: DataFrame) -> DataFrame:
+def decoded_messages(feed: DataFrame, with_copies: bool = False) -> DataFrame:
     """Decodable messages with routing fields, type, image and commit time.
 
     Columns: topic, kafka_partition, kafka_offset, ingest_time, msg_key,
@@ -83,7 +85,7 @@ def decoded_messages(feed: DataFrame) -> DataFrame:
     after object, else the before object, as JSON text), before, after,
     commit_ms, commit_lsn, change_lsn.
     """
-    good, _ = split_feed(feed)
+    good, _ = split_feed(feed, with_copies)
     env = F.col("_env")
     return good.select(
         *MESSAGE_ID, "ingest_time", "msg_key",
@@ -97,6 +99,15 @@ def decoded_messages(feed: DataFrame) -> DataFrame:
         env["source"]["change_lsn"].alias("change_lsn"))
 
 
+def message_facts(feed: DataFrame, *columns) -> DataFrame:
+    """A few small columns of every decodable message, each message once.
+
+    They are selected before copies are removed, so message texts are parsed
+    where they are read and never shuffled.
+    """
+    return decoded_messages(feed, with_copies=True).select(*MESSAGE_ID, *columns).distinct().drop(*MESSAGE_ID)
+
+
 def json_without_nulls(json_object: Column) -> Column:
     """A JSON object's fields as a map of JSON values with null-valued fields
     dropped; values keep their JSON types."""

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from changeflow.session import work_folder
 from changeflow.sources.tables import table_path
 from changeflow.streaming.syncs import (
-    HOUSE_TOPIC,
-    AUDIT_VALUES, AREA_VALUES, AreaTableSync, active_areas_rows, active_areas_sync, area_feed,
+    AREA_VALUES, AUDIT_VALUES, HOUSE_TOPIC, AreaTableSync, active_areas_rows, active_areas_sync, area_feed,
     contact_feed, contacts_rows, keyed_area_rows, run_until_drained, start_sync,
     user_contacts_sync,
 )

@@ -104,3 +104,13 @@ def test_hot_site_partition_is_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("job, heavy", [
+    (feed_jobs.change_counts_by_table_day, "msg_value"), (feed_jobs.replication_lag_quantiles, "msg_value"),
+    (houses.house_site_moves, "before"), (houses.append_constant, "before")])
+def test_only_small_columns_are_shuffled(spark, job, heavy):
+    """Copies are removed after the needed columns are selected."""
+    plan = _plan(job(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")))
+    exchanges = [part.split("\n\n")[0] for part in plan.split(") Exchange\n")[1:]]
+    assert exchanges and not any(f"{heavy}#" in part for part in exchanges)
