@@ -6,10 +6,12 @@ sigmoid(t[j] - s)``.  All grades share the weights, so few ratings of one grade
 still learn from the others.  The expected grade orders documents, and the tail
 probability of a grade or better selects them.
 
-Features are the words a text holds, and the first five and last two bytes of
-its words, each counted once and hashed into ``2 ** BITS`` places, and how many
-words repeat the one before.  Only those features that some grade holds clearly more or less often than chance get a weight, so
-the many words of a long text do not add up to noise.
+Features are the words a text holds, and the first five, first eight and last
+two bytes of its words, each counted once and hashed into ``2 ** BITS`` places,
+and how many words repeat the one before.  Every feature gets a weight; the less
+its texts' grades differ from the others', the more its weight is held down, so
+a rare word of poor texts counts while the many words of a long text do not add
+up to noise.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ BITS = 18
 REPEATS = (0.02, 0.1, 0.3)
 #: Most ratings that the model is fitted on; beyond that, those with the least hashes of their ids.
 MAX_RATINGS = 16_000
+#: Evidence (see ``evidence``) from which a feature's weight is held down no more than any other's.
+SURE = 50.0
 #: Least probability of the wanted grade, or better, at which a document is kept.
 LEAST_TAIL = 0.5
 
@@ -40,12 +44,13 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = words_of(texts)
     letters = words.data.astype(np.uint64) + np.uint64(1)
     begins = run_fingerprints(letters, words.starts, np.minimum(words.starts + 5, words.ends))
+    stems = run_fingerprints(letters, words.starts, np.minimum(words.starts + 8, words.ends))
     ends = run_fingerprints(letters, np.maximum(words.starts, words.ends - 2), words.ends)
     marks, row, n_words = words.fingerprints(), words.row(), np.diff(words.first)
     again = np.bincount(row[1:][(marks[1:] == marks[:-1]) & (row[1:] == row[:-1])], minlength=len(texts))
-    hashed = np.concatenate([marks, begins ^ np.uint64(1), ends ^ np.uint64(2)]) >> np.uint64(64 - BITS)
+    hashed = np.concatenate([marks, begins ^ np.uint64(1), stems ^ np.uint64(3), ends ^ np.uint64(2)]) >> np.uint64(64 - BITS)
     held = np.unique(np.concatenate([
-        np.tile(row, 3) << BITS | hashed.astype(np.int64),
+        np.tile(row, 4) << BITS | hashed.astype(np.int64),
         *(np.flatnonzero(again > share * n_words) << BITS | place for place, share in enumerate(REPEATS))]))
     return held & (1 << BITS) - 1, np.searchsorted(held >> BITS, np.arange(len(texts) + 1))
 
@@ -65,49 +70,56 @@ class OrdinalModel:
         return _sigmoid((sums[begins[1:]] - sums[begins[:-1]])[:, None] - self.thresholds)
 
 
-def telling(places: np.ndarray, row: np.ndarray, grades: np.ndarray, n_grades: int, least: float) -> np.ndarray:
-    """Which features some grade's texts hold ``least`` standard deviations more or less often than all texts."""
-    share = np.bincount(places, minlength=1 << BITS) / max(1, len(grades))
-    found = np.zeros(1 << BITS, bool)
+def evidence(places: np.ndarray, row: np.ndarray, grades: np.ndarray, n_grades: int) -> np.ndarray:
+    """How surely each feature's texts have some grade more or less often than the texts without it.
+
+    That is the likelihood ratio statistic of the clearest grade, which also
+    holds for features of few texts.
+    """
+    n, total = len(grades), np.bincount(places, minlength=1 << BITS)
+    found = np.zeros(1 << BITS)
     for grade in range(n_grades):
-        expected = (grades == grade).sum() * share
+        size = (grades == grade).sum()
         held = np.bincount(places[grades[row] == grade], minlength=1 << BITS)
-        found |= np.abs(held - expected) >= least * np.sqrt(expected * (1 - share) + 1)
+        gain = np.zeros(1 << BITS)
+        for seen, rows, columns in ((held, total, size), (total - held, total, n - size),
+                                    (size - held, n - total, size), (n - size - total + held, n - total, n - size)):
+            some = seen > 0
+            gain[some] += 2 * seen[some] * np.log(seen[some] * n / (rows * float(columns))[some])
+        found = np.maximum(found, gain)
     return found
 
 
 def fit(places: np.ndarray, begins: np.ndarray, grades: np.ndarray, n_grades: int,
-        least: float = 5.0, penalty: float = 1.0, steps: int = 200, rate: float = 0.05) -> OrdinalModel:
+        penalty: float = 1.0, steps: int = 200, rate: float = 0.05) -> OrdinalModel:
     """Most likely weights and thresholds, by gradient steps with running moments and a squared penalty.
 
-    ``places`` and ``begins`` are the rated texts' ``features``.
+    ``places`` and ``begins`` are the rated texts' ``features``.  The penalty is
+    on each weight divided by its feature's strength, which grows with the
+    evidence up to 1.
     """
-    row = np.repeat(np.arange(len(grades)), np.diff(begins))
-    told = telling(places, row, grades, n_grades, least)[places]
-    used, at = np.unique(places[told], return_inverse=True)
-    row = row[told]
+    row, places = np.repeat(np.arange(len(grades)), np.diff(begins)), places.astype(np.int64)
+    strength = np.minimum(1, evidence(places, row, grades, n_grades) / SURE)
+    size = len(strength)
     counts = np.bincount(grades, minlength=n_grades) + 1.0
     share = np.cumsum(counts)[:-1] / counts.sum()
     thresholds = np.log(share / (1 - share))
-    values = np.r_[np.zeros(len(used)), thresholds]  # weights, then thresholds
+    values = np.r_[np.zeros(size), thresholds]  # weights divided by strength, then thresholds
     mean, square = np.zeros(len(values)), np.zeros(len(values))
     for step in range(1, steps + 1):
-        weights, thresholds = values[:len(used)], values[len(used):]
-        score = np.bincount(row, weights[at], len(grades))
+        weights, thresholds = values[:size], values[size:]
+        score = np.bincount(row, (weights * strength)[places], len(grades))
         cuts = np.r_[-np.inf, thresholds, np.inf]
         above, below = _sigmoid(cuts[grades + 1] - score), _sigmoid(cuts[grades] - score)
         likely = np.maximum(above - below, 1e-9)
         slope = np.r_[  # of the log likelihood
-            np.bincount(at, (above + below - 1)[row], len(used)) - penalty * weights,
+            np.bincount(places, (above + below - 1)[row], size) * strength - penalty * weights,
             (np.bincount(grades + 1, above * (1 - above) / likely, n_grades + 1)
              - np.bincount(grades, below * (1 - below) / likely, n_grades + 1))[1:-1]]
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
-        size = rate * (1 - step / steps)
-        values = values + size * mean / (1 - 0.9 ** step) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-3)
-        values[len(used):] = np.maximum.accumulate(values[len(used):])
-    weights = np.zeros(1 << BITS, np.float32)
-    weights[used] = values[:len(used)]
-    return OrdinalModel(weights, values[len(used):])
+        values = values + rate * (1 - step / steps) * mean / (1 - 0.9 ** step) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-3)
+        values[size:] = np.maximum.accumulate(values[size:])
+    return OrdinalModel((values[:size] * strength).astype(np.float32), values[size:])
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

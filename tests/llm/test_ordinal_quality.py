@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from changeflow.llm.ordinal_quality import features, fit_ratings, grade, grades_of_labels
+from changeflow.llm.ordinal_quality import features, fit, fit_ratings, grade, grades_of_labels
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
@@ -20,10 +20,18 @@ def test_held_out_accuracy(spark, size):
     got = grade(docs, model, 2).select("doc.doc_id", "tail_probability", "expected_grade").join(ratings.where(held_out), "doc_id").toPandas()
     good, kept = got.grade == 2, got.tail_probability >= 0.5
     assert kept[good].mean() > (0.97 if size == "sf0.1" else 0.9)
-    assert (~kept[~good]).mean() > (0.8 if size == "sf0.1" else 0.5)  # toxic words are rare in few ratings
+    assert (~kept[~good]).mean() > (0.88 if size == "sf0.1" else 0.5)
     assert got[good].expected_grade.mean() > got[got.grade == 1].expected_grade.mean() + 0.3
 
 
+def test_rare_word_of_poor_texts_counts():
+    # Texts and grades are made up for the test: 5 of 80 poor texts, and no good one, hold one word more.
+    texts = ["some plain words"] * 395 + ["some plain words quarrelsome"] * 5
+    model = fit(*features(pa.array(texts)), np.array([2] * 320 + [1] * 80), 3)
+    plain, rare = model.tails(*features(pa.array(texts[-6:-4])))[:, 1]
+    assert rare < plain - 0.1
+
+
 def test_features_do_not_depend_on_neighbours():
     texts = ["one two", None, "", "two one two", "x"]
     places, begins = features(pa.array(texts, pa.string()))
