@@ -5,7 +5,8 @@ and of bounded degree: a greedy search from a few entry points proposes
 neighbours for each vector, and robust pruning keeps the nearest, then only
 those that no kept neighbour is nearer to by the factor ``slack``.  That leaves
 short edges around a vector and some long ones that lead a search across the
-shard.  Every query runs a beam search in every shard, and the shards' best are
+shard.  Equal vectors are one point of the graph, which stands for all their
+ids.  Every query runs a beam search in every shard, and the shards' best are
 ranked together by their inner products in double precision.
 
 Largest inner product is made nearest point by one more component that lifts
@@ -114,6 +115,34 @@ class NeighbourGraph:
         return chosen
 
 
+class _Names:
+    """The ids of each distinct vector, ascending: the first ``k`` and one more, as a query leaves out its own."""
+
+    def __init__(self, ids: np.ndarray, point: np.ndarray, k: int):
+        order = np.lexsort((ids, point))
+        ids, point = ids[order], point[order]
+        new = np.r_[True, (ids[1:] != ids[:-1]) | (point[1:] != point[:-1])]
+        ids, point = ids[new], point[new]
+        near = np.arange(len(ids)) - np.searchsorted(point, point) <= k
+        self.ids, self.k = ids[near], k
+        self.first = np.searchsorted(point[near], np.arange(point[-1] + 2))
+
+    def best(self, found: np.ndarray, score: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, id and score of the ``k`` best ids for each row of points found; ties go to the smaller id."""
+        row, score, found = np.nonzero(found >= 0)[0], score[found >= 0], found[found >= 0]
+        count = self.first[found + 1] - self.first[found]
+        ids = self.ids[np.arange(count.sum()) + np.repeat(self.first[found] - np.cumsum(count) + count, count)]
+        row, score = np.repeat(row, count), np.repeat(score, count)
+        order = np.lexsort((-score, ids, row))
+        order = order[ids[order] != asked[row[order]]]
+        once = np.ones(len(order), bool)
+        once[1:] = (ids[order[1:]] != ids[order[:-1]]) | (row[order[1:]] != row[order[:-1]])
+        order = order[once]
+        order = order[np.lexsort((ids[order], -score[order], row[order]))]
+        order = order[np.arange(len(order)) - np.searchsorted(row[order], row[order]) < self.k]
+        return row[order], ids[order], score[order]
+
+
 def _search_shards(batches: Iterator[pa.RecordBatch], k: int, longest: float) -> Iterator[pa.RecordBatch]:
     """Build the graph of each shard from its first rows, and answer the queries after them."""
     shard, rows, graph = None, [], None
@@ -138,6 +167,9 @@ def _search_shards(batches: Iterator[pa.RecordBatch], k: int, longest: float) ->
                 continue
             if graph is None:
                 ids, own = map(np.concatenate, zip(*rows))
+                own = np.ascontiguousarray(own + 0.0)  # makes -0.0 equal to 0.0 in its bytes too
+                _, first, point = np.unique(own.view(f"V{own.strides[0]}").ravel(), return_index=True, return_inverse=True)
+                own, known = own[first], _Names(ids, point, k)
                 lift = np.sqrt(np.maximum(longest ** 2 - np.einsum("nd,nd->n", own, own), 0))
                 graph = NeighbourGraph(np.column_stack([own, lift]) / longest, beam=max(BEAM, 2 * k))
             asked, queries = vectors(part)
@@ -146,13 +178,9 @@ def _search_shards(batches: Iterator[pa.RecordBatch], k: int, longest: float) ->
                 scale = np.linalg.norm(block, axis=1, keepdims=True)
                 found, _ = graph.search(np.column_stack([block / scale, np.zeros(len(block))]).astype(np.float32))
                 score = np.einsum("qcd,qd->qc", own[found], block)
-                score[(found < 0) | (ids[found] == names[:, None])] = -np.inf
-                best = np.argsort(-score, axis=1, kind="stable")[:, :k]
-                score, found = np.take_along_axis(score, best, 1), np.take_along_axis(ids[found], best, 1)
-                real = score > -np.inf
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(names, real.sum(1))), pa.array(found[real]), pa.array(score[real])],
-                    ["query_id", "vec_id", "score"])
+                row, near, score = known.best(found, score, names)
+                yield pa.RecordBatch.from_arrays([pa.array(names[row]), pa.array(near), pa.array(score)],
+                                                 ["query_id", "vec_id", "score"])
 
 
 def nearest(base: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:

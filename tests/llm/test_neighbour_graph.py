@@ -31,6 +31,14 @@ def test_recall_and_scores(spark):
     assert hits / 600 > 0.97
 
 
+def test_equal_vectors_and_repeated_ids(spark):
+    rows = rows_of([[1, 0]] * 3000) + rows_of([[2, 0]], 3000) * 100 + rows_of([[0.5, 0.1]] * 5, 3001)
+    base = spark.createDataFrame(rows, SCHEMA)
+    got = nearest(base, base.where("vec_id in (3, 3001)"), 10).orderBy("query_id", "rank").collect()
+    assert [r.vec_id for r in got if r.query_id == 3] == [3000, 0, 1, 2, 4, 5, 6, 7, 8, 9]
+    assert [r.vec_id for r in got if r.query_id == 3001] == [3000, *range(9)]
+
+
 def test_edges_are_bounded_and_name_other_vectors():
     graph = NeighbourGraph(np.random.default_rng(2).normal(size=(500, 8)), degree=10, beam=20)
     assert graph.edges.shape == (500, 10)
