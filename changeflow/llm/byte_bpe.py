@@ -15,6 +15,7 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 CHUNK, OVERLAP = 1 << 16, 1 << 10
 #: The pattern looks at most so far past the end of a pre-token.
 _LOOKAHEAD = 3
+#: Longest run of white space that the tokenizer's own pattern matcher is given.
+_MOST_BLANKS = 100_000
+_BLANKS = regex.compile(rf"\s{{{_MOST_BLANKS}}}")
 
 
 def multilingual_ranks(folder: str | None = None) -> str:
@@ -51,6 +55,11 @@ def token_bytes(path: str) -> dict[int, bytes]:
 
 
 def encode_ids(text: str, path: str) -> bytes:
+    """The ids of a text, as little-endian unsigned 32-bit integers."""
+    if len(text) > _MOST_BLANKS and _BLANKS.search(text):
+        # The tokenizer's own matcher runs out of stack on such a run of white space.
+        pieces = (encoder(path)._encode_single_piece(m.group().encode()) for m in regex.finditer(PATTERN, text))
+        return np.fromiter(chain.from_iterable(pieces), "<u4").tobytes()
     return np.array(encoder(path).encode_ordinary(text), "<u4").tobytes()
 
 

@@ -27,7 +27,7 @@ from changeflow.llm.staging import staged
 
 ARITY = 8
 #: Levels with at most this many nodes (about half a KB each) are broadcast.
-UPPER_NODES = 8192
+UPPER_NODES = 512
 _TOP = 1000  # levels of the tree over the groups are counted from here
 
 _CLIMB = """
@@ -35,8 +35,8 @@ WITH RECURSIVE climb(node, level, subroot, proof, leaves) AS (
   SELECT node, level, subroot, proof, leaves FROM {starts}
   UNION ALL
   SELECT HINT n.parent, n.parent_level, c.subroot, concat(c.proof, unhex(n.before), unhex(n.after)),
-         transform(c.leaves, x -> named_struct('id', x.id, 'digest', x.digest,
-                                               'folded', sha2(concat(n.before, x.folded, n.after), 256)))
+         transform(c.leaves, x -> named_struct('id', x.id, 'digest', x.digest, 'folded',
+             unhex(sha2(concat(n.before, lower(hex(x.folded)), n.after), 256))))
   FROM climb c JOIN {links} n ON c.node = n.node)
 SELECT * FROM climb WHERE level >= {top}
 """
@@ -57,7 +57,7 @@ def _numbered(rows: DataFrame, by: list[str]) -> DataFrame:
     # One row for each shuffle partition, so this window stays small.
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = dealt.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
-    return dealt.join(parts, "part").select(*rows.columns, (F.col("before") + F.col("place")).alias("position"))
+    return dealt.join(F.broadcast(parts), "part").select(*rows.columns, (F.col("before") + F.col("place")).alias("position"))
 
 
 def _name(level: int, at: str) -> Column:
@@ -148,8 +148,8 @@ def audit(rows: DataFrame, fields: list[str], group: str, order: str, received:
     def folded(x: Column, i: Column) -> Column:
         before, after = _siblings(i, F.col("nodes.digest"))
         up = F.coalesce(x["copy"], x["digest"])
-        return F.struct(x["id"].alias("id"), x["digest"].alias("digest"),
-                        F.when(F.col("left") == 1, up).otherwise(F.sha2(F.concat(before, up, after), 256)).alias("folded"))
+        up = F.when(F.col("left") == 1, up).otherwise(F.sha2(F.concat(before, up, after), 256))
+        return F.struct(x["id"].alias("id"), F.unhex(x["digest"]).alias("digest"), F.unhex(up).alias("folded"))
 
     climbed = runs.join(subroots.select("tree", F.col("digest").alias("subroot")), "tree").select(
         F.when(F.col("left") == 1, _name(0, "run")).otherwise(_name(1, "run")).alias("node"),
@@ -163,9 +163,13 @@ def audit(rows: DataFrame, fields: list[str], group: str, order: str, received:
             climbed = _climb(climbed, links.where(F.col("level") <= wide), wide + 1)
             links = links.where(F.col("level") > wide)
         climbed = _climb(climbed, links, top, "/*+ BROADCAST(n) */")
-    before, after = _siblings(F.col("i"), F.col("leaves.digest"))
-    proof = F.concat(before, after, F.lower(F.hex("proof")))
-    return (climbed.select("subroot", "proof", "leaves", F.posexplode("leaves").alias("i", "own"))
-            .select("own.id", F.col("own.digest").alias("leaf"), "subroot", F.lit(root).alias("root"),
-                    F.sha2(proof, 256).alias("proof_sha256"), F.col("own.folded").alias("folded_root"),
-                    (F.col("own.folded") == F.lit(root)).alias("verified")))
+    def text(digest: Column) -> Column:
+        return F.lower(F.hex(digest))
+
+    before, after = _siblings(F.col("i"), F.col("digests"))
+    return (climbed.select("subroot", "proof", F.transform("leaves.digest", text).alias("digests"),
+                           F.posexplode("leaves").alias("i", "own"))
+            .select("own.id", text(F.col("own.digest")).alias("leaf"), "subroot", F.lit(root).alias("root"),
+                    F.sha2(F.concat(before, after, text(F.col("proof"))), 256).alias("proof_sha256"),
+                    text(F.col("own.folded")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))

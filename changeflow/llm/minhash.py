@@ -274,7 +274,8 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, list_size: in
     candidates = least_members(_grouped(_paired(posted, F.lit(1), list_size)).mapInArrow(_merge, "a long, b long"))
     members = staged(classes.join(candidates.select(F.col("node").alias("class"), F.col("component").alias("group")), "class")
                      .select("group", "class", "doc_id", "n_shingles"), "candidates")
-    compared = texts.join(_paired(members, F.col("n_shingles"), group_shingles), "doc_id")
+    # Merged at every size: the candidates grow with the corpus, so no plan may count on sending them to every task.
+    compared = texts.join(_paired(members, F.col("n_shingles"), group_shingles).hint("merge"), "doc_id")
     parts = least_members(_grouped(compared).mapInArrow(partial(_confirm, similarity=similarity), "a long, b long"))
     named = classes.join(parts.select(F.col("node").alias("class"), "component"), "class", "left").select(
         "class", "doc_id", F.coalesce("component", "class").alias("part"))

@@ -22,11 +22,11 @@ def range_ends(frame: DataFrame, column: str) -> list[int]:
     many rows there are.  The last is the greatest id; empty without ids.
     """
     parts = RANGES_PER_PARTITION * shuffle_partitions(frame)
-    greatest = frame.agg(F.max(column)).first()[0]
-    if greatest is None:
-        return []
-    ends = frame.approxQuantile(column, [i / parts for i in range(1, parts)], 0.25 / parts)
-    return sorted({int(x) for x in ends} | {greatest})
+    ids = frame.where(F.col(column).isNotNull())
+    # Quantiles come as doubles, which cannot name every long id, so they only say where to part the ids.
+    cuts = sorted({int(x) for x in ids.approxQuantile(column, [i / parts for i in range(1, parts)], 0.25 / parts)})
+    last = ids.groupBy(range_of(column, [*cuts, 2**63 - 1])[0].alias("range")).agg(F.max(column).alias("last"))
+    return sorted(r["last"] for r in last.collect())
 
 
 def range_of(column: str, ends: list[int], with_next: bool = False) -> Column:
@@ -40,9 +40,10 @@ def range_of(column: str, ends: list[int], with_next: bool = False) -> Column:
 
     @F.pandas_udf("array<int>")
     def place(ids: pd.Series) -> pd.Series:
-        values = ids.fillna(last[0] - 1).to_numpy(np.int64)
+        values = ids.to_numpy(np.int64)
         own = np.searchsorted(last, values)
-        ending = (last[own] == values) & with_next
+        ending = (last[np.minimum(own, len(last) - 1)] == values) & with_next
         return pd.Series([[a, (a + 1) % len(last)] if more else [a] for a, more in zip(own.tolist(), ending.tolist())])
 
-    return place(F.col(column))
+    # Without nulls a batch keeps its whole numbers; with them, pandas would make them doubles.
+    return F.when(F.col(column).isNull(), F.array(F.lit(0))).otherwise(place(F.coalesce(column, F.lit(int(last[0])))))

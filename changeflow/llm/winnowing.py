@@ -79,7 +79,9 @@ def _with_next(batches: Iterator[pa.RecordBatch], gram: int, window: int) -> Ite
         rows = []
         for place, guest, doc, text in zip(*(part.column(c).to_pylist() for c in ("range", "guest", "doc_id", "text"))):
             marks = winnow(text, gram, window)[0]
-            if held and held[0] == place:
+            if held:
+                if held[0] != place:
+                    raise ValueError(f"the document after {held[1]} did not come")
                 rows.append(compared(*held[1:], text, marks))
             held = None if guest or doc is None else (place, doc, text, marks)
             if doc is None:
@@ -87,6 +89,8 @@ def _with_next(batches: Iterator[pa.RecordBatch], gram: int, window: int) -> Ite
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(x) if n != "doc_id" else pa.array(x, pa.int64())
                                               for n, x in zip(names, zip(*rows))], names)
+    if held:
+        raise ValueError(f"the document after {held[1]} did not come")
 
 
 def compare_with_next(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:

@@ -24,3 +24,12 @@ def test_ids_equal_those_of_whole_texts(spark, size, overlap):
 
 def test_empty_table(spark):
     assert encode(spark.createDataFrame([], "doc_id long, text string"), multilingual_ranks()).count() == 0
+
+
+def test_very_long_runs_of_blanks(spark):
+    texts = [" " * 2_000_000, "a" + "\n" * 150_000 + " b's 12", "x" * 300_000]
+    ranks = multilingual_ranks()
+    got = decode(encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ranks), ranks).collect()
+    assert {r.doc_id: bytes(r.decoded).decode() for r in got} == dict(enumerate(texts))
+    ids = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in got}
+    assert ids[1] == encoder(ranks).encode_ordinary(texts[1])

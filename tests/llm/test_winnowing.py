@@ -43,6 +43,22 @@ def test_each_document_meets_the_next_lower_id(spark):
         assert got[i].near_edited == likeness(winnow(text)[0], winnow(edited)[0])
 
 
+def test_large_random_ids_lose_no_document(spark):
+    rng = random.Random(8)
+    ids = [rng.getrandbits(62) for _ in range(2000)] + [2**60 - 1, 5, 2**63 - 1, -2**63]
+    rows = [(i, f"text of {i}") for i in ids] + [(None, f"none {i}") for i in range(20)]
+    rng.shuffle(rows)
+    got = compare_with_next(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows)
+    order = sorted(ids, reverse=True)
+    after = {i: f"text of {j}" for i, j in zip(order, order[1:] + order[:1])}
+    for r in got:
+        if r.doc_id is not None:
+            text = f"text of {r.doc_id}"
+            half = len(text) // 2
+            assert r.edited_sha256 == hashlib.sha256((text[:len(text) - half] + after[r.doc_id][:half]).encode()).hexdigest()
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, range string, guest string"
     rows = [(1, "same", "", ""), (1, "same", "", ""), (None, "x" * 100_000, "", ""), (None, None, "", "")]
