@@ -3,11 +3,15 @@
 ``run(spark, folder)`` applies the stages to ``<folder>/documents.parquet``
 (``doc_id, text, lang, source, n_chars``); the quality model is fitted on
 ``<folder>/labels.parquet``.  Every stage but the last returns the same columns.
+
+Ids may be null or repeat: stages judge rows by id and text.  A null text counts
+as empty and stays null until it is encoded.  A table without documents gives
+one without rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow.llm import byte_bpe, ordinal_quality, simhash, substring_dedup, temperature_mixing
@@ -22,9 +26,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the document with the least id."""
-    others = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near-duplicates, keep the document with the least id.
+
+    Rows are told apart by id and text: two texts under one id are judged alone,
+    and of rows that repeat both, one stays.
+    """
+    row = F.xxhash64("doc_id", "text").alias("row")
+    groups = (simhash.near_duplicates(docs.select(row.alias("doc_id"), "text"))
+              .groupBy(F.col("doc_id").alias("row")).agg(F.max("component_id").alias("component"), F.count("*").alias("copies")))
+    rows = staged(groups.join(docs.groupBy(row).agg(F.min("doc_id").alias("id")), "row"), "grouped-rows")
+    first = rows.groupBy("component").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"), F.count("*").alias("rows"))
+    others = rows.join(first.where("rows > 1"), "component").where("row <> first.row").select("row")
+    kept = docs.withColumn("row", F.xxhash64("doc_id", "text")).join(others, "row", "left_anti")
+    repeated = rows.where("copies > 1").select("row")
+    once = kept.join(repeated, "row", "left_semi").dropDuplicates(["row"])
+    return kept.join(repeated, "row", "left_anti").unionByName(once).select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,14 +52,21 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat small sources until the mixture is even enough, and shuffle every epoch."""
-    return temperature_mixing.mix(docs).orderBy("epoch", "place").select("doc.*")
+    """Repeat small sources until the mixture is even enough: a document comes once for each epoch that takes it."""
+    return temperature_mixing.mix(docs).select("doc.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode the texts: ``doc_id, n_tokens`` and ``ids`` as little-endian unsigned 32-bit integers."""
-    encoded = byte_bpe.encode(docs, byte_bpe.multilingual_ranks())
-    return encoded.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), "ids")
+    """Encode the texts: ``doc_id, n_tokens``, and ``ids`` as little-endian unsigned 32-bit integers.
+
+    ``epoch`` numbers the copies of a document from 0; in the order of ``epoch``
+    and ``place``, every epoch is shuffled anew.
+    """
+    encoded = byte_bpe.encode(docs, byte_bpe.multilingual_ranks()).withColumn("row", F.xxhash64("doc_id", "ids"))
+    copies = Window.partitionBy("row").orderBy("doc_id")  # as many as the mixture has epochs
+    return (encoded.withColumn("epoch", F.row_number().over(copies) - 1)
+            .select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), "ids", "epoch",
+                    F.xxhash64("row", "epoch").alias("place")))
 
 
 STAGES = [
