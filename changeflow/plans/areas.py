@@ -152,6 +152,10 @@ SELECT SITE_CODE AS wh_code, WAREHOUSE_CODE AS wms_wh_code, SITE_COS_NAME AS wh_
   HOUSE_CODE AS wh_area_code, HOUSE_NAME AS wh_area_name, TEMPERATE_ZONE AS temperature_zone,
   TEMPERATURE AS area_temperature_info FROM k
 """
+AREA_COUNTS_BY_WAREHOUSE_SQL = "WITH " + _CURRENT_CTES.format(hw="", sw="") + """
+SELECT WAREHOUSE_CODE AS wms_wh_code, TEMPERATE_ZONE AS temperature_zone, count(*) AS areas
+FROM j WHERE REC_STATUS = '1' GROUP BY ALL
+"""
 AREA_KEY_CONFLICTS_SQL = "WITH " + _CURRENT_CTES.format(hw="", sw="") + """
 SELECT SITE_CODE AS wh_code, WAREHOUSE_CODE AS wms_wh_code, HOUSE_CODE AS wh_area_code,
   count(*) AS houses, list(HOUSE_ID ORDER BY HOUSE_ID) AS house_ids

@@ -35,10 +35,10 @@ class BatchFolders:
     def _path(self, batch_id: int, attempt: str) -> str:
         return f"{self.root}/{BATCH_COL}={int(batch_id)}/attempt={attempt}"
 
-    def write(self, df: DataFrame, batch_id: int, fmt: str = "parquet") -> str:
+    def write(self, df: DataFrame, batch_id: int, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> str:
         """Write one attempt of a batch; returns the attempt id."""
         attempt = f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
-        df.write.format(fmt).save(self._path(batch_id, attempt))
+        df.write.format(fmt).partitionBy(*partition_by).save(self._path(batch_id, attempt))
         self._committed[int(batch_id)] = attempt
         return attempt
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from changeflow.session import work_folder
 from changeflow.sources.tables import table_path
 from changeflow.streaming.syncs import (
-    AREA_VALUES, AUDIT_VALUES, HOUSE_TOPIC, AreaTableSync, active_areas_rows, active_areas_sync, area_feed,
+    AREA_VALUES, AUDIT_VALUES, HOUSE_TOPIC, AreaCountsSync, AreaTableSync, active_areas_rows, active_areas_sync, area_feed,
     contact_feed, contacts_rows, keyed_area_rows, run_until_drained, start_sync,
     user_contacts_sync,
 )
@@ -196,6 +196,17 @@ def stream_sync_active_areas(spark: SparkSession, source_dir: str, state_dir: st
     return active_areas_rows(sync)
 
 
+def stream_area_counts_by_warehouse(spark: SparkSession, source_dir: str, state_dir: str | None = None,
+                                    checkpoint_dir: str | None = None) -> DataFrame:
+    """Keep the number of active areas per warehouse and temperature zone while
+    both change logs stream in; returns the counts once all landed changes are applied."""
+    state_dir, checkpoint_dir = _folders(spark, "area-counts", state_dir, checkpoint_dir)
+    sync = AreaCountsSync(spark, state_dir)
+    feed = area_feed(spark, table_path(source_dir, "house_changes"), table_path(source_dir, "site_changes"))
+    _drain_continuous(start_sync(feed, sync, checkpoint_dir))
+    return sync.current()
+
+
 def stream_sync_user_contacts(spark: SparkSession, source_dir: str, state_dir: str | None = None,
                               checkpoint_dir: str | None = None) -> DataFrame:
     """The member-contacts sync run continuously, stopped once drained; returns the table."""

@@ -22,7 +22,7 @@ from changeflow.sources.change_tables import DELETE
 from changeflow.sources.tables import (
     HOUSE_LOG_SCHEMA, MEMBER_LOG_SCHEMA, PHONE_CT_SCHEMA, SITE_LOG_SCHEMA, stream_table,
 )
-from changeflow.streaming.maintained import ChangeSide, KeyedRollup, LeftJoinSync
+from changeflow.streaming.maintained import ChangeSide, KeyedCounts, KeyedRollup, LeftJoinSync
 
 PROGRESS_INTERVAL = "5 seconds"
 
@@ -190,6 +190,39 @@ class AreaTableSync:
         return rows.where(miss)
 
 
+class AreaCountsSync:
+    """The number of active areas per warehouse and temperature zone.
+
+    The joined view holds only the two counted columns, so changes to others
+    end there.
+    """
+
+    FIELDS = ["wms_wh_code", "temperature_zone"]
+
+    def __init__(self, spark: SparkSession, state_dir: str, snapshot_every: int = 20):
+        self.root = state_dir.rstrip("/")
+        row = T.StructType([ACTIVE_AREA_ROW[f] for f in self.FIELDS])
+        self.joined = LeftJoinSync(spark, state_dir, HOUSE_SIDE, SITE_SIDE, "SITE_CODE", self._view, row, snapshot_every)
+        self.counts = KeyedCounts(spark, state_dir, self.joined.target, self.FIELDS, snapshot_every)
+
+    @classmethod
+    def _view(cls, house: Column, site: Column):
+        keep, area = active_area_view(house, site)
+        return keep, F.struct(*[area[f].alias(f) for f in cls.FIELDS])
+
+    def initialize(self) -> "AreaCountsSync":
+        self.joined.initialize()
+        self.counts.initialize()
+        return self
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.joined.process_batch(batch, batch_id)
+        self.counts.process_batch(batch_id)
+
+    def current(self) -> DataFrame:
+        return self.counts.current().withColumnRenamed("n", "areas")
+
+
 # -- running ---------------------------------------------------------------
 
 def claim_state(spark: SparkSession, root: str, checkpoint_dir: str) -> None:
