@@ -18,10 +18,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.functions.columns import change_key, instant
+from changeflow.functions.columns import MICROS_PER_DAY, change_key, instant
 from changeflow.operators.changes import current_rows
 from changeflow.operators.cuts import left_join_changes_at_cuts, versions_at_cuts
-from changeflow.operators.sequences import range_bucket, with_least_after, with_running_sum
+from changeflow.operators.sequences import range_bucket, with_least_after, with_neighbour, with_running_sum
+from changeflow.operators.spans import left_join_spans, merged_spans, row_spans
 from changeflow.plans.houses import AS_OF, _rank_top
 from changeflow.sources.tables import read_table
 
@@ -325,6 +326,86 @@ def daily_area_change_batches(spark: SparkSession, source_dir: str,
                        F.col("new.wms_wh_code").alias("wms_wh_code"))
 
 
+def active_areas_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of every active area, with the time from which and until which it held."""
+    house, site = _logs(spark, source_dir)
+    active = row_spans(house, "HOUSE_ID").where(F.col("_row.REC_STATUS") == "1")
+    pieces = left_join_spans(active, row_spans(site, "SITE_CODE"), "SITE_CODE")
+    columns = area_row(F.col("_row"), F.col("_right"), AREA_COLUMNS + AUDIT_COLUMNS)
+    return merged_spans(pieces, F.struct(*columns)).select(
+        F.col("_key").alias("id"), F.col("_from").alias("valid_from"), F.col("_to").alias("valid_to"), "_row.*")
+
+
+def sync_active_areas_rejects(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Active areas that each day's batch writes although a keyed table cannot hold them, with the reason.
+
+    A batch brings the target from the view at the start of its UTC day to the
+    view a day later, and writes the rows that are new or differ then.  With
+    ``output_dir``, the rejects are kept there, in a folder for each day; a day
+    that is run again replaces its own.
+    """
+    house, site = _logs(spark, source_dir)
+    active = row_spans(house, "HOUSE_ID").where(F.col("_row.REC_STATUS") == "1")
+    pieces = left_join_spans(active, row_spans(site, "SITE_CODE"), "SITE_CODE")
+    rows = pieces.select("_key", F.struct(*area_row(F.col("_row"), F.col("_right"), AREA_COLUMNS + AUDIT_COLUMNS)).alias("_area"),
+                         F.col("_right").isNotNull().alias("_mapped"), F.unix_micros("_from").alias("_since"), F.unix_micros("_to").alias("_until"))
+    # Only the row that holds as a day ends counts; it holds for as many midnights as its span covers.
+    # A change at midnight belongs to the day that begins, so a span that ends there still holds for the day before.
+    seen = (rows.withColumn("_day", F.floor(F.col("_since") / MICROS_PER_DAY))
+            .withColumn("_last", F.floor(F.col("_until") / MICROS_PER_DAY) - 1).where("_last is null or _last >= _day"))
+    before = with_neighbour(seen, ["_key"], ["_since"], range_bucket(seen, F.col("_since")), ["_last", "_area"], "previous", prefix="_before")
+    same = (F.col("_before_last") == F.col("_day") - 1) & F.col("_before_area").eqNullSafe(F.col("_area"))
+    reason = (F.when(F.col("_area.wh_code").isNull(), "no_site_code").when(~F.col("_mapped"), "no_mapping")
+              .when(F.col("_area.wms_wh_code").isNull(), "no_warehouse_code").when(F.col("_area.wh_area_code").isNull(), "no_area_code"))
+    rejects = before.where(~F.coalesce(same, F.lit(False))).select(
+        F.date_from_unix_date(F.col("_day").cast("int")).alias("day"), F.col("_key").alias("id"), "_area.wh_code", "_area.wh_area_code",
+        reason.alias("reason")).where("reason is not null")
+    if output_dir is None:
+        return rejects
+    rejects.write.partitionBy("day").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(output_dir)
+    return spark.read.schema(rejects.schema).parquet(output_dir).select(rejects.columns)
+
+
+SYNC_ACTIVE_AREAS_REJECTS_SQL = """
+WITH hk AS (SELECT CASE WHEN op = 'd' THEN "before".HOUSE_ID ELSE "after".HOUSE_ID END AS k, seq, op, "after" AS a, commit_time AS t FROM house_changes),
+sk AS (SELECT CASE WHEN op = 'd' THEN "before".SITE_CODE ELSE "after".SITE_CODE END AS k, seq, op, "after" AS a, commit_time AS t FROM site_changes),
+days AS (SELECT unnest(generate_series(min(t)::DATE, max(t)::DATE + 2, INTERVAL 1 DAY))::DATE AS d FROM (SELECT t FROM hk UNION ALL SELECT t FROM sk)),
+hv AS (SELECT d, k, arg_max({'op': op, 'a': a}, seq) AS h FROM days JOIN hk ON t < d::TIMESTAMP AT TIME ZONE 'UTC' WHERE k IS NOT NULL GROUP BY ALL),
+sv AS (SELECT d, k, arg_max({'op': op, 'a': a}, seq) AS s FROM days JOIN sk ON t < d::TIMESTAMP AT TIME ZONE 'UTC' WHERE k IS NOT NULL GROUP BY ALL),
+v AS (SELECT hv.d, hv.k, sv.k IS NOT NULL AS mapped, s.a.WAREHOUSE_CODE AS w, h.a AS a,
+    {'a': h.a, 'w': s.a.WAREHOUSE_CODE, 'n': s.a.SITE_COS_NAME} AS r
+  FROM hv LEFT JOIN sv ON sv.d = hv.d AND sv.k = h.a.SITE_CODE AND s.op <> 'd' WHERE h.op <> 'd' AND h.a.REC_STATUS = '1')
+SELECT (n.d - 1)::DATE AS day, n.k AS id, n.a.SITE_CODE AS wh_code, n.a.HOUSE_CODE AS wh_area_code,
+  CASE WHEN n.a.SITE_CODE IS NULL THEN 'no_site_code' WHEN NOT n.mapped THEN 'no_mapping'
+    WHEN n.w IS NULL THEN 'no_warehouse_code' ELSE 'no_area_code' END AS reason
+FROM v n LEFT JOIN v o ON o.k = n.k AND o.d = n.d - 1
+WHERE (o.k IS NULL OR o.r IS DISTINCT FROM n.r) AND (n.a.SITE_CODE IS NULL OR n.w IS NULL OR n.a.HOUSE_CODE IS NULL)
+"""
+
+
+# The same history from the times at which anything changed for a house: its own
+# changes and those of the sites it has named, each evaluated as of that time.
+ACTIVE_AREAS_HISTORY_SQL = """
+WITH hk AS (SELECT DISTINCT ON (seq) CASE WHEN op = 'd' THEN "before".HOUSE_ID ELSE "after".HOUSE_ID END AS k, seq, op, "after" AS a, commit_time AS t
+  FROM house_changes),
+sk AS (SELECT DISTINCT ON (seq) CASE WHEN op = 'd' THEN "before".SITE_CODE ELSE "after".SITE_CODE END AS k, seq, op, "after" AS a, commit_time AS t
+  FROM site_changes),
+times AS (SELECT k, t FROM hk WHERE k IS NOT NULL UNION SELECT hk.k, sk.t FROM hk JOIN sk ON hk.a.SITE_CODE = sk.k WHERE hk.k IS NOT NULL),
+hv AS (SELECT times.k, times.t, arg_max({'op': op, 'a': a}, seq) AS h FROM times JOIN hk ON hk.k = times.k AND hk.t <= times.t GROUP BY ALL),
+sv AS (SELECT hv.k, hv.t, arg_max({'op': sk.op, 'a': sk.a}, sk.seq) AS s FROM hv JOIN sk ON sk.k = hv.h.a.SITE_CODE AND sk.t <= hv.t GROUP BY ALL),
+v AS (SELECT hv.k, hv.t, h.op <> 'd' AND coalesce(h.a.REC_STATUS = '1', false) AS held, {
+    'wh_code': h.a.SITE_CODE, 'wms_wh_code': CASE WHEN s.op <> 'd' THEN s.a.WAREHOUSE_CODE END,
+    'wh_name': CASE WHEN s.op <> 'd' THEN s.a.SITE_COS_NAME END, 'wh_area_code': h.a.HOUSE_CODE, 'wh_area_name': h.a.HOUSE_NAME,
+    'temperature_zone': h.a.TEMPERATE_ZONE, 'area_temperature_info': h.a.TEMPERATURE, 'create_time': h.a.CREATE_TIME,
+    'created_by': h.a.CREATED_BY, 'update_time': h.a.UPDATE_TIME, 'updated_by': h.a.UPDATED_BY} AS r
+  FROM hv LEFT JOIN sv ON sv.k = hv.k AND sv.t = hv.t),
+n AS (SELECT *, lag({'held': held, 'r': CASE WHEN held THEN r END}) OVER (PARTITION BY k ORDER BY t) AS p FROM v),
+e AS (SELECT *, lead(t) OVER (PARTITION BY k ORDER BY t) AS until FROM n
+  WHERE p IS NULL OR p IS DISTINCT FROM {'held': held, 'r': CASE WHEN held THEN r END})
+SELECT k AS id, t AS valid_from, until AS valid_to, unnest(r) FROM e WHERE held
+"""
+
+
 def site_change_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each site mapping change, the number of houses at that site just before it.
 

@@ -10,7 +10,10 @@ input is assumed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DELETE, INSERT, UPDATE_OLD, UPDATE_NEW = 1, 2, 3, 4
@@ -125,3 +128,58 @@ def read_change_table_jdbc(spark, url: str, table: str, properties: dict | None
     ranges = split_positions(bytes(bounds[0]), bytes(bounds[1]), partitions)
     return spark.read.jdbc(url, table, predicates=position_predicates(ranges, column, dialect),
                            properties=props)
+
+
+@dataclass
+class LiveChangeTable:
+    """A change table that grows at its end and may be purged at its start.
+
+    ``read(after, upto)`` gives the rows with ``after < start_lsn <= upto``, and
+    ``bounds()`` the positions from which on rows are still held and up to which
+    they have been committed (None while there are none).  Positions compare as
+    unsigned bytes; ``b""`` lies before all of them.
+    """
+    read: Callable[[bytes, bytes], DataFrame]
+    bounds: Callable[[], tuple[bytes | None, bytes | None]]
+
+
+def landed_change_table(spark: SparkSession, path: str, schema) -> LiveChangeTable:
+    """A change table landed as Parquet; the bounds of a range reach its scan as filters."""
+    def rows() -> DataFrame:
+        return spark.read.schema(schema).parquet(path)
+
+    def bounds() -> tuple[bytes | None, bytes | None]:
+        low, high = rows().agg(F.min("start_lsn"), F.max("start_lsn")).first()
+        return low and bytes(low), high and bytes(high)
+
+    def read(after: bytes, upto: bytes) -> DataFrame:
+        return rows().where((F.col("start_lsn") > F.lit(after)) & (F.col("start_lsn") <= F.lit(upto)))
+
+    return LiveChangeTable(read, bounds)
+
+
+def range_predicates(after: bytes, upto: bytes, parts: int, column: str = "start_lsn", dialect: str = "sqlserver") -> list[str]:
+    """Conditions that part the positions ``after < p <= upto`` into ranges of equal width, one for each task."""
+    cuts = [after, *(start for start, _ in split_positions(after.rjust(len(upto), b"\0"), upto, parts)[1:]), upto]
+    return [f"{column} > {_binary_literal(a, dialect)} AND {column} <= {_binary_literal(b, dialect)}"
+            for a, b in zip(cuts, cuts[1:]) if a < b] or ["1 = 0"]
+
+
+def jdbc_change_table(spark: SparkSession, url: str, table: str, bounds_query: str, properties: dict | None = None,
+                      partitions: int = 8, dialect: str = "sqlserver") -> LiveChangeTable:
+    """A change table in a database, each range read by ``partitions`` tasks.
+
+    ``bounds_query`` selects the lowest position that is still complete and the
+    highest one, such as ``SELECT sys.fn_cdc_get_min_lsn('dbo_member_phone') AS
+    low, sys.fn_cdc_get_max_lsn() AS high``.
+    """
+    props = {k: str(v) for k, v in (properties or {}).items()}
+
+    def bounds() -> tuple[bytes | None, bytes | None]:
+        low, high = spark.read.jdbc(url, f"({bounds_query}) b", properties=props).first()
+        return low and bytes(low), high and bytes(high)
+
+    def read(after: bytes, upto: bytes) -> DataFrame:
+        return spark.read.jdbc(url, table, predicates=range_predicates(after, upto, partitions, dialect=dialect), properties=props)
+
+    return LiveChangeTable(read, bounds)

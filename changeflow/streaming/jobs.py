@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.session import work_folder
-from changeflow.sources.tables import table_path
+from changeflow.sources.change_tables import LiveChangeTable, landed_change_table
+from changeflow.sources.tables import PHONE_CT_SCHEMA, table_path
 from changeflow.streaming.syncs import (
-    AREA_VALUES, AUDIT_VALUES, HOUSE_TOPIC, AreaCountsSync, AreaTableSync, active_areas_rows, active_areas_sync, area_feed,
-    contact_feed, contacts_rows, keyed_area_rows, run_until_drained, start_sync,
-    user_contacts_sync,
+    AREA_VALUES, AUDIT_VALUES, HOUSE_TOPIC, AreaCountsSync, AreaTableSync, PositionSync, active_areas_rows,
+    active_areas_sync, area_feed, contact_feed, contacts_rows, keyed_area_rows, member_feed, phone_feed, run_until_drained,
+    start_sync, user_contacts_sync, with_heartbeat,
 )
 
 AREA_COLUMNS = ["wh_code", "wms_wh_code", "wh_name", "wh_area_code", "wh_area_name",
@@ -109,6 +110,27 @@ def sync_user_contacts(spark: SparkSession, source_dir: str, state_dir: str | No
     return contacts_rows(sync)
 
 
+def run_live_user_contacts(spark: SparkSession, member_path: str, phones: LiveChangeTable, state_dir: str,
+                           checkpoint_dir: str, available_now: bool = True):
+    """Start the member-contacts sync over the member log and a live phone change table,
+    which every batch reads on from the last commit position; returns ``(query, sync)``."""
+    sync = PositionSync(spark, user_contacts_sync(spark, state_dir), phones, phone_feed)
+    feed = with_heartbeat(member_feed(spark, member_path))
+    return start_sync(feed, sync, checkpoint_dir, available_now=available_now), sync
+
+
+def sync_user_contacts_by_position(spark: SparkSession, source_dir: str, state_dir: str | None = None,
+                                   checkpoint_dir: str | None = None) -> DataFrame:
+    """Keep the member-contacts table with the phone change table read in ranges of
+    commit positions, each from where the last ended; returns the table.  Run again
+    with the same folders, it reads on from the last position."""
+    state_dir, checkpoint_dir = _folders(spark, "live-contacts", state_dir, checkpoint_dir)
+    phones = landed_change_table(spark, table_path(source_dir, "phone_ct"), PHONE_CT_SCHEMA)
+    query, sync = run_live_user_contacts(spark, table_path(source_dir, "member_changes"), phones, state_dir, checkpoint_dir)
+    run_until_drained(query)
+    return contacts_rows(sync)
+
+
 # -- feeds and aggregates ------------------------------------------------------
 
 MEMBER_PHONE_TOPIC = "wms_src.dbo.member_phone"

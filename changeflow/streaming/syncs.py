@@ -11,6 +11,8 @@ with the same id, which rewrites the same result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.sinks.batches import BatchFolders
 from changeflow.sinks.fs import glob_paths
-from changeflow.sources.change_tables import DELETE
+from changeflow.sources.change_tables import DELETE, LiveChangeTable
 from changeflow.sources.tables import (
     HOUSE_LOG_SCHEMA, MEMBER_LOG_SCHEMA, PHONE_CT_SCHEMA, SITE_LOG_SCHEMA, stream_table,
 )
@@ -97,11 +99,19 @@ PHONE_SIDE = ChangeSide("phone", _phone_rows, T.StructType([T.StructField("phone
 def contact_feed(spark: SparkSession, member_path: str, phone_ct_path: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Member changes and raw phone change-table rows as one tagged stream."""
-    member = stream_table(spark, member_path, MEMBER_LOG_SCHEMA, max_files_per_trigger).select(
+    phone = phone_feed(stream_table(spark, phone_ct_path, PHONE_CT_SCHEMA, max_files_per_trigger))
+    return member_feed(spark, member_path, max_files_per_trigger).unionByName(phone, allowMissingColumns=True)
+
+
+def member_feed(spark: SparkSession, member_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Member changes as a tagged stream."""
+    return stream_table(spark, member_path, MEMBER_LOG_SCHEMA, max_files_per_trigger).select(
         F.lit("member").alias("_src"), "seq", "op", F.col("before").alias("mb"), F.col("after").alias("ma"))
-    phone = stream_table(spark, phone_ct_path, PHONE_CT_SCHEMA, max_files_per_trigger).select(
-        F.lit("phone").alias("_src"), "start_lsn", "seqval", "operation", "id", "phone")
-    return member.unionByName(phone, allowMissingColumns=True)
+
+
+def phone_feed(change_table: DataFrame) -> DataFrame:
+    """Tagged rows of the raw phone change table."""
+    return change_table.select(F.lit("phone").alias("_src"), "start_lsn", "seqval", "operation", "id", "phone")
 
 
 # -- views -----------------------------------------------------------------
@@ -190,6 +200,52 @@ class AreaTableSync:
         return rows.where(miss)
 
 
+class PositionSync:
+    """Adds a live change table to the batches of a sync, one range of commit positions for each batch.
+
+    A batch's range goes from where the one before ended to the last position
+    committed, so the rows of one commit stay together.  It is written down
+    before it is read: a batch that is run again reads the same range, and after
+    a stop the next range continues from the last.
+    """
+
+    RANGE = T.StructType([T.StructField("after", T.BinaryType()), T.StructField("upto", T.BinaryType())])
+
+    def __init__(self, spark: SparkSession, sync: LeftJoinSync, table: LiveChangeTable, tagged: Callable[[DataFrame], DataFrame]):
+        """``tagged`` makes change-table rows into rows of the sync's feed."""
+        self.sync, self.table, self.tagged, self.root = sync, table, tagged, sync.root
+        self.spark, self.ranges = spark, BatchFolders(spark, f"{sync.root}/positions")
+
+    def initialize(self) -> "PositionSync":
+        self.sync.initialize()
+        return self
+
+    def range_of(self, batch_id: int) -> tuple[bytes, bytes]:
+        """The positions a batch reads: after the first, up to the second."""
+        if not self.ranges.committed([batch_id]):
+            after = self.range_of(batch_id - 1)[1] if batch_id else b""
+            low, high = self.table.bounds()
+            if after and low and low > after:
+                raise ValueError(f"changes after position {after.hex()} were purged before they were read; the table holds them "
+                                 f"from {low.hex()} on. Load the table anew with a new state folder")
+            self.ranges.write(self.spark.createDataFrame([(after, max(after, high or b""))], self.RANGE), batch_id)
+        row = self.ranges.read(self.RANGE, [batch_id]).first()
+        return bytes(row.after), bytes(row.upto)
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        changes = self.tagged(self.table.read(*self.range_of(batch_id)))
+        self.sync.process_batch(batch.unionByName(changes, allowMissingColumns=True), batch_id)
+
+    def current(self) -> DataFrame:
+        return self.sync.current()
+
+
+def with_heartbeat(feed: DataFrame) -> DataFrame:
+    """A feed that has a batch at every trigger, so that a change table is asked for news while the feed is quiet."""
+    beat = feed.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
+    return feed.unionByName(beat.select(F.lit("heartbeat").alias("_src")), allowMissingColumns=True)
+
+
 class AreaCountsSync:
     """The number of active areas per warehouse and temperature zone.
 
