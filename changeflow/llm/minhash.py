@@ -40,7 +40,7 @@ SHINGLE = 5
 SIMILARITY = 85  # per cent
 COORDINATES, MATCHES = 24, 10
 #: Members of one posting list, and shingles of one candidate group, that a task compares.
-LIST_SIZE, GROUP_SHINGLES = 100_000, 4_000_000
+LIST_SIZE, GROUP_SHINGLES = 100_000, 1_000_000
 #: Values are counted in so many buckets; those well above the mean count as frequent.
 BUCKETS = 1 << 20
 
@@ -186,6 +186,17 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Record
         yield joined()
 
 
+def _small_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The same with a few whole groups at a time: about as many shingles as one large group has."""
+    for rows, groups in _whole_groups(batches):
+        total = np.cumsum(rows.column("n_shingles").to_numpy())
+        starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
+        step = total[starts] // GROUP_SHINGLES
+        edges = [*starts[np.r_[True, step[1:] != step[:-1]]].tolist(), len(groups)]
+        for a, b in zip(edges, edges[1:]):
+            yield rows.slice(a, b - a), groups[a:b]
+
+
 def _links(rows: pa.RecordBatch, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
     names = rows.column("class")
     return pa.RecordBatch.from_arrays([names.take(pa.array(a)), names.take(pa.array(b))], ["a", "b"])
@@ -200,8 +211,9 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _confirm(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
     """Compare full sets within candidate groups."""
-    for rows, groups in _whole_groups(batches):
-        hashes, counts = shingle_sets(rows.column("text"))
+    for rows, groups in _small_groups(batches):
+        sets = [shingle_sets(part.column("text")) for part in text_steps([rows])]
+        hashes, counts = (np.concatenate(x) for x in zip(*sets))
         right = _set_names(hashes, counts) == rows.column("class").to_numpy()  # an id may name several texts
         if not right.all():
             hashes, counts, groups, rows = hashes[np.repeat(right, counts)], counts[right], groups[right], rows.filter(pa.array(right))
