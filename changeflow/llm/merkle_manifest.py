@@ -31,12 +31,11 @@ UPPER_NODES = 512
 _TOP = 1000  # levels of the tree over the groups are counted from here
 
 _CLIMB = """
-WITH RECURSIVE climb(node, level, subroot, proof, leaves) AS (
-  SELECT node, level, subroot, proof, leaves FROM {starts}
+WITH RECURSIVE climb(node, level, subroot, proof, ids, run, folded) AS (
+  SELECT node, level, subroot, proof, ids, run, folded FROM {starts}
   UNION ALL
-  SELECT HINT n.parent, n.parent_level, c.subroot, concat(c.proof, unhex(n.before), unhex(n.after)),
-         transform(c.leaves, x -> named_struct('id', x.id, 'digest', x.digest, 'folded',
-             unhex(sha2(concat(n.before, lower(hex(x.folded)), n.after), 256))))
+  SELECT HINT n.parent, n.parent_level, c.subroot, concat(c.proof, unhex(n.before), unhex(n.after)), c.ids, c.run,
+         transform(c.folded, x -> unhex(sha2(concat(n.before, lower(hex(x)), n.after), 256)))
   FROM climb c JOIN {links} n ON c.node = n.node)
 SELECT * FROM climb WHERE level >= {top}
 """
@@ -148,28 +147,28 @@ def audit(rows: DataFrame, fields: list[str], group: str, order: str, received:
     def folded(x: Column, i: Column) -> Column:
         before, after = _siblings(i, F.col("nodes.digest"))
         up = F.coalesce(x["copy"], x["digest"])
-        up = F.when(F.col("left") == 1, up).otherwise(F.sha2(F.concat(before, up, after), 256))
-        return F.struct(x["id"].alias("id"), F.unhex(x["digest"]).alias("digest"), F.unhex(up).alias("folded"))
+        return F.unhex(F.when(F.col("left") == 1, up).otherwise(F.sha2(F.concat(before, up, after), 256)))
 
     climbed = runs.join(subroots.select("tree", F.col("digest").alias("subroot")), "tree").select(
         F.when(F.col("left") == 1, _name(0, "run")).otherwise(_name(1, "run")).alias("node"),
-        F.when(F.col("left") == 1, 0).otherwise(1).alias("level"), "subroot", F.lit(b"").alias("proof"),
-        F.transform("nodes", folded).alias("leaves"))
+        F.when(F.col("left") == 1, 0).otherwise(1).alias("level"), F.unhex("subroot").alias("subroot"),
+        F.lit(b"").alias("proof"), F.col("nodes.id").alias("ids"), F.unhex(F.array_join("nodes.digest", "")).alias("run"),
+        F.transform("nodes", folded).alias("folded"))
     links = links + more
     if links:
         links = reduce(DataFrame.unionByName, links)
         wide = links.groupBy("level").count().where(F.col("count") > UPPER_NODES).agg(F.max("level")).first()[0]
         if wide is not None:
-            climbed = _climb(climbed, links.where(F.col("level") <= wide), wide + 1)
+            climbed = _climb(climbed, links.where(F.col("level") <= wide), wide + 1, "/*+ MERGE(n) */")
             links = links.where(F.col("level") > wide)
         climbed = _climb(climbed, links, top, "/*+ BROADCAST(n) */")
     def text(digest: Column) -> Column:
         return F.lower(F.hex(digest))
 
+    digests = F.transform(F.sequence(F.lit(0), F.size("ids") - 1), lambda i: text(F.substring("run", 32 * i + 1, F.lit(32))))
     before, after = _siblings(F.col("i"), F.col("digests"))
-    return (climbed.select("subroot", "proof", F.transform("leaves.digest", text).alias("digests"),
-                           F.posexplode("leaves").alias("i", "own"))
-            .select("own.id", text(F.col("own.digest")).alias("leaf"), "subroot", F.lit(root).alias("root"),
+    return (climbed.select("subroot", "proof", "ids", "folded", digests.alias("digests"), F.posexplode("ids").alias("i", "id"))
+            .select("id", F.get("digests", F.col("i")).alias("leaf"), text(F.col("subroot")).alias("subroot"), F.lit(root).alias("root"),
                     F.sha2(F.concat(before, after, text(F.col("proof"))), 256).alias("proof_sha256"),
-                    text(F.col("own.folded")).alias("folded_root"))
+                    text(F.get("folded", F.col("i"))).alias("folded_root"))
             .withColumn("verified", F.col("folded_root") == F.col("root")))
