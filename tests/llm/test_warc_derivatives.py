@@ -1,6 +1,10 @@
 """Derived WARC records; the page is made up for the test."""
 
-from changeflow.llm.warc_derivatives import derive_records, digest, visible_text
+import gzip
+import time
+import zlib
+
+from changeflow.llm.warc_derivatives import derive, derive_records, digest, visible_text
 
 PAGE = ("<html><head><title>A &amp; B</title><style>p{}</style></head><body><!-- no --><h1>Héad</h1><p>One <b>t</b>wo<br>three"
         "<script>if (a < b) x('</p>')</script></p>a &lt; b</body></html>")
@@ -27,3 +31,24 @@ def test_records_link_to_their_source(spark):
     assert b"WARC-Refers-To: <urn:uuid:1>" in header and f"Content-Length: {len(text.block)}".encode() in header
     assert rest == bytes(text.block) + b"\r\n\r\n"
     assert derive_records(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_unclosed_markup_takes_one_pass():
+    for piece in ("<script>", "<!-- ", "<a ", "<title>", "<br <p "):
+        page, start = piece * (1_000_000 // len(piece)), time.perf_counter()
+        derive("<id>", None, None, None, b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + page.encode())
+        assert time.perf_counter() - start < 5  # seconds; looking ahead from every tag would take minutes
+
+
+def test_packed_bodies_are_decoded_and_images_have_no_text():
+    # Made-up responses.
+    text = "<title>T</title><p>some text</p>".encode()
+    packed = gzip.compress(text)
+    chunked = b"5\r\n" + packed[:5] + b"\r\n" + f"{len(packed) - 5:x};x=1".encode() + b"\r\n" + packed[5:] + b"\r\n0\r\n\r\n"
+    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n"
+    for extra, body in ((b"", text), (b"Content-Encoding: gzip\r\n", packed), (b"Content-Encoding: deflate\r\n", zlib.compress(text)),
+                        (b"Transfer-Encoding: chunked\r\nContent-Encoding: gzip\r\n", chunked)):
+        metadata, conversion = derive("<id>", None, None, None, head + extra + b"\r\n" + body)
+        assert conversion["block"] == b"T\nsome text" and b"title: T" in metadata["block"]
+    records = derive("<id>", None, None, None, b"HTTP/1.1 200 OK\r\nContent-Type: image/png\r\n\r\n\x89PNG")
+    assert [r["record_type"] for r in records] == ["metadata"] and records[0]["concurrent_to"] is None
