@@ -65,27 +65,27 @@ def fingerprints(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> Dat
 
 def _with_next(batches: Iterator[pa.RecordBatch], gram: int, window: int) -> Iterator[pa.RecordBatch]:
     """Compare each text with the one after it and with itself ending in that one's beginning."""
-    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "positions"]
 
-    def compared(doc: int | None, text: str, marks: np.ndarray, after: str, after_marks: np.ndarray) -> tuple:
+    def compared(doc: int | None, text: str, marks: np.ndarray, places: np.ndarray, after: str, after_marks: np.ndarray) -> tuple:
         half = len(text) // 2
         edited = text[:len(text) - half] + after[:half]
         edited_marks = marks if edited == text else winnow(edited, gram, window)[0]
         return (doc, len(text), hashlib.sha256(edited.encode()).hexdigest(), base64.b64encode(marks.tobytes()).decode(),
-                base64.b64encode(edited_marks.tobytes()).decode(), likeness(marks, edited_marks), likeness(marks, after_marks))
+                base64.b64encode(edited_marks.tobytes()).decode(), likeness(marks, edited_marks), likeness(marks, after_marks), places.astype(np.int32))
 
     held = None  # the row that waits for the next one of its range
     for part in text_steps(batches):
         rows = []
         for place, guest, doc, text in zip(*(part.column(c).to_pylist() for c in ("range", "guest", "doc_id", "text"))):
-            marks = winnow(text, gram, window)[0]
+            marks, at = winnow(text, gram, window)
             if held:
                 if held[0] != place:
                     raise ValueError(f"the document after {held[1]} did not come")
                 rows.append(compared(*held[1:], text, marks))
-            held = None if guest or doc is None else (place, doc, text, marks)
+            held = None if guest or doc is None else (place, doc, text, marks, at)
             if doc is None:
-                rows.append(compared(doc, text, marks, "", marks[:0]))
+                rows.append(compared(doc, text, marks, at, "", marks[:0]))
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(x) if n != "doc_id" else pa.array(x, pa.int64())
                                               for n, x in zip(names, zip(*rows))], names)
@@ -100,7 +100,8 @@ def compare_with_next(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -
     the order of their texts), and the first follows the last.  The edited copy
     ends in the next document's beginning: it replaces the last half of the
     characters by as many of the next one's first, or all if it has fewer.  A
-    null text is empty.  A row without ``doc_id`` has no next document and is
+    null text is empty.  ``positions`` holds the places of the document's own
+    hashes, in code points.  A row without ``doc_id`` has no next document and is
     compared with an empty one.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
@@ -110,7 +111,7 @@ def compare_with_next(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -
              .sortWithinPartitions("range", "guest", F.desc_nulls_first("doc_id"), "text"))
     return dealt.mapInArrow(partial(_with_next, gram=gram, window=window),
                             "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
-                            "edited_fingerprint string, near_edited double, near_next double")
+                            "edited_fingerprint string, near_edited double, near_next double, positions array<int>")
 
 
 def fingerprinted_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,6 +39,7 @@ def test_each_document_meets_the_next_lower_id(spark):
         half = len(text) // 2
         edited = text[:len(text) - half] + after[:half]
         assert (got[i].n_chars, got[i].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert got[i].positions == winnow(text)[1].tolist()
         assert got[i].near_next == likeness(winnow(text)[0], winnow(after)[0])
         assert got[i].near_edited == likeness(winnow(text)[0], winnow(edited)[0])
 
