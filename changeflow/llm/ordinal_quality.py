@@ -90,6 +90,15 @@ def evidence(places: np.ndarray, row: np.ndarray, grades: np.ndarray, n_grades:
     return found
 
 
+def _sums(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Sums of the runs of ``values`` that start at ``begins`` and end where the next does; the last of ``begins`` is the end."""
+    some = np.flatnonzero(np.diff(begins))
+    sums = np.zeros(len(begins) - 1)
+    if len(some):
+        sums[some] = np.add.reduceat(values, begins[some])
+    return sums
+
+
 def fit(places: np.ndarray, begins: np.ndarray, grades: np.ndarray, n_grades: int,
         penalty: float = 1.0, steps: int = 200, rate: float = 0.05) -> OrdinalModel:
     """Most likely weights and thresholds, by gradient steps with running moments and a squared penalty.
@@ -101,6 +110,9 @@ def fit(places: np.ndarray, begins: np.ndarray, grades: np.ndarray, n_grades: in
     row, places = np.repeat(np.arange(len(grades)), np.diff(begins)), places.astype(np.int64)
     strength = np.minimum(1, evidence(places, row, grades, n_grades) / SURE)
     size = len(strength)
+    # The same pairs of text and feature, by feature: both sums of a step then run over neighbouring values.
+    by_place = np.argsort(places, kind="stable")
+    holders, held = row[by_place], np.searchsorted(places[by_place], np.arange(size + 1))
     counts = np.bincount(grades, minlength=n_grades) + 1.0
     share = np.cumsum(counts)[:-1] / counts.sum()
     thresholds = np.log(share / (1 - share))
@@ -108,12 +120,12 @@ def fit(places: np.ndarray, begins: np.ndarray, grades: np.ndarray, n_grades: in
     mean, square = np.zeros(len(values)), np.zeros(len(values))
     for step in range(1, steps + 1):
         weights, thresholds = values[:size], values[size:]
-        score = np.bincount(row, (weights * strength)[places], len(grades))
+        score = _sums((weights * strength)[places], begins)
         cuts = np.r_[-np.inf, thresholds, np.inf]
         above, below = _sigmoid(cuts[grades + 1] - score), _sigmoid(cuts[grades] - score)
         likely = np.maximum(above - below, 1e-9)
         slope = np.r_[  # of the log likelihood
-            np.bincount(places, (above + below - 1)[row], size) * strength - penalty * weights,
+            _sums((above + below - 1)[holders], held) * strength - penalty * weights,
             (np.bincount(grades + 1, above * (1 - above) / likely, n_grades + 1)
              - np.bincount(grades, below * (1 - below) / likely, n_grades + 1))[1:-1]]
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
