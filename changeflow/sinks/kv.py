@@ -185,3 +185,26 @@ def kv_sink(changelog: DataFrame, mode: str, key: str, client_factory: Callable[
     ops = kv_operations(changelog, mode, key, field, values, expire_seconds, on_null)
     ops = ops.repartition("key").sortWithinPartitions("key", "seq")
     ops.foreachPartition(_write_partition(client_factory))
+
+
+def write_hashes(rows, client_factory: Callable[[], KeyValueClient]) -> None:
+    """Make each row's hash ``key`` hold ``fields``: all values in one call, then fields that are null removed.
+
+    Without ``fields`` the key is deleted.  The same rows written again leave the
+    store as it is.
+    """
+    client = None
+    try:
+        for row in rows:
+            client = client or client_factory()
+            if row["fields"] is None:
+                client.delete(row["key"])
+                continue
+            held = {name: value for name, value in row["fields"].items() if value is not None}
+            if held:
+                client.hset(row["key"], held)
+            for name in row["fields"].keys() - held.keys():
+                client.hdel(row["key"], name)
+    finally:
+        if client is not None:
+            client.close()

@@ -11,14 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.functions.templates import render
 from changeflow.session import work_folder
 from changeflow.sources.change_tables import LiveChangeTable, landed_change_table
-from changeflow.sources.tables import PHONE_CT_SCHEMA, table_path
+from changeflow.sources.tables import COUNT_CHANGELOG_SCHEMA, PHONE_CT_SCHEMA, stream_table, table_path
+from changeflow.streaming.expiries import KeyExpiries
+from changeflow.streaming.feeds import feed_stream
+from changeflow.streaming.stores import AreaStoreSync
 from changeflow.streaming.syncs import (
     AREA_VALUES, AUDIT_VALUES, HOUSE_TOPIC, AreaCountsSync, AreaTableSync, PositionSync, active_areas_rows,
     active_areas_sync, area_feed, contact_feed, contacts_rows, keyed_area_rows, member_feed, phone_feed, run_until_drained,
     start_sync, user_contacts_sync, with_heartbeat,
 )
+from changeflow.streaming.typed_tables import TypedTables
 
 AREA_COLUMNS = ["wh_code", "wms_wh_code", "wh_name", "wh_area_code", "wh_area_name",
                 "temperature_zone", "area_temperature_info"]
@@ -149,6 +154,18 @@ def stream_changes_as_json(spark: SparkSession, source_dir: str, topic: str = ME
     return read_json_feed(spark, output_dir)
 
 
+def land_feed_as_typed_tables(spark: SparkSession, source_dir: str, output_dir: str | None = None, checkpoint_dir: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Land every source table of the mixed feed as its own typed table, taking up
+    columns that appear or change type while the feed runs; returns what each column
+    of the landed tables holds."""
+    output_dir, checkpoint_dir = _folders(spark, "typed-tables", output_dir, checkpoint_dir)
+    tables = TypedTables(spark, output_dir)
+    feed = feed_stream(spark, table_path(source_dir, "raw_feed"), max_files_per_trigger=max_files_per_trigger)
+    run_until_drained(start_sync(feed, tables, checkpoint_dir, available_now=True))
+    return tables.report()
+
+
 def print_changes_as_json(spark: SparkSession, source_dir: str, topic: str = HOUSE_TOPIC,
                           output_dir: str | None = None, checkpoint_dir: str | None = None) -> DataFrame:
     """Print every change of one table as a line of flat JSON, as the feed
@@ -229,6 +246,29 @@ def stream_area_counts_by_warehouse(spark: SparkSession, source_dir: str, state_
     return sync.current()
 
 
+def kv_active_areas(spark: SparkSession, source_dir: str, client_factory=None, state_dir: str | None = None,
+                    checkpoint_dir: str | None = None) -> DataFrame:
+    """Serve the active areas from a key-value store, one hash per area, kept current
+    as both change logs stream in (a trigger every 5 seconds); returns the store's
+    content once all landed changes are applied.  ``client_factory`` opens the store."""
+    state_dir, checkpoint_dir = _folders(spark, "area-store", state_dir, checkpoint_dir)
+    sync = AreaStoreSync(spark, state_dir, client_factory)
+    feed = area_feed(spark, table_path(source_dir, "house_changes"), table_path(source_dir, "site_changes"))
+    _drain_continuous(start_sync(feed, sync, checkpoint_dir))
+    return sync.current()
+
+
+def stream_key_expiries(spark: SparkSession, source_dir: str, state_dir: str | None = None,
+                        checkpoint_dir: str | None = None) -> DataFrame:
+    """Remove the set ``s:<shop>`` a day after its last write while counts stream in (a
+    trigger every 5 seconds); returns every removal with the number of members it removed."""
+    state_dir, checkpoint_dir = _folders(spark, "key-expiries", state_dir, checkpoint_dir)
+    sync = KeyExpiries(spark, state_dir, render("s:${shop}"), F.col("n").cast("string"), 86400)
+    feed = stream_table(spark, table_path(source_dir, "count_changelog"), COUNT_CHANGELOG_SCHEMA)
+    _drain_continuous(start_sync(feed, sync, checkpoint_dir))
+    return sync.current()
+
+
 def stream_sync_user_contacts(spark: SparkSession, source_dir: str, state_dir: str | None = None,
                               checkpoint_dir: str | None = None) -> DataFrame:
     """The member-contacts sync run continuously, stopped once drained; returns the table."""
