@@ -111,8 +111,9 @@ def fit(places: np.ndarray, begins: np.ndarray, grades: np.ndarray, n_grades: in
     strength = np.minimum(1, evidence(places, row, grades, n_grades) / SURE)
     size = len(strength)
     # The same pairs of text and feature, by feature: both sums of a step then run over neighbouring values.
-    by_place = np.argsort(places, kind="stable")
-    holders, held = row[by_place], np.searchsorted(places[by_place], np.arange(size + 1))
+    holders = row[np.argsort(places, kind="stable")]
+    held = np.r_[0, np.cumsum(np.bincount(places, minlength=size))]
+    del row
     counts = np.bincount(grades, minlength=n_grades) + 1.0
     share = np.cumsum(counts)[:-1] / counts.sum()
     thresholds = np.log(share / (1 - share))
