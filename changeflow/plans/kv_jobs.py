@@ -2,7 +2,8 @@
 
 The changelog holds row kinds (``+I``, ``-U``, ``+U``, ``-D``) of a running
 count ``n`` per (item, shop); these jobs compute what a key-value writer
-leaves in the store for each write mode.
+leaves in the store for each write mode.  Given a ``client_factory``, the jobs
+of the string and hash modes also write these entries to a store.
 """
 
 from __future__ import annotations
@@ -15,32 +16,40 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.columns import instant
 from changeflow.operators.kv import (
-    UPSERT_KINDS,     kv_expiring_set, kv_expiring_string, kv_hash, kv_mirror, kv_set, kv_sorted_set, kv_string,
+    UPSERT_KINDS, kv_expiring_set, kv_expiring_string, kv_hash, kv_mirror, kv_set, kv_sorted_set, kv_string,
     kv_writes, rendered_keys,
 )
-from changeflow.sinks.kv import KeyValueClient, kv_operations, write_fields
+from changeflow.sinks.kv import KeyValueClient, kv_mirror_sink, kv_operations, kv_sink, write_fields
 from changeflow.sources.tables import read_table
 
 EXPIRY_AS_OF = "2026-03-20 00:00:00"
 ONE_DAY = 86400
 
+ClientFactory = Callable[[], KeyValueClient]
+
 
 def _writes(spark: SparkSession, source_dir: str) -> DataFrame:
     return kv_writes(read_table(spark, source_dir, "count_changelog"))
 
 
-def kv_string_view(spark: SparkSession, source_dir: str) -> DataFrame:
+def kv_string_view(spark: SparkSession, source_dir: str, client_factory: ClientFactory | None = None) -> DataFrame:
     """String mode, key ``i:${item}``, value ``n``."""
+    if client_factory is not None:
+        kv_sink(read_table(spark, source_dir, "count_changelog"), "set", "i:${item}", client_factory, values="n")
     return kv_string(_writes(spark, source_dir), "i:${item}", "n")
 
 
-def kv_hash_view(spark: SparkSession, source_dir: str) -> DataFrame:
+def kv_hash_view(spark: SparkSession, source_dir: str, client_factory: ClientFactory | None = None) -> DataFrame:
     """Hash mode, key ``s:${shop}``, field ``${item}``, value ``n``."""
+    if client_factory is not None:
+        kv_sink(read_table(spark, source_dir, "count_changelog"), "hash", "s:${shop}", client_factory, "${item}", "n")
     return kv_hash(_writes(spark, source_dir), "s:${shop}", "${item}", ["n"])
 
 
-def kv_hash_multi_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Hash mode, key ``i:${item}``, field ``f``, values ``n,shop``."""
+def kv_hash_multi_view(spark: SparkSession, source_dir: str, client_factory: ClientFactory | None = None) -> DataFrame:
+    """Hash mode, key ``i:${item}``, field ``f``, values ``n,shop``: both fields of a write go to the store in one call."""
+    if client_factory is not None:
+        kv_sink(read_table(spark, source_dir, "count_changelog"), "hash", "i:${item}", client_factory, "f", "n,shop")
     return kv_hash(_writes(spark, source_dir), "i:${item}", "f", ["n", "shop"])
 
 
@@ -66,14 +75,16 @@ def kv_expiring_set_view(spark: SparkSession, source_dir: str) -> DataFrame:
                            instant(EXPIRY_AS_OF))
 
 
-def kv_string_mirror(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A mirror of the changelog's current rows under ``i:${item}``; deleted rows leave."""
+def kv_string_mirror(spark: SparkSession, source_dir: str, client_factory: ClientFactory | None = None) -> DataFrame:
+    """A mirror of the changelog's current rows under ``i:${item}``; deleted rows leave, the store's entries too."""
     changelog = read_table(spark, source_dir, "count_changelog")
+    if client_factory is not None:
+        kv_mirror_sink(changelog, ["item", "shop"], "i:${item}", "n", client_factory)
     return kv_mirror(changelog, ["item", "shop"], "i:${item}", "n")
 
 
 def kv_hash_mirror(spark: SparkSession, source_dir: str,
-                   client_factory: Callable[[], KeyValueClient] | None = None) -> DataFrame:
+                   client_factory: ClientFactory | None = None) -> DataFrame:
     """A hash-mode mirror of the changelog's current rows: field ``${item}_n`` of key ``s:${shop}``.
 
     With a client, the fields of current rows are written to the store and

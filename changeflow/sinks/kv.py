@@ -1,11 +1,16 @@
 """Delivering a changelog to a key-value store.
 
 ``kv_operations`` validates the options once, before any work starts, and
-turns the changelog into the store calls to issue, reduced per key inside
+turns the changelog into what the store has to hold, reduced per key inside
 the batch (the last write of a key or hash field is the only one that
-matters; set members are distinct).  ``kv_sink`` then repartitions the calls
-by key and issues them from the executors through one client per task, made
-by a caller-supplied factory, so no store data passes through the Spark driver.
+matters; set members are distinct).  ``kv_sink`` issues the calls from the
+executors through one client per task, made by a caller-supplied factory, so
+no store data passes through the Spark driver.
+
+No two calls of a batch touch the same string, hash field or set member, so
+their order does not matter and the calls of one large key are spread over all
+tasks.  Only the expiry depends on the others: it is set once per key, after
+every write has finished.
 """
 
 from __future__ import annotations
@@ -113,9 +118,7 @@ def kv_mirror_operations(changelog: DataFrame, row_key: list[str], key: str, val
 def kv_mirror_sink(changelog: DataFrame, row_key: list[str], key: str, value: str,
                    client_factory: Callable[[], KeyValueClient]) -> None:
     """Write a string-mode mirror: current rows set, deleted rows' keys removed."""
-    ops = kv_mirror_operations(changelog, row_key, key, value)
-    ops.repartition("key").sortWithinPartitions("key", "seq").foreachPartition(
-        _write_partition(client_factory))
+    _send(store_calls(kv_mirror_operations(changelog, row_key, key, value)), client_factory)
 
 
 def write_fields(rows, client_factory: Callable[[], KeyValueClient]) -> None:
@@ -137,38 +140,43 @@ def write_fields(rows, client_factory: Callable[[], KeyValueClient]) -> None:
             client.close()
 
 
-def _write_partition(client_factory: Callable[[], KeyValueClient]):
-    def write(rows):
-        client = None
-        try:
-            current_key, pending_hash, expire = None, {}, None
+def store_calls(operations: DataFrame) -> DataFrame:
+    """The calls that deliver ``operations``: ``key, command, entries``.
+
+    ``entries`` lists fields and values.  The hash fields that one write leaves
+    go out in one call; a call of another kind has a single entry.
+    """
+    # A write sets each value column once, so no list is longer than these columns are many.
+    return operations.groupBy("key", "command", "seq").agg(F.collect_list(F.struct("field", "value")).alias("entries"))
+
 
-            def flush():
-                if current_key is not None and pending_hash:
-                    client.hset(current_key, dict(pending_hash))
-                if current_key is not None and expire:
-                    client.expire(current_key, int(expire))
+def _issue(client: KeyValueClient, key: str, command: str, entries: list) -> None:
+    if command == "hset":
+        client.hset(key, {entry["field"]: entry["value"] for entry in entries})
+    elif command == "set":
+        client.set(key, entries[0]["value"])
+    elif command == "sadd":
+        client.sadd(key, entries[0]["value"])
+    else:
+        client.delete(key)
 
+
+def _send(calls: DataFrame, client_factory: Callable[[], KeyValueClient], expire_seconds: int | None = None) -> None:
+    """Issue calls from every task, or set the expiry of their keys."""
+    def send(rows):
+        client = None
+        try:
             for row in rows:
-                if client is None:
-                    client = client_factory()
-                if row["key"] != current_key:
-                    flush()
-                    current_key, pending_hash, expire = row["key"], {}, row["expire_seconds"]
-                if row["command"] == "set":
-                    client.set(row["key"], row["value"])
-                elif row["command"] == "del":
-                    client.delete(row["key"])
-                elif row["command"] == "hset":
-                    pending_hash[row["field"]] = row["value"]
+                client = client or client_factory()
+                if expire_seconds is None:
+                    _issue(client, row["key"], row["command"], row["entries"])
                 else:
-                    client.sadd(row["key"], row["value"])
-            if client is not None:
-                flush()
+                    client.expire(row["key"], int(expire_seconds))
         finally:
             if client is not None:
                 client.close()
-    return write
+
+    calls.foreachPartition(send)
 
 
 def kv_sink(changelog: DataFrame, mode: str, key: str, client_factory: Callable[[], KeyValueClient],
@@ -176,15 +184,15 @@ def kv_sink(changelog: DataFrame, mode: str, key: str, client_factory: Callable[
             expire_seconds: int | None = None, on_null: str = "error") -> None:
     """Write a changelog batch into a key-value store.
 
-    Calls are hash-partitioned by key and ordered by ``seq`` within a key, so
-    one key is written by one task in log order; each task opens one client.
-    A hash key's fields go out in one call.  Use inside ``foreachBatch`` for a
-    stream: a replayed batch issues the same calls, which a store applies
-    idempotently.
+    Every task issues calls of its own, also where one key takes most writes,
+    and none holds more than one call.  With an expiry, each key's is set once
+    all its writes are in the store.  Use inside ``foreachBatch`` for a stream:
+    a replayed batch issues the same calls, which a store applies idempotently.
     """
-    ops = kv_operations(changelog, mode, key, field, values, expire_seconds, on_null)
-    ops = ops.repartition("key").sortWithinPartitions("key", "seq")
-    ops.foreachPartition(_write_partition(client_factory))
+    operations = kv_operations(changelog, mode, key, field, values, expire_seconds, on_null)
+    _send(store_calls(operations), client_factory)
+    if expire_seconds is not None:
+        _send(operations.select("key").distinct(), client_factory, expire_seconds)
 
 
 def write_hashes(rows, client_factory: Callable[[], KeyValueClient]) -> None:
