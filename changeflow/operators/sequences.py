@@ -101,6 +101,14 @@ def with_least_after(df: DataFrame, keys: list[str], order: list[str], bucket: C
                        (1, Window.unboundedFollowing), (1, Window.unboundedFollowing))
 
 
+def with_greatest_up_to(df: DataFrame, keys: list[str], order: list[str], bucket: Column, value: Column,
+                        name: str, itself: bool = True) -> DataFrame:
+    """Add the greatest ``value`` among the rows of its key before each row in ``order``, and with ``itself`` of that
+    row too; NULL where there is none."""
+    return _with_total(df, keys, order, bucket, value, name, F.max, F.greatest,
+                       (Window.unboundedPreceding, 0 if itself else -1), (Window.unboundedPreceding, -1))
+
+
 def with_sessions(df: DataFrame, keys: list[str], order: list[str], time_micros: Column,
                   bucket: Column, starts_new, name: str = "_session") -> DataFrame:
     """Number gap-based sessions within each key: a row starts a new session

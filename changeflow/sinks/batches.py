@@ -15,7 +15,10 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from typing import Callable
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -24,6 +27,12 @@ from changeflow.sinks.fs import glob_paths
 BATCH_COL = "batch_id"
 
 
+def at_once(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run writes that do not need one another side by side, so that small ones share the executors."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return [job.result() for job in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]]
+
+
 class BatchFolders:
     """Per-batch output folders under ``root`` with commit markers."""
 

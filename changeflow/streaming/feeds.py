@@ -2,9 +2,9 @@
 
 * The JSON change feed turns each change of one captured table into a flat
   JSON event, stored as rows or printed as lines of text.  Messages landed
-  twice under the same (topic, partition, offset) are dropped with streaming
-  de-duplication; there is no watermark, so no message is ever dropped as
-  late.  The state holds every message id: use the RocksDB state store.
+  twice under the same (topic, partition, offset) come out once, and none is
+  ever dropped as late.  What was delivered is kept as spans of offsets, so
+  this state grows with the gaps in the feed and not with its messages.
 * The windowed change rate is a streaming aggregate of house changes per
   UTC hour and operation, kept in a versioned keyed table.
 """
@@ -16,44 +16,57 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from changeflow.sinks.batches import BatchFolders
+from changeflow.sinks.batches import BatchFolders, at_once
 from changeflow.sinks.versioned import VersionedTable
 from changeflow.sources.feed import MESSAGE_ID, decoded_messages, flat_event, split_feed
 from changeflow.sources.tables import HOUSE_LOG_SCHEMA, RAW_FEED_SCHEMA, stream_table
+from changeflow.streaming.delivered import DeliveredOffsets
 
 PROGRESS_INTERVAL = "5 seconds"
 
 
-def feed_stream(spark: SparkSession, feed_path: str, topic: str | None = None,
+def landed_feed(spark: SparkSession, feed_path: str, topic: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed feed as a stream of distinct messages, optionally one topic only."""
+    """The feed as it lands, copies included, optionally one topic only."""
     stream = stream_table(spark, feed_path, RAW_FEED_SCHEMA, max_files_per_trigger)
-    if topic is not None:
-        stream = stream.where(F.col("topic") == topic)
-    return stream.dropDuplicates(MESSAGE_ID)
+    return stream if topic is None else stream.where(F.col("topic") == topic)
+
+
+def feed_stream(spark: SparkSession, feed_path: str, topic: str | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landed feed as a stream of distinct messages, for sinks that take no batches.
+
+    Spark's state then holds every message id: use the RocksDB state store.
+    """
+    return landed_feed(spark, feed_path, topic, max_files_per_trigger).dropDuplicates(MESSAGE_ID)
 
 
 def json_events(messages: DataFrame) -> DataFrame:
-    """``kafka_partition, kafka_offset, value`` for the decodable messages."""
-    dec = decoded_messages(messages)
+    """``kafka_partition, kafka_offset, value`` for the decodable ones of distinct messages."""
+    dec = decoded_messages(messages, with_copies=True)
     return dec.select("kafka_partition", "kafka_offset", flat_event(dec).alias("value"))
 
 
 def _deliver_batch(output_dir: str, rejects_dir: str | None, as_text: bool):
     def deliver(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        delivered = DeliveredOffsets(spark, f"{output_dir.rstrip('/')}/_delivered")
+        marked = delivered.mark(batch, batch_id).persist()
         try:
+            messages = delivered.messages(marked)
             # Range-partitioned writers: file i holds events before file i+1's.
-            events = json_events(batch).orderBy("kafka_partition", "kafka_offset")
+            events = json_events(messages).orderBy("kafka_partition", "kafka_offset")
             if as_text:
                 BatchFolders(spark, output_dir).write(events.select("value"), batch_id, "text")
             else:
                 BatchFolders(spark, output_dir).write(events, batch_id)
+            rest = [lambda: delivered.record(marked, batch_id)]
             if rejects_dir:
-                BatchFolders(spark, rejects_dir).write(split_feed(batch)[1], batch_id)
+                rejects = split_feed(messages, with_copies=True)[1]
+                rest.append(lambda: BatchFolders(spark, rejects_dir).write(rejects, batch_id))
+            at_once(spark, *rest)
         finally:
-            batch.unpersist()
+            marked.unpersist()
     return deliver
 
 
@@ -68,9 +81,10 @@ def start_json_feed(spark: SparkSession, feed_path: str, output_dir: str, checkp
     one event a line and nothing else; line breaks inside values stay escaped.
     Messages that cannot be decoded go to ``rejects_dir``.  A replayed batch
     writes a new attempt of its folder and readers take the last committed
-    attempt.
+    attempt.  Spans of delivered offsets lie beside the batches, in
+    ``_delivered``.
     """
-    stream = feed_stream(spark, feed_path, topic, max_files_per_trigger)
+    stream = landed_feed(spark, feed_path, topic, max_files_per_trigger)
     writer = (stream.writeStream.foreachBatch(_deliver_batch(output_dir, rejects_dir, as_text))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=PROGRESS_INTERVAL)
