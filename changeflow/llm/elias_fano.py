@@ -42,31 +42,26 @@ class EliasFano:
         return cls(int(numbers[0]), len(numbers), low_bits, low.tobytes(),
                    np.packbits(high, bitorder="little").tobytes(), places[::SAMPLE].astype("<u8").tobytes())
 
-    def _low(self, first: int, count: int) -> np.ndarray:
-        start, stop = first * self.low_bits, (first + count) * self.low_bits
-        packed = np.frombuffer(self.low, np.uint8)[start // 8:(stop + 7) // 8]
-        bits = np.unpackbits(packed, bitorder="little")[start % 8:start % 8 + stop - start]
-        weights = np.int64(1) << np.arange(self.low_bits, dtype=np.int64)
-        return bits.reshape(count, self.low_bits).astype(np.int64) @ weights
-
     def all(self) -> np.ndarray:
         """Every number, in order."""
         places = np.flatnonzero(np.unpackbits(np.frombuffer(self.high, np.uint8), bitorder="little"))
-        return self.first + ((places - np.arange(self.count)) << self.low_bits) + self._low(0, self.count)
+        bits = np.unpackbits(np.frombuffer(self.low, np.uint8), bitorder="little", count=self.count * self.low_bits)
+        low = bits.reshape(self.count, self.low_bits).astype(np.int64) @ (np.int64(1) << np.arange(self.low_bits, dtype=np.int64))
+        return self.first + ((places - np.arange(self.count)) << self.low_bits) + low
 
     def select(self, i: int) -> int:
         """Number ``i``, from the stretch of the bit vector after its sample."""
         if not 0 <= i < self.count:
             raise IndexError(i)
         sample, missing = divmod(i, SAMPLE)
-        place = int(np.frombuffer(self.samples, "<u8")[sample])
-        at, skip = divmod(place, 8)
-        while True:
-            byte = self.high[at] >> skip << skip
-            if missing < byte.bit_count():
-                break
-            missing, at, skip = missing - byte.bit_count(), at + 1, 0
+        at, skip = divmod(int.from_bytes(self.samples[8 * sample:8 * sample + 8], "little"), 8)
+        byte = self.high[at] >> skip << skip
+        while missing >= byte.bit_count():
+            missing, at = missing - byte.bit_count(), at + 1
+            byte = self.high[at]
         for _ in range(missing):
             byte &= byte - 1
         place = at * 8 + (byte & -byte).bit_length() - 1
-        return self.first + ((place - i) << self.low_bits) + int(self._low(i, 1)[0])
+        start, stop = i * self.low_bits, (i + 1) * self.low_bits
+        low = int.from_bytes(self.low[start // 8:(stop + 7) // 8], "little") >> start % 8 & (1 << self.low_bits) - 1
+        return self.first + (place - i << self.low_bits) + low

@@ -1,7 +1,8 @@
 """Token-id files: concatenated ids with Elias-Fano document boundaries.
 
 A token file is a table of segments in Parquet, so Spark's writer commits it
-whole and any executor reads it.  A segment holds the ids of neighbouring
+whole and any executor reads it.  Its files, in order of name, hold the documents
+in ascending order of ``doc_id``.  A segment holds the ids of neighbouring
 documents, in ascending order of ``doc_id``, as one little-endian array (two
 bytes an id where the vocabulary allows), and two Elias-Fano sequences: where
 each document's ids end, and the documents' ids.  Selecting in the first gives
@@ -12,7 +13,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict
 from functools import lru_cache, partial
 
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow.llm.elias_fano import EliasFano
-from changeflow.llm.ranges import range_ends, range_of, shuffle_partitions
+from changeflow.llm.ranges import RANGES_PER_PARTITION, range_ends, range_of, shuffle_partitions
 from changeflow.llm.staging import text_steps
 from changeflow.session import work_folder
 
@@ -158,26 +160,47 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     place = range_of("doc_id", range_ends(texts, "doc_id"))
     (texts.mapInArrow(partial(_encoded, path=tokenizer, end_id=end_id), "doc_id long, id_bytes int, ids binary")
      .withColumn("range", place[0])
-     .repartition(shuffle_partitions(docs), "range").sortWithinPartitions("range", "doc_id", "ids")
+     # Neighbouring ranges go to one file, so that the files are in order too.
+     .repartitionById(shuffle_partitions(docs), F.expr(f"int(range div {RANGES_PER_PARTITION})")).sortWithinPartitions("range", "doc_id", "ids")
      .mapInArrow(partial(_segments, segment_bytes=segment_bytes), SEGMENTS)
      .write.option("compression", "zstd").parquet(path))
 
 
-def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _places(docs: EliasFano, n_docs: int, wanted: list[int] | None) -> Iterable[int]:
+    """Places in a segment of the documents to read; those without an id stand first."""
+    if wanted is None:
+        return range(n_docs)
+    nameless = n_docs - docs.count
+    found = []
+    for doc in wanted:
+        at = bisect_left(range(docs.count), doc, key=docs.select)
+        while at < docs.count and docs.select(at) == doc:
+            found.append(nameless + at)
+            at += 1
+    return found
+
+
+def _documents(batches: Iterator[pa.RecordBatch], wanted: list[int] | None) -> Iterator[pa.RecordBatch]:
+    """Cut documents out of the segments, each by selecting where it and the one before it end."""
     piece_encoder.cache_clear()  # a worker that has encoded before needs its memory for the segments
     for part in batches:
         for row in part.to_pylist():
-            ends, docs = EliasFano(**row["ends"]).all(), EliasFano(**row["docs"]).all().tolist()
-            starts = np.r_[0, ends[:-1]]
-            ids = np.frombuffer(row["ids"], f"<u{row['id_bytes']}")
+            ends, docs, size = EliasFano(**row["ends"]), EliasFano(**row["docs"]), row["id_bytes"]
+            places = _places(docs, ends.count, wanted)
+            stops = [ends.select(i) for i in places]
+            # Neighbours share an end: read in order, only the first start has to be selected.
+            starts = [0, *stops[:-1]] if wanted is None else [ends.select(i - 1) if i else 0 for i in places]
+            nameless = ends.count - docs.count
+            ids = [np.frombuffer(row["ids"], f"<u{size}", b - a, a * size).astype("<u4").tobytes() for a, b in zip(starts, stops)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([None] * (len(ends) - len(docs)) + docs, pa.int64()), pa.array(row["base"] + starts),
-                 pa.array(ends - starts), pa.array([ids[a:b].astype("<u4").tobytes() for a, b in zip(starts, ends)], pa.binary())],
+                [pa.array([docs.select(i - nameless) if i >= nameless else None for i in places], pa.int64()),
+                 pa.array([row["base"] + a for a in starts], pa.int64()), pa.array([b - a for a, b in zip(starts, stops)], pa.int64()),
+                 pa.array(ids, pa.binary())],
                 ["doc_id", "start", "n_tokens", "ids"])
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id, start, n_tokens, ids`` of every document in the files at ``path``.
+def read_token_files(spark: SparkSession, path: str, doc_ids: list[int] | None = None) -> DataFrame:
+    """``doc_id, start, n_tokens, ids`` of the documents in the files at ``path``: all, or the few in ``doc_ids``.
 
     ``start`` counts the ids of all documents before it; ``ids`` are
     little-endian unsigned 32-bit integers.
@@ -188,8 +211,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     bases = segments.select("range", "segment", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("base"))
     if segments.count() <= BROADCAST_SEGMENTS:
         bases = F.broadcast(bases)
+    wanted = None if doc_ids is None else sorted(set(doc_ids))
+    if wanted is not None:  # a segment that begins after the last of them holds none
+        segments = segments.where(F.col("docs.first") <= max(wanted, default=0))
     return segments.join(bases, ["range", "segment"]).mapInArrow(
-        _documents, "doc_id long, start long, n_tokens long, ids binary")
+        partial(_documents, wanted=wanted), "doc_id long, start long, n_tokens long, ids binary")
 
 
 def token_file_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:

@@ -1,8 +1,10 @@
 """Token files: exact round trips, and pieces that encode as whole texts do."""
 
 import random
+from glob import glob
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -51,6 +53,11 @@ def test_files_return_all_documents_in_order(spark, tmp_path, segment_bytes):
     assert [r.doc_id for r in got] == [r[0] for r in ordered]
     assert [np.frombuffer(r.ids, "<u4").tolist() for r in got] == ids
     assert [r.start for r in got] == np.cumsum([0] + [len(x) for x in ids[:-1]]).tolist()
+    some = sorted(read_token_files(spark, path, [902, -9, 5, rows[0][0], 10**6]).collect(), key=lambda r: r.start)
+    assert some == [r for r in got if r.doc_id in (902, -9, 5, rows[0][0])]
+    files = [pq.read_table(f) for f in sorted(glob(f"{path}/*.parquet"))]
+    segments = [(r["range"], r["segment"]) for f in files for r in f.select(["range", "segment"]).to_pylist()]
+    assert segments == sorted(segments) and len(files) > 1
 
 
 def test_empty_table(spark, tmp_path):
