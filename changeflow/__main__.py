@@ -8,6 +8,10 @@
     python -m changeflow active-areas-from-feed --sources DIR --state DIR --checkpoint DIR [--continuous]
     python -m changeflow user-contacts-from-feed --sources DIR --state DIR --checkpoint DIR [--continuous]
 
+The first four also keep a relational table, given ``--jdbc-url URL --jdbc-table NAME
+--dialect mysql|sqlserver|derby`` and, for user and password, ``--jdbc-properties FILE``
+(a JSON object).  ``--print-ddl`` prints the statement that creates it, and stops.
+
 Without ``--continuous`` the sync applies everything landed and stops; with
 it, a trigger fires every 5 seconds until interrupted, and a later start
 resumes from the checkpoint folder.
@@ -16,6 +20,7 @@ resumes from the checkpoint folder.
 from __future__ import annotations
 
 import argparse
+import json
 import sys
 
 from pyspark.sql import SparkSession
@@ -34,6 +39,17 @@ def _session() -> SparkSession:
     return spark
 
 
+def _target(parser: argparse.ArgumentParser, args: argparse.Namespace):
+    from changeflow.sinks.relational import TARGETS, target_of
+    if args.job not in TARGETS or not args.jdbc_table:
+        parser.error(f"a relational table needs --jdbc-table and one of the jobs {', '.join(TARGETS)}")
+    properties = {}
+    if args.jdbc_properties:
+        with open(args.jdbc_properties, encoding="utf-8") as file:
+            properties = json.load(file)
+    return target_of(args.job, args.jdbc_url or "", args.jdbc_table, args.dialect, properties)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="changeflow")
     parser.add_argument("job", choices=["active-areas", "audited-areas", "areas", "user-contacts",
@@ -47,13 +63,25 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--checkpoint", required=True, help="folder for streaming progress")
     parser.add_argument("--topic", default="wms_src.dbo.member_phone")
     parser.add_argument("--continuous", action="store_true")
+    parser.add_argument("--jdbc-url", help="database that holds the table to keep")
+    parser.add_argument("--jdbc-table", help="the table to keep")
+    parser.add_argument("--jdbc-properties", help="JSON file of connection properties")
+    parser.add_argument("--dialect", choices=["mysql", "sqlserver", "derby"], default="mysql")
+    parser.add_argument("--print-ddl", action="store_true", help="print how to create the table, and stop")
     args = parser.parse_args(argv)
     needed = "output" if args.job == "json-feed" else "state"
     if not getattr(args, needed):
         parser.error(f"{args.job} needs --{needed}")
+    target = _target(parser, args) if args.jdbc_url or args.print_ddl else None
+    if args.print_ddl:
+        print(target.create_table_ddl())
+        return 0
     spark = _session()
     drain = not args.continuous
-    if args.job == "active-areas":
+    if target is not None:
+        from changeflow.sinks.relational import start_delivery
+        query = start_delivery(spark, args.job, args.sources, args.state, args.checkpoint, target, available_now=drain)
+    elif args.job == "active-areas":
         from changeflow.streaming.jobs import run_active_areas
         query, _ = run_active_areas(spark, table_path(args.sources, "house_changes"),
                                     table_path(args.sources, "site_changes"), args.state,

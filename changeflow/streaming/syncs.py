@@ -188,6 +188,10 @@ class AreaTableSync:
         BatchFolders(rows.sparkSession, f"{self.root}/rejects").write(
             rows.select(F.col("_key").alias("house_id"), "_row.*"), batch_id)
 
+    def changes_of_batch(self, batch_id: int) -> DataFrame:
+        """Net changes the table took in one batch: ``_key`` (its parts), ``_deleted``, ``_row``."""
+        return self.rollup.store.batch(batch_id).select(F.struct(*AREA_KEY).alias("_key"), "_deleted", "_row")
+
     def current(self) -> DataFrame:
         return self.rollup.current()
 
@@ -236,6 +240,9 @@ class PositionSync:
         changes = self.tagged(self.table.read(*self.range_of(batch_id)))
         self.sync.process_batch(batch.unionByName(changes, allowMissingColumns=True), batch_id)
 
+    def changes_of_batch(self, batch_id: int) -> DataFrame:
+        return self.sync.changes_of_batch(batch_id)
+
     def current(self) -> DataFrame:
         return self.sync.current()
 
