@@ -16,7 +16,7 @@ from changeflow.operators.changes import (
     compact_changes, current_rows, distinct_changes, filter_changes, latest_changes,
     to_row_kinds,
 )
-from changeflow.operators.sequences import range_bucket, with_neighbour, with_sessions
+from changeflow.operators.sequences import range_bucket, with_least_after, with_neighbour, with_sessions
 from changeflow.sources.tables import HOUSE_FIELDS, read_table
 
 HOUSE_COLUMNS = [name for name, _ in HOUSE_FIELDS]
@@ -338,13 +338,12 @@ WHERE op IN ('u', 'd') AND (prev_seq IS NULL OR pa IS NULL OR pa IS DISTINCT FRO
 
 def pre_snapshot_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Changes captured before a snapshot row of the same house, which the snapshot supersedes."""
-    hist = _keyed_history(_houses(spark, source_dir), "HOUSE_ID")
-    snaps = hist.where(F.col("op") == "r").select(F.col("_key").alias("_skey"),
-                                                   F.col("seq").alias("_sseq"))
-    early = hist.where(F.col("op").isin("c", "u", "d")).select("seq", "_key", "op")
-    joined = early.join(snaps, (early["_key"] == snaps["_skey"]) & (snaps["_sseq"] > early["seq"]))
-    return (joined.groupBy("seq", "_key", "op").agg(F.min("_sseq").alias("snapshot_seq"))
-            .select("seq", F.col("_key").alias("house_id"), "op", "snapshot_seq"))
+    rows = distinct_changes(_houses(spark, source_dir).select("seq", "op", change_key("HOUSE_ID").alias("house_id"))
+                            .where("house_id is not null"))
+    snapshot = F.when(F.col("op") == "r", F.col("seq"))
+    marked = with_least_after(rows, ["house_id"], ["seq"], _seq_range(spark, source_dir), snapshot, "snapshot_seq")
+    return (marked.where(F.col("op").isin("c", "u", "d") & F.col("snapshot_seq").isNotNull())
+            .select("seq", "house_id", "op", "snapshot_seq"))
 
 
 PRE_SNAPSHOT_OVERLAP_SQL = """

@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.sinks.batches import BatchFolders
-from changeflow.sinks.fs import glob_paths
 from changeflow.sources.change_tables import DELETE, LiveChangeTable
 from changeflow.sources.tables import (
     HOUSE_LOG_SCHEMA, MEMBER_LOG_SCHEMA, PHONE_CT_SCHEMA, SITE_LOG_SCHEMA, stream_table,
@@ -288,17 +287,21 @@ class AreaCountsSync:
 
 # -- running ---------------------------------------------------------------
 
+OWNER = T.StructType([T.StructField("checkpoint", T.StringType())])
+
+
 def claim_state(spark: SparkSession, root: str, checkpoint_dir: str) -> None:
     """Record that the state under ``root`` follows the progress in ``checkpoint_dir``.
 
     Another checkpoint would count its batches from 0 again on top of old
     state, so it is refused.
     """
-    owner, mine = f"{root}/owner", checkpoint_dir.rstrip("/")
-    if not glob_paths(spark, f"{owner}/_SUCCESS"):
-        spark.createDataFrame([(mine,)], "value string").write.text(owner)
+    # A claim that was cut short is no committed attempt, so the next start makes its own.
+    owner, mine = BatchFolders(spark, f"{root}/owner"), checkpoint_dir.rstrip("/")
+    if not owner.committed([0]):
+        owner.write(spark.createDataFrame([(mine,)], OWNER), 0)
         return
-    held = spark.read.text(owner).first()[0]
+    held = owner.read(OWNER, [0]).first()[0]
     if held != mine:
         raise ValueError(f"the state in {root} belongs to the checkpoint {held}, not {mine}; use a new state folder")
 

@@ -12,7 +12,7 @@ from changeflow.plans import areas, contacts
 from changeflow.sources.tables import table_path
 from changeflow.streaming import jobs
 from changeflow.streaming.syncs import (
-    active_areas_rows, active_areas_sync, area_feed, run_until_drained, start_sync,
+    active_areas_rows, active_areas_sync, area_feed, claim_state, run_until_drained, start_sync,
 )
 from tests.oracle import assert_same, duck
 
@@ -145,3 +145,11 @@ def test_a_second_checkpoint_cannot_use_old_state(spark):
     start("first")
     with pytest.raises(ValueError, match="belongs to the checkpoint"):
         start("second")
+
+
+def test_a_claim_cut_short_does_not_block_the_next_start(spark, tmp_path):
+    (tmp_path / "owner" / "batch_id=0" / "attempt=0").mkdir(parents=True)  # written without its success mark
+    for _ in range(2):
+        claim_state(spark, str(tmp_path), "/progress/a")
+    with pytest.raises(ValueError, match="belongs to the checkpoint /progress/a"):
+        claim_state(spark, str(tmp_path), "/progress/b")
