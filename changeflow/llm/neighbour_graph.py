@@ -23,8 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Fewest shards, so that small tables use several tasks, and most vectors in one.
-SHARDS, SHARD_ROWS = 24, 100_000
+#: Fewest shards, so that small tables use several tasks.
+SHARDS = 24
+#: Most vectors in a shard, up to which the graph's recall is measured, and most bytes of them: a task holds a few copies.
+SHARD_ROWS, SHARD_BYTES = 10_000, 64 << 20
 DEGREE, BEAM, SLACK = 32, 64, 1.2
 #: Queries searched together.
 BLOCK = 256
@@ -198,8 +200,8 @@ def nearest(base: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 
     rows, asked = usable(base), usable(queries)
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    count, longest = rows.agg(F.count("*"), F.sqrt(F.max(square))).first()
-    shards = max(SHARDS, -(-count // SHARD_ROWS))
+    count, longest, width = rows.agg(F.count("*"), F.sqrt(F.max(square)), F.max(F.size("vector"))).first()
+    shards = max(SHARDS, -(-count // SHARD_ROWS), -(-count * 8 * (width or 0) // SHARD_BYTES))
     dealt = (rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")).withColumn("asks", F.lit(0))
              .unionByName(asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).withColumn("asks", F.lit(1)))
              .withColumn("size", F.size("vector")))
