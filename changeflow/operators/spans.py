@@ -1,10 +1,14 @@
-"""Spans of time in which rows of a table hold, and their left join.
+"""Spans of time in which rows of a table stay the same, and their left join.
 
-A change log says when rows change; here each version becomes the span
-``[_from, _to)`` in which it is current (``_to`` NULL: to this day).  Two
-tables' spans are joined where they overlap, so the history of a joined view
-comes from its rows' own spans, without a list of points in time at which to
-evaluate it.
+A change log says when rows change; here each row becomes the spans
+``[_since, _until)`` in which what counts of it is unchanged (``_until`` NULL: to
+this day).  Two tables' spans are joined where they overlap, so the history of
+a joined view comes from its rows' own spans, without a list of points in time
+at which to evaluate it.
+
+Neighbouring versions are merged before the join, from small columns: a joined
+row then changes wherever a span of either side begins, and the join's output,
+which grows with both logs, is never shuffled or sorted.
 """
 
 from __future__ import annotations
@@ -12,60 +16,61 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.columns import change_key
-from changeflow.operators.sequences import range_bucket, with_least_after, with_neighbour, with_running_sum
+from changeflow.functions.columns import change_key, nulls_equal_all
+from changeflow.operators.sequences import range_bucket, with_greatest_up_to, with_neighbour
 
 
-def row_spans(changes: DataFrame, key_field: str) -> DataFrame:
-    """Every version of every row, deletes included: ``_key, _present, _row, _from, _to``.
+def row_spans(changes: DataFrame, key_field: str, row: Column, at: Column | None = None) -> DataFrame:
+    """Every version of every row that held at some time: ``_key, seq, _row, _old, _since``, and ``_range`` of ``_since``.
 
-    At a time ``t`` the change with the greatest ``seq`` among those committed by
-    ``t`` decides, so a version ends when the earliest of all later changes of its
-    row is committed.  Copies of a change count once; changes without a key touch no row.
+    ``row`` is a small struct of what counts of a version, all NULL for none, and
+    ``_old`` that of the version it replaced.  At a time ``t`` the change with the
+    greatest ``seq`` among those committed by ``t`` decides.  ``at`` is the time of a
+    change as a whole number (default: its commit in microseconds).  Copies of a
+    change count once; changes without a key touch no row.
     """
-    slim = changes.select(change_key(key_field).alias("_key"), "seq", F.unix_micros("commit_time").alias("_since"))
-    slim = slim.where("_key is not null").distinct()
-    ends = with_least_after(slim, ["_key"], ["seq"], range_bucket(changes, F.col("seq")), F.col("_since"), "_until")
-    held = ends.where("_until is null or _until > _since").select("seq", "_until")
-    # Whole rows are only shuffled to meet the versions that held at some time.
-    rows = changes.dropDuplicates(["seq"]).select(
-        "seq", change_key(key_field).alias("_key"), (F.col("op") != "d").alias("_present"), F.col("after").alias("_row"),
-        F.col("commit_time").alias("_from"))
-    return rows.join(held, "seq").select("_key", "_present", "_row", "_from", F.timestamp_micros("_until").alias("_to"))
+    at = F.unix_micros("commit_time") if at is None else at
+    versions = changes.select(change_key(key_field).alias("_key"), at.alias("_since"), "seq", row.alias("_row"))
+    last = versions.where("_key is not null").groupBy("_key", "_since").agg(F.max(F.struct("seq", "_row")).alias("_new"))
+    last = last.withColumn("_range", range_bucket(versions, F.col("_since")))
+    near = with_greatest_up_to(last, ["_key"], ["_since"], F.col("_range"), F.col("_new"), "_before", itself=False)
+    return near.where("_before is null or _new.seq > _before.seq").select("_key", "_new.*", F.col("_before._row").alias("_old"), "_since", "_range")
+
+
+def merged_spans(versions: DataFrame) -> DataFrame:
+    """Spans of the versions from :func:`row_spans`, neighbours with the same ``_row`` as one:
+    ``_key, seq, _row, _old, _since, _until``, with the ``seq`` of the first version."""
+    fields = versions.schema["_row"].dataType.fieldNames()
+    begins = versions.where(~nulls_equal_all([(F.col("_row")[f], F.col("_old")[f]) for f in fields]))
+    return (with_neighbour(begins, ["_key"], ["_since"], F.col("_range"), [], "next")
+            .withColumnRenamed("next__since", "_until").drop("_range"))
+
+
+def with_whole_rows(spans: DataFrame, changes: DataFrame, row: Column) -> DataFrame:
+    """Put ``row`` of the change that began each span in the place of ``_row``; deletes have none."""
+    rows = changes.where("op <> 'd'").select("seq", row.alias("_row")).dropDuplicates(["seq"])
+    return spans.select("_key", "seq", "_since", "_until").join(rows, "seq").drop("seq")
 
 
 def whole_timeline(spans: DataFrame) -> DataFrame:
-    """Add, for every key, the span before its first version, in which it has no row: ``_from`` is NULL there."""
-    first = spans.groupBy("_key").agg(F.min("_from").alias("_to"))
-    return spans.unionByName(first.select("_key", F.lit(False).alias("_present"), F.lit(None).cast(spans.schema["_row"].dataType).alias("_row"),
-                                          F.lit(None).cast("timestamp").alias("_from"), "_to"))
+    """Add, for every key, the span before its first, in which it has no row: ``_since`` is NULL there."""
+    first = spans.groupBy("_key").agg(F.min("_since").alias("_until"))
+    return spans.unionByName(first, allowMissingColumns=True)
 
 
 def left_join_spans(left: DataFrame, right: DataFrame, left_on: str) -> DataFrame:
     """``left LEFT JOIN right ON left._row[left_on] = right._key`` over time.
 
-    Both are spans from :func:`row_spans`.  Returns ``_key, _row, _right, _from,
-    _to``: the pieces of every present left span, with the right row that held
-    then, or NULL.
+    Both are spans from :func:`merged_spans`, ``right`` with those of missing rows.
+    Returns ``_key, _row, _right, _since, _until``: the pieces of every left span,
+    with the right row that held then, or NULL.  ``_right_old`` is the right row
+    before it, and ``_within`` is true where the left span began before the piece.
     """
-    timeline = whole_timeline(right).select(F.col("_key").alias("_code"), F.when(F.col("_present"), F.col("_row")).alias("_right"),
-                                            F.col("_from").alias("_rfrom"), F.col("_to").alias("_rto"))
-    present = left.where("_present")
+    timeline = whole_timeline(right).select(F.col("_key").alias("_code"), F.col("_row").alias("_right"), F.col("_old").alias("_right_old"),
+                                            F.col("_since").alias("_rsince"), F.col("_until").alias("_runtil"))
     # A right key's timeline has no gaps, so each left span is covered by its pieces, or the key is unknown.
-    joined = present.join(timeline, (present["_row"][left_on] == timeline["_code"])
-                          & (F.col("_rto").isNull() | (F.col("_rto") > F.col("_from")))
-                          & (F.col("_rfrom").isNull() | F.col("_to").isNull() | (F.col("_rfrom") < F.col("_to"))), "left")
-    return joined.select("_key", "_row", "_right", F.greatest("_from", "_rfrom").alias("_from"), F.least("_to", "_rto").alias("_to"))
-
-
-def merged_spans(spans: DataFrame, row: Column) -> DataFrame:
-    """Join neighbouring spans of a key in which ``row`` (a struct) is the same, NULLs equal: ``_key, _row, _from, _to``."""
-    pieces = spans.select("_key", row.alias("_row"), F.unix_micros("_from").alias("_since"), F.unix_micros("_to").alias("_until"))
-    bucket = range_bucket(pieces, F.col("_since"))
-    near = with_neighbour(pieces, ["_key"], ["_since"], bucket, ["_until", "_row"], "previous")
-    new = F.when(F.col("prev__until").eqNullSafe(F.col("_since")) & F.col("prev__row").eqNullSafe(F.col("_row")), 0).otherwise(1)
-    numbered = with_running_sum(near.select("_key", "_since", "_until", "_row", new.alias("_new")), ["_key"], ["_since"], bucket,
-                                F.col("_new"), "_island")
-    ends = numbered.groupBy("_key", "_island").agg(
-        F.min("_since").alias("_since"), F.max(F.struct("_since", "_until")).alias("_last"), F.max(F.when(F.col("_new") == 1, F.col("_row"))).alias("_row"))
-    return ends.select("_key", "_row", F.timestamp_micros("_since").alias("_from"), F.timestamp_micros("_last._until").alias("_to"))
+    joined = left.join(timeline, (left["_row"][left_on] == timeline["_code"])
+                       & (F.col("_runtil").isNull() | (F.col("_runtil") > F.col("_since")))
+                       & (F.col("_rsince").isNull() | F.col("_until").isNull() | (F.col("_rsince") < F.col("_until"))), "left")
+    return joined.select("_key", "_row", "_right", "_right_old", F.coalesce(F.col("_rsince") > F.col("_since"), F.lit(False)).alias("_within"),
+                         F.greatest("_since", "_rsince").alias("_since"), F.least("_until", "_runtil").alias("_until"))

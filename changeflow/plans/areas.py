@@ -18,11 +18,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.functions.columns import MICROS_PER_DAY, change_key, instant
+from changeflow.functions.columns import MICROS_PER_DAY, change_key, instant, nulls_equal_all, same_mark
 from changeflow.operators.changes import current_rows
 from changeflow.operators.cuts import left_join_changes_at_cuts, versions_at_cuts
-from changeflow.operators.sequences import range_bucket, with_least_after, with_neighbour, with_running_sum
-from changeflow.operators.spans import left_join_spans, merged_spans, row_spans
+from changeflow.operators.sequences import range_bucket, with_least_after, with_running_sum
+from changeflow.operators.spans import left_join_spans, merged_spans, row_spans, with_whole_rows
 from changeflow.plans.houses import AS_OF, _rank_top
 from changeflow.sources.tables import read_table
 
@@ -326,14 +326,28 @@ def daily_area_change_batches(spark: SparkSession, source_dir: str,
                        F.col("new.wms_wh_code").alias("wms_wh_code"))
 
 
+def _active_house_spans(house_changes: DataFrame, fields: list[str], at: Column | None = None) -> DataFrame:
+    """Spans in which a house is active and none of its columns in the area table changes, with ``fields`` as ``_row``."""
+    image = F.col("after")
+    active = (F.col("op") != "d") & (image["REC_STATUS"] == "1")
+    mark = same_mark([image[field] for _, side, field in AREA_COLUMNS + AUDIT_COLUMNS if side == "house"])
+    spans = merged_spans(row_spans(house_changes, "HOUSE_ID", F.struct(F.when(active, mark).alias("mark")), at))
+    return with_whole_rows(spans.where("_row.mark is not null"), house_changes, F.struct(*[image[f].alias(f) for f in fields]))
+
+
+def _site_columns() -> list[Column]:
+    return [F.when(F.col("op") != "d", F.col("after")[field]).alias(field) for _, side, field in AREA_COLUMNS if side == "site"]
+
+
 def active_areas_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every version of every active area, with the time from which and until which it held."""
     house, site = _logs(spark, source_dir)
-    active = row_spans(house, "HOUSE_ID").where(F.col("_row.REC_STATUS") == "1")
-    pieces = left_join_spans(active, row_spans(site, "SITE_CODE"), "SITE_CODE")
-    columns = area_row(F.col("_row"), F.col("_right"), AREA_COLUMNS + AUDIT_COLUMNS)
-    return merged_spans(pieces, F.struct(*columns)).select(
-        F.col("_key").alias("id"), F.col("_from").alias("valid_from"), F.col("_to").alias("valid_to"), "_row.*")
+    columns = AREA_COLUMNS + AUDIT_COLUMNS
+    active = _active_house_spans(house, [field for _, side, field in columns if side == "house"])
+    sites = merged_spans(row_spans(site, "SITE_CODE", F.struct(*_site_columns())))
+    return left_join_spans(active, sites, "SITE_CODE").select(
+        F.col("_key").alias("id"), F.timestamp_micros("_since").alias("valid_from"), F.timestamp_micros("_until").alias("valid_to"),
+        *area_row(F.col("_row"), F.col("_right"), columns))
 
 
 def sync_active_areas_rejects(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -345,21 +359,19 @@ def sync_active_areas_rejects(spark: SparkSession, source_dir: str, output_dir:
     that is run again replaces its own.
     """
     house, site = _logs(spark, source_dir)
-    active = row_spans(house, "HOUSE_ID").where(F.col("_row.REC_STATUS") == "1")
-    pieces = left_join_spans(active, row_spans(site, "SITE_CODE"), "SITE_CODE")
-    rows = pieces.select("_key", F.struct(*area_row(F.col("_row"), F.col("_right"), AREA_COLUMNS + AUDIT_COLUMNS)).alias("_area"),
-                         F.col("_right").isNotNull().alias("_mapped"), F.unix_micros("_from").alias("_since"), F.unix_micros("_to").alias("_until"))
-    # Only the row that holds as a day ends counts; it holds for as many midnights as its span covers.
-    # A change at midnight belongs to the day that begins, so a span that ends there still holds for the day before.
-    seen = (rows.withColumn("_day", F.floor(F.col("_since") / MICROS_PER_DAY))
-            .withColumn("_last", F.floor(F.col("_until") / MICROS_PER_DAY) - 1).where("_last is null or _last >= _day"))
-    before = with_neighbour(seen, ["_key"], ["_since"], range_bucket(seen, F.col("_since")), ["_last", "_area"], "previous", prefix="_before")
-    same = (F.col("_before_last") == F.col("_day") - 1) & F.col("_before_area").eqNullSafe(F.col("_area"))
-    reason = (F.when(F.col("_area.wh_code").isNull(), "no_site_code").when(~F.col("_mapped"), "no_mapping")
-              .when(F.col("_area.wms_wh_code").isNull(), "no_warehouse_code").when(F.col("_area.wh_area_code").isNull(), "no_area_code"))
-    rejects = before.where(~F.coalesce(same, F.lit(False))).select(
-        F.date_from_unix_date(F.col("_day").cast("int")).alias("day"), F.col("_key").alias("id"), "_area.wh_code", "_area.wh_area_code",
-        reason.alias("reason")).where("reason is not null")
+    # Only what holds as a day ends counts, so time is counted in days: a span begins on the day whose batch writes its row.
+    day = F.floor(F.unix_micros("commit_time") / MICROS_PER_DAY)
+    active = _active_house_spans(house, ["SITE_CODE", "HOUSE_CODE"], day)
+    mapped = F.when(F.col("op") != "d", F.lit(True)).alias("mapped")
+    pieces = left_join_spans(active, merged_spans(row_spans(site, "SITE_CODE", F.struct(*_site_columns(), mapped), day)), "SITE_CODE")
+    # A site without values that comes or goes leaves its areas' rows as they were.
+    new, old = F.col("_right"), F.col("_right_old")
+    same = F.col("_within") & nulls_equal_all([(new[f], old[f]) for _, side, f in AREA_COLUMNS if side == "site"])
+    reason = (F.when(F.col("_row.SITE_CODE").isNull(), "no_site_code").when(new["mapped"].isNull(), "no_mapping")
+              .when(new["WAREHOUSE_CODE"].isNull(), "no_warehouse_code").when(F.col("_row.HOUSE_CODE").isNull(), "no_area_code"))
+    rejects = pieces.where(~same).select(
+        F.date_from_unix_date(F.col("_since").cast("int")).alias("day"), F.col("_key").alias("id"), F.col("_row.SITE_CODE").alias("wh_code"),
+        F.col("_row.HOUSE_CODE").alias("wh_area_code"), reason.alias("reason")).where("reason is not null")
     if output_dir is None:
         return rejects
     rejects.write.partitionBy("day").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(output_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions.columns import change_key
-from changeflow.operators.spans import row_spans
+from changeflow.operators.spans import merged_spans, row_spans
 from changeflow.sources.tables import read_table
 
 AUDITED_FIELDS = ["SITE_CODE", "HOUSE_CODE", "HOUSE_NAME", "TEMPERATURE", "TEMPERATE_ZONE", "REC_STATUS"]
@@ -36,9 +36,10 @@ def house_audit_trail(spark: SparkSession, source_dir: str) -> DataFrame:
     by = F.when(F.col("op") == "c", F.col("after.CREATED_BY")).when(F.col("op") == "u", F.col("after.UPDATED_BY"))
     changes = field_changes(log, "HOUSE_ID", AUDITED_FIELDS, "op", F.col("commit_time").alias("changed_at"), by.alias("changed_by"),
                             change_key("SITE_CODE").alias("_code"))
-    sites = row_spans(read_table(spark, source_dir, "site_changes"), "SITE_CODE").where("_present").select(
+    site = F.struct(*[F.when(F.col("op") != "d", F.col("after")[f]).alias(f) for f in ("WAREHOUSE_CODE", "SITE_COS_NAME")])
+    sites = merged_spans(row_spans(read_table(spark, source_dir, "site_changes"), "SITE_CODE", site)).select(
         F.col("_key").alias("_site"), F.col("_row.WAREHOUSE_CODE").alias("wms_wh_code"), F.col("_row.SITE_COS_NAME").alias("wh_name"),
-        "_from", "_to")
+        F.timestamp_micros("_since").alias("_from"), F.timestamp_micros("_until").alias("_to"))
     held = (F.col("_code") == F.col("_site")) & (F.col("_from") <= F.col("changed_at")) & (
         F.col("_to").isNull() | (F.col("changed_at") < F.col("_to")))
     return (changes.join(sites, held, "left")

@@ -30,3 +30,10 @@ def test_history_holds_the_view_of_every_moment(spark, sf001):
         held = history.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
         view = areas.active_areas_as_of(spark, sf001, moment)
         assert held.select(view.columns).exceptAll(view).isEmpty() and view.exceptAll(held.select(view.columns)).isEmpty()
+
+
+@pytest.mark.parametrize("view", [areas.active_areas_history])
+def test_joined_spans_are_not_shuffled(spark, sf001, view):
+    """The join holds a row for every change of either side, so nothing may sort or exchange what it returns."""
+    plan = view(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("Join") < plan.index("Exchange")
