@@ -32,7 +32,7 @@ def test_history_holds_the_view_of_every_moment(spark, sf001):
         assert held.select(view.columns).exceptAll(view).isEmpty() and view.exceptAll(held.select(view.columns)).isEmpty()
 
 
-@pytest.mark.parametrize("view", [areas.active_areas_history])
+@pytest.mark.parametrize("view", [areas.active_areas_history, areas.sync_active_areas_rejects])
 def test_joined_spans_are_not_shuffled(spark, sf001, view):
     """The join holds a row for every change of either side, so nothing may sort or exchange what it returns."""
     plan = view(spark, sf001)._jdf.queryExecution().executedPlan().toString()
