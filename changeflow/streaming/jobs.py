@@ -8,13 +8,15 @@ under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions.templates import render
 from changeflow.session import work_folder
 from changeflow.sources.change_tables import LiveChangeTable, landed_change_table
-from changeflow.sources.tables import COUNT_CHANGELOG_SCHEMA, PHONE_CT_SCHEMA, stream_table, table_path
+from changeflow.sources.tables import COUNT_CHANGELOG_SCHEMA, PHONE_CT_SCHEMA, read_table, stream_table, table_path
 from changeflow.streaming.expiries import KeyExpiries
 from changeflow.streaming.feeds import feed_stream
 from changeflow.streaming.stores import AreaStoreSync
@@ -186,17 +188,23 @@ def print_changes_as_json(spark: SparkSession, source_dir: str, topic: str = HOU
 def resume_json_feed_after_stop(spark: SparkSession, source_dir: str,
                                 topic: str = MEMBER_PHONE_TOPIC, restarts: int = 2,
                                 output_dir: str | None = None,
-                                checkpoint_dir: str | None = None) -> DataFrame:
+                                checkpoint_dir: str | None = None, batches: int = 4) -> DataFrame:
     """Run the JSON feed into a folder with the exactly-once file sink, stop
     it, and restart it from its checkpoint ``restarts`` times; returns the
-    folder's content, which holds every message once."""
+    folder's content, which holds every message once.
+
+    The landed files are dealt over at most ``batches`` batches: every batch
+    visits all partitions of the sink's state, so one for each file would cost
+    files times partitions.
+    """
     from changeflow.streaming.feeds import start_json_feed_to_folder
     work, checkpoint_dir = _folders(spark, "json-feed-folder", None, checkpoint_dir)
     output_dir = output_dir or f"{work}/events"
+    files = len(read_table(spark, source_dir, "raw_feed").inputFiles())
     for _ in range(1 + restarts):
         query = start_json_feed_to_folder(spark, table_path(source_dir, "raw_feed"), output_dir,
                                           checkpoint_dir, topic, available_now=True,
-                                          max_files_per_trigger=1)
+                                          max_files_per_trigger=max(1, math.ceil(files / batches)))
         run_until_drained(query)
     return spark.read.parquet(output_dir)
 

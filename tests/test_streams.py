@@ -92,6 +92,15 @@ def test_json_folder_feed_across_stops(spark):
                 json_cols=("value",))
 
 
+def test_json_folder_feed_takes_few_batches_for_many_files(spark, tmp_path):
+    from changeflow.streaming.jobs import resume_json_feed_after_stop
+
+    spark.read.parquet(table_path(_scale("sf0.001"), "raw_feed")).repartition(9).write.parquet(table_path(str(tmp_path), "raw_feed"))
+    found = resume_json_feed_after_stop(spark, str(tmp_path), checkpoint_dir=str(tmp_path / "progress"))
+    assert_same(found, duck(_scale("sf0.001")), feed_jobs.STREAM_CHANGES_AS_JSON_SQL, json_cols=("value",))
+    assert len([name for name in os.listdir(tmp_path / "progress" / "commits") if name.isdigit()]) <= 4
+
+
 def test_jdbc_replayed_batch_leaves_table_unchanged(spark):
     source = _scale("sf0.001")
     target = JdbcTarget(derby_memory_url(), "AREAS", ["id"], ACTIVE_AREA_TARGET).create(spark)
