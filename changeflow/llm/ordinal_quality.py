@@ -33,6 +33,8 @@ BITS = 18
 REPEATS = (0.02, 0.1, 0.3)
 #: Most ratings that the model is fitted on; beyond that, those with the least hashes of their ids.
 MAX_RATINGS = 16_000
+#: Pairs of text and feature whose values a gradient step holds at a time.
+PAIRS = 1 << 20
 #: Evidence (see ``evidence``) from which a feature's weight is held down no more than any other's.
 SURE = 50.0
 #: Least probability of the wanted grade, or better, at which a document is kept.
@@ -70,7 +72,7 @@ class OrdinalModel:
         return _sigmoid((sums[begins[1:]] - sums[begins[:-1]])[:, None] - self.thresholds)
 
 
-def evidence(places: np.ndarray, row: np.ndarray, grades: np.ndarray, n_grades: int) -> np.ndarray:
+def evidence(places: np.ndarray, begins: np.ndarray, grades: np.ndarray, n_grades: int) -> np.ndarray:
     """How surely each feature's texts have some grade more or less often than the texts without it.
 
     That is the likelihood ratio statistic of the clearest grade, which also
@@ -80,7 +82,7 @@ def evidence(places: np.ndarray, row: np.ndarray, grades: np.ndarray, n_grades:
     found = np.zeros(1 << BITS)
     for grade in range(n_grades):
         size = (grades == grade).sum()
-        held = np.bincount(places[grades[row] == grade], minlength=1 << BITS)
+        held = np.bincount(places[np.repeat(grades == grade, np.diff(begins))], minlength=1 << BITS)
         gain = np.zeros(1 << BITS)
         for seen, rows, columns in ((held, total, size), (total - held, total, n - size),
                                     (size - held, n - total, size), (n - size - total + held, n - total, n - size)):
@@ -90,12 +92,17 @@ def evidence(places: np.ndarray, row: np.ndarray, grades: np.ndarray, n_grades:
     return found
 
 
-def _sums(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """Sums of the runs of ``values`` that start at ``begins`` and end where the next does; the last of ``begins`` is the end."""
-    some = np.flatnonzero(np.diff(begins))
+def _sums(values: np.ndarray, at: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Sums of ``values[at]`` over the runs of ``at`` that start at ``begins`` and end where the next does; the last of ``begins`` is the end.
+
+    About ``PAIRS`` values are taken at a time, so a step needs no copy as long as ``at``.
+    """
     sums = np.zeros(len(begins) - 1)
-    if len(some):
-        sums[some] = np.add.reduceat(values, begins[some])
+    edges = np.unique(np.r_[np.searchsorted(begins, np.arange(0, begins[-1], PAIRS)), len(sums)])
+    for first, end in zip(np.r_[0, edges[:-1]], edges):
+        some = first + np.flatnonzero(np.diff(begins[first:end + 1]))
+        if len(some):
+            sums[some] = np.add.reduceat(values[at[begins[first]:begins[end]]], begins[some] - begins[first])
     return sums
 
 
@@ -107,13 +114,17 @@ def fit(places: np.ndarray, begins: np.ndarray, grades: np.ndarray, n_grades: in
     on each weight divided by its feature's strength, which grows with the
     evidence up to 1.
     """
-    row, places = np.repeat(np.arange(len(grades)), np.diff(begins)), places.astype(np.int64)
-    strength = np.minimum(1, evidence(places, row, grades, n_grades) / SURE)
+    places = places.astype(np.int32, copy=False)
+    strength = np.minimum(1, evidence(places, begins, grades, n_grades) / SURE)
     size = len(strength)
     # The same pairs of text and feature, by feature: both sums of a step then run over neighbouring values.
-    holders = row[np.argsort(places, kind="stable")]
     held = np.r_[0, np.cumsum(np.bincount(places, minlength=size))]
-    del row
+    pairs = places.astype(np.int64)
+    pairs <<= 32
+    pairs |= np.repeat(np.arange(len(grades), dtype=np.int32), np.diff(begins))
+    pairs.sort()
+    holders = pairs.astype(np.int32)  # the lower half
+    del pairs
     counts = np.bincount(grades, minlength=n_grades) + 1.0
     share = np.cumsum(counts)[:-1] / counts.sum()
     thresholds = np.log(share / (1 - share))
@@ -121,12 +132,12 @@ def fit(places: np.ndarray, begins: np.ndarray, grades: np.ndarray, n_grades: in
     mean, square = np.zeros(len(values)), np.zeros(len(values))
     for step in range(1, steps + 1):
         weights, thresholds = values[:size], values[size:]
-        score = _sums((weights * strength)[places], begins)
+        score = _sums(weights * strength, places, begins)
         cuts = np.r_[-np.inf, thresholds, np.inf]
         above, below = _sigmoid(cuts[grades + 1] - score), _sigmoid(cuts[grades] - score)
         likely = np.maximum(above - below, 1e-9)
         slope = np.r_[  # of the log likelihood
-            _sums((above + below - 1)[holders], held) * strength - penalty * weights,
+            _sums(above + below - 1, holders, held) * strength - penalty * weights,
             (np.bincount(grades + 1, above * (1 - above) / likely, n_grades + 1)
              - np.bincount(grades, below * (1 - below) / likely, n_grades + 1))[1:-1]]
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
@@ -154,8 +165,9 @@ def fit_ratings(docs: DataFrame, ratings: DataFrame, n_grades: int, max_ratings:
               .orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(max_ratings))
     rated = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # max_ratings rows
     found = rated.select("grade", "text").mapInArrow(_features, "grade int, places array<int>").toArrow()
-    places = found.column("places").combine_chunks()
-    return fit(places.values.to_numpy(), places.offsets.to_numpy(), found.column("grade").to_numpy().astype(np.int64), n_grades)
+    places, grades = found.column("places").combine_chunks(), found.column("grade").to_numpy().astype(np.int64)
+    del found
+    return fit(places.values.to_numpy(), places.offsets.to_numpy(), grades, n_grades)
 
 
 def _graded(batches: Iterator[pa.RecordBatch], model: OrdinalModel, wanted: int) -> Iterator[pa.RecordBatch]:

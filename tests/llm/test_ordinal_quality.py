@@ -1,6 +1,7 @@
 """The ordinal classifier on ratings it has not seen."""
 
 import os
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,15 @@ def test_rare_word_of_poor_texts_counts():
     assert rare < plain - 0.1
 
 
+def test_fit_holds_few_copies_of_its_features():
+    places, begins = np.tile(np.arange(5000, dtype=np.int32), 1200), np.arange(1201) * 5000
+    tracemalloc.start()
+    fit(places, begins, np.arange(1200) % 3, 3, steps=2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5 * places.nbytes
+
+
 def test_features_do_not_depend_on_neighbours():
     texts = ["one two", None, "", "two one two", "x"]
     places, begins = features(pa.array(texts, pa.string()))
