@@ -9,6 +9,10 @@ at which to evaluate it.
 Neighbouring versions are merged before the join, from small columns: a joined
 row then changes wherever a span of either side begins, and the join's output,
 which grows with both logs, is never shuffled or sorted.
+
+Changes are dealt out by ``seq`` before anything reduces them: a reduction sorts
+its rows, and a task that reads a log may have a whole large file, while the
+shares dealt out stay small.
 """
 
 from __future__ import annotations
@@ -31,7 +35,7 @@ def row_spans(changes: DataFrame, key_field: str, row: Column, at: Column | None
     """
     at = F.unix_micros("commit_time") if at is None else at
     versions = changes.select(change_key(key_field).alias("_key"), at.alias("_since"), "seq", row.alias("_row"))
-    last = versions.where("_key is not null").groupBy("_key", "_since").agg(F.max(F.struct("seq", "_row")).alias("_new"))
+    last = versions.where("_key is not null").repartition("seq").groupBy("_key", "_since").agg(F.max(F.struct("seq", "_row")).alias("_new"))
     last = last.withColumn("_range", range_bucket(versions, F.col("_since")))
     near = with_greatest_up_to(last, ["_key"], ["_since"], F.col("_range"), F.col("_new"), "_before", itself=False)
     return near.where("_before is null or _new.seq > _before.seq").select("_key", "_new.*", F.col("_before._row").alias("_old"), "_since", "_range")
@@ -48,7 +52,7 @@ def merged_spans(versions: DataFrame) -> DataFrame:
 
 def with_whole_rows(spans: DataFrame, changes: DataFrame, row: Column) -> DataFrame:
     """Put ``row`` of the change that began each span in the place of ``_row``; deletes have none."""
-    rows = changes.where("op <> 'd'").select("seq", row.alias("_row")).dropDuplicates(["seq"])
+    rows = changes.where("op <> 'd'").select("seq", row.alias("_row")).repartition("seq").dropDuplicates(["seq"])
     return spans.select("_key", "seq", "_since", "_until").join(rows, "seq").drop("seq")
 
 
